@@ -1,0 +1,40 @@
+"""State of incremental jobs, kept as Parquet tables that grow by numbered batches."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from waybill.schema import BIGINT
+from waybill.sources import files, tables
+
+BATCH = "batch"
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """One folder per batch. Writing a batch again replaces it, so repeating a step is harmless."""
+
+    spark: SparkSession
+    path: str
+
+    def write(self, number: int, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as this batch and return them as stored."""
+        return tables.write_table(rows, self._folder(number))
+
+    def read(self, number: int, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._folder(number))
+
+    def read_through(self, number: int, schema: StructType) -> DataFrame:
+        """All batches up to and including this one, with their number in ``batch``."""
+        reader = self.spark.read.schema(StructType([*schema, StructField(BATCH, BIGINT)]))
+        return reader.parquet(self.path).where(F.col(BATCH) <= number)
+
+    def last_finished(self) -> int | None:
+        """The highest number whose write was committed."""
+        markers = files.glob(self.spark, f"{self.path}/{BATCH}=*/{tables.SUCCESS_MARKER}")
+        return max((int(marker.split("/")[-2].removeprefix(f"{BATCH}=")) for marker in markers), default=None)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{BATCH}={number}"
