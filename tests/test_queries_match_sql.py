@@ -15,6 +15,8 @@ from waybill.products import queries as products
 from waybill.products import sql as products_sql
 from waybill.quality import queries as quality
 from waybill.quality import sql as quality_sql
+from waybill.streaming import queries as streaming
+from waybill.streaming import sql as streaming_sql
 
 STATEMENTS = {
     plans.bronze_ingest: plans_sql.BRONZE_INGEST,
@@ -72,6 +74,12 @@ STATEMENTS = {
     customers.customer_value_scores: customers_sql.VALUE_SCORES,
     customers.customer_cohort_retention: customers_sql.COHORT_RETENTION,
     customers.customer_identity_clusters: customers_sql.IDENTITY_CLUSTERS,
+    streaming.stream_bronze_ingest: streaming_sql.LOADED_FILE_TOTALS,
+    streaming.stream_silver_transform: streaming_sql.FIRST_LOADED_LINES,
+    streaming.stream_silver_merge: streaming_sql.MERGED_LINE_STATUSES,
+    streaming.stream_gold_shipping_analysis: streaming_sql.FINAL_SHIPPING_ANALYSIS,
+    streaming.stream_daily_market_sales: streaming_sql.DAILY_SALES,
+    streaming.stream_overdue_shipments: streaming_sql.OVERDUE_ALERTS,
 }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.maintenance.changes import newest_changes
-from waybill.operators.joins import order_range
+from waybill.operators.joins import of_same_orders
 from waybill.plans.gold import CATEGORY, SALES_MEASURES, SUPPLIER, sales_totals, supplier_figures
 from waybill.schema import LINE_KEY
 from waybill.sources.batch_table import BATCH, BatchTable
@@ -48,19 +48,8 @@ class IncrementalCategories:
             raise ValueError(f"the state in {self.state_path} has not been initialized")
         number = previous + 1
         batch = self._lines.write(number, newest_changes(changes).select(*LINE_KEY, *_STATE))
-        history = (
-            self._lines.read_through(number, batch.schema)
-            .where(order_range(batch))
-            .join(batch.select("order_id"), "order_id", "left_semi")
-        )
-        differences = _differences(history, number)
-        measures = [name for name in differences.columns if name not in CATEGORY]
-        totals = (
-            self._totals.read(previous, differences.schema)
-            .union(differences)
-            .groupBy(*CATEGORY)
-            .agg(*(F.sum(name).alias(name) for name in measures))
-        )
+        history = of_same_orders(self._lines.read_through(number, batch.schema), batch)
+        totals = self._totals.plus_previous(number, _differences(history, number), CATEGORY)
         self._commit(number, totals.where(F.col("total_orders") > 0))
 
     def _commit(self, number: int, totals: DataFrame) -> None:

@@ -29,3 +29,9 @@ def order_range(batch: DataFrame) -> Column:
     """
     least, greatest = batch.agg(F.min("order_id"), F.max("order_id")).first()
     return F.col("order_id").between(least, greatest)
+
+
+def of_same_orders(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the orders that occur in ``batch``."""
+    orders = batch.select("order_id").distinct()
+    return join_on(stored.where(order_range(batch)), orders, ["order_id"], "left_semi")

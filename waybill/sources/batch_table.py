@@ -1,5 +1,6 @@
 """State of incremental jobs, kept as Parquet tables that grow by numbered batches."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,13 @@ class BatchTable:
         reader = self.spark.read.schema(StructType([*schema, StructField(BATCH, BIGINT)]))
         return reader.parquet(self.path).where(F.col(BATCH) <= number)
 
+    def plus_previous(self, number: int, increments: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Running totals for this batch: those of the batch before plus ``increments``, by ``key``."""
+        if number == 0:
+            return increments
+        sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
+        return self.read(number - 1, increments.schema).union(increments).groupBy(*key).agg(*sums)
+
     def last_finished(self) -> int | None:
         """The highest number whose write was committed."""
         markers = files.glob(self.spark, f"{self.path}/{BATCH}=*/{tables.SUCCESS_MARKER}")

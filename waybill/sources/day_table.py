@@ -5,6 +5,7 @@ so that an empty table is readable and added columns need no schema merging, and
 rewrite in progress, so that one that was stopped can be finished. A table has one writer at a time.
 """
 
+import secrets
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -82,9 +83,14 @@ class DayTable:
             self.overwrite(self.spark.range(0).select(columns))
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows as new files and return their number."""
+        """Add rows as new files and return their number.
+
+        Each append gets a pending folder of its own. By default all share one, and a commit would
+        also publish whatever an append that was killed had left there.
+        """
         self.recover()
-        return self._write(self._spread(rows), "append")
+        own_folder = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
+        return self._write(self._spread(rows), "append", **own_folder)
 
     def replace_days(
         self,
