@@ -63,12 +63,21 @@ def infer_field_types(export_lines: DataFrame) -> DataFrame:
 
 
 def _narrowest_type(text: Column) -> Column:
-    """The position in ``INFERRED_TYPES`` of the first type that holds this value."""
+    """The position in ``INFERRED_TYPES`` of the first type that holds this value.
+
+    Signs, points and digits sort before letters, so most words need no pattern matching.
+    """
+    as_int, as_bigint, as_double, as_string = range(len(INFERRED_TYPES))
+    whole_number = (
+        F.when(text.try_cast("int").isNotNull(), as_int)
+        .when(text.try_cast("bigint").isNotNull(), as_bigint)
+        .otherwise(as_double)
+    )
     return (
-        F.when(~text.rlike(NUMBER_TEXT), INFERRED_TYPES.index("string"))
-        .when(~text.rlike(INTEGER_TEXT) | text.try_cast("bigint").isNull(), INFERRED_TYPES.index("double"))
-        .when(text.try_cast("int").isNull(), INFERRED_TYPES.index("bigint"))
-        .otherwise(INFERRED_TYPES.index("int"))
+        F.when(text >= "A", as_string)
+        .when(text.rlike(INTEGER_TEXT), whole_number)
+        .when(text.rlike(NUMBER_TEXT), as_double)
+        .otherwise(as_string)
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.session import run_concurrently, sql_defaults
+from waybill.session import WIDE_ROW_SETTINGS, run_concurrently, sql_defaults
 from waybill.sources import files, tables
 from waybill.sources.scratch import Scratch
 
@@ -24,7 +24,9 @@ Layout = Callable[[DataFrame], DataFrame]
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 # Writing many small days costs per file rather than per byte, so it pays to keep every core busy.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_WRITE_SETTINGS = WIDE_ROW_SETTINGS | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# On mounted folders Hadoop puts a checksum file beside every file. Parquet pages carry their own.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 class RowCountError(RuntimeError):
@@ -156,9 +158,9 @@ class DayTable:
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
         rows, written = tables.counted(rows)
-        writer = tables.marking_writer(rows).options(**options).mode(mode).partitionBy(self.day_column)
+        writer = tables.marking_writer(rows).options(**_NO_CHECKSUM_FILES, **options).mode(mode)
         with sql_defaults(rows.sparkSession, _WRITE_SETTINGS):
-            writer.parquet(self.path)
+            writer.partitionBy(self.day_column).parquet(self.path)
         self._record_columns(rows.schema)
         return written.get["rows"]
 

@@ -1,4 +1,4 @@
-"""CSV exports of order lines: reading the files, and restoring them from the line archive."""
+"""CSV exports of order lines, as files and as the line archive: a table with one row per line of a file."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql.types import StructField, StructType
 
 from waybill.functions.csv_text import is_blank, parse_value
 from waybill.schema import FIELDS, HEADERS, TEXT
+from waybill.sources.scratch import stage
 
 CSV_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 LINES_PER_PART = 100_000
@@ -54,6 +55,35 @@ def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """The small files at ``path``, such as branch exports, with one row for each."""
+    return spark.read.text(path, wholetext=True).select(
+        _export_name().alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("file_text"),
+    )
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The files at ``path`` as rows of the line archive.
+
+    Many tasks may read one file. Each numbers the lines of its own block, and the blocks are then
+    offset by the lengths of those before them.
+    """
+    block = ["file_name", "file_block_start"]
+    lines = spark.read.text(path).select(
+        _export_name().alias("file_name"),
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
+    lines = stage(lines, "export-lines")
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("file_block_start"))
+    offsets = lines.groupBy(block).agg((last_line_no - F.max("serial")).alias("offset"))
+    line_no = F.col("serial") + F.col("offset")
+    return lines.join(offsets, block).select("file_name", line_no.alias("line_no"), "line_text")
+
+
 def export_records(export_lines: DataFrame) -> DataFrame:
     """The rows of the line archive that are records: neither a header nor blank."""
     return export_lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line_text")))

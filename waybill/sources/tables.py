@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.session import sql_defaults
+from waybill.session import WIDE_ROW_SETTINGS, sql_defaults
 from waybill.sources import files
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -46,7 +46,7 @@ def write_split(rows: DataFrame, path: str, by: str) -> None:
 
     Tasks keep a file open per folder, which spares Spark from sorting the rows first.
     """
-    with sql_defaults(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 4}):
+    with sql_defaults(rows.sparkSession, WIDE_ROW_SETTINGS | {"spark.sql.maxConcurrentOutputFileWriters": 4}):
         writer = marking_writer(rows).option("partitionOverwriteMode", "static").mode("overwrite")
         writer.partitionBy(by).parquet(path)
 
