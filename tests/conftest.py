@@ -1,15 +1,22 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from tests.datasets import write_empty_dataset, write_tangled_dataset
-from waybill.session import build_session
+from tests.support import PlantedFailure
+from waybill.session import build_session, sql_defaults
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session whose time zone is far from UTC, so that any dependence on it shows."""
+    """A session whose time zone is far from UTC, so that any dependence on it shows.
+
+    The JVM's optimizing compiler is off: the tests' jobs are too short to repay its work.
+    """
     settings = {
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
@@ -26,18 +33,35 @@ def sample_data():
 
 
 @pytest.fixture(scope="session")
-def tangled_data(tmp_path_factory):
-    return write_tangled_dataset(tmp_path_factory.mktemp("tangled"))
+def datasets(sample_data, tmp_path_factory):
+    """Three dataset folders: realistic rows, rows full of collisions and oddities, and no rows."""
+    return {
+        "sample": sample_data("sf0.001"),
+        "tangled": write_tangled_dataset(tmp_path_factory.mktemp("tangled")),
+        "empty": write_empty_dataset(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.fixture(scope="session")
-def empty_data(tmp_path_factory):
-    return write_empty_dataset(tmp_path_factory.mktemp("empty"))
+@pytest.fixture
+def fail_once(monkeypatch):
+    """Make a function or method raise ``PlantedFailure`` on its next call, before or after doing its work."""
+
+    def plant(owner, name, after=False):
+        original = getattr(owner, name)
+
+        def failing(*args, **kwargs):
+            monkeypatch.setattr(owner, name, original)
+            if after:
+                original(*args, **kwargs)
+            raise PlantedFailure
+
+        monkeypatch.setattr(owner, name, failing)
+
+    return plant
 
 
-@pytest.fixture(params=["sample", "tangled", "empty"])
-def data_dir(request, sample_data):
-    """Each of three datasets: realistic rows, rows full of collisions and oddities, and no rows."""
-    if request.param == "sample":
-        return sample_data("sf0.001")
-    return request.getfixturevalue(f"{request.param}_data")
+@pytest.fixture
+def sql_settings(spark):
+    """Apply SQL settings until the test ends."""
+    with ExitStack() as applied:
+        yield lambda settings: applied.enter_context(sql_defaults(spark, settings))

@@ -75,10 +75,15 @@ def csv_line(values) -> str:
 
 
 def write_dataset(folder: Path, **tables: list[dict]) -> str:
-    """Store the given rows as a dataset; tables and columns left out are empty and null."""
+    """Store the given rows as a dataset; tables and columns left out are empty and null.
+
+    Each table is a folder of two files without a success marker, as tools other than Spark leave it.
+    """
     for name, table_schema in TABLES.items():
-        table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(table_schema))
-        pq.write_table(table, folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(2):
+            table = pa.Table.from_pylist(tables.get(name, [])[part::2], to_arrow_schema(table_schema))
+            pq.write_table(table, folder / f"{name}.parquet" / f"{part}.parquet")
     return str(folder)
 
 

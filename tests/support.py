@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tests.datasets import TABLES, date_text, instant
-from waybill.schema import LINE_CHANGES, SILVER_LINES
+from tests.datasets import TABLES, csv_line, date_text, instant
+from waybill.schema import FIELDS, HEADERS, LINE_CHANGES, SILVER_LINES
+from waybill.sources.day_table import DayTable
 
-DAY = date(2024, 3, 4)
+DAY, NEXT_DAY, THIRD_DAY = date(2024, 3, 4), date(2024, 3, 5), date(2024, 3, 6)
+
+
+class PlantedFailure(Exception):
+    """Stands for a crash at a chosen point of a job."""
 
 
 def frame(spark: SparkSession, schema: StructType | str, rows) -> DataFrame:
@@ -49,6 +54,25 @@ def change(change_id, hour, order_id, order_item_id=1, is_deletion=False, **valu
     }
 
 
+def record(order_id, order_item_id=1, **values) -> str:
+    """A line as a record of a CSV export."""
+    fields = line(order_id, order_item_id, **values)
+    return csv_line(fields.get(field.name) for field in FIELDS)
+
+
+def write_export(path: Path, *records: str) -> str:
+    """Write a CSV export with the standard header, and return the path of its folder."""
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("\n".join([csv_line(HEADERS), *records, ""]), encoding="utf-8")
+    return str(path.parent)
+
+
+def stored_by_day(rows: DataFrame, path: Path) -> DayTable:
+    table = DayTable(rows.sparkSession, str(path))
+    table.overwrite(rows)
+    return table
+
+
 def silver_frame(spark: SparkSession, *lines: dict) -> DataFrame:
     return frame(spark, SILVER_LINES, lines)
 
@@ -66,10 +90,9 @@ def bag_of(result: DataFrame, *columns: str) -> Counter:
     return Counter(rows_of(result, *columns))
 
 
-def data_files(folder) -> set[str]:
-    """The table's Parquet files, relative to its folder and without those in hidden folders."""
-    paths = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
-    return {str(path) for path in paths if not path.parts[0].startswith("_")}
+def data_files(table: DayTable, day: date | str = "*") -> set[Path]:
+    """The table's Parquet files, or those of one day. A file that is written again gets a new name."""
+    return set(Path(table.path).glob(f"{table.day_column}={day}/*.parquet"))
 
 
 def plan_of(result: DataFrame) -> str:
@@ -80,7 +103,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            path = Path(data_dir, f"{name}.parquet")
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 

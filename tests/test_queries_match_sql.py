@@ -1,5 +1,7 @@
 """Every query that plain SQL can state returns what that SQL returns, on all three datasets."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -44,6 +46,8 @@ STATEMENTS = {
     quality.layer_reconciliation: quality_sql.LAYER_RECONCILIATION,
     quality.late_arrival_audit: quality_sql.LATE_ARRIVALS,
     quality.line_rule_checks: quality_sql.RULE_FAILURES,
+    quality.double_entered_lines: quality_sql.DOUBLE_ENTRIES,
+    quality.label_spelling_variants: quality_sql.LABEL_VARIANTS,
     maintenance.silver_merge_changes: maintenance_sql.MERGED_LINES,
     maintenance.silver_reload_dates: maintenance_sql.RELOADED_DAYS,
     maintenance.gold_incremental_refresh: maintenance_sql.CATEGORIES_AFTER_CHANGES,
@@ -63,10 +67,12 @@ STATEMENTS = {
     delivery.lateness_associations: delivery_sql.LATENESS_ASSOCIATIONS,
     delivery.reorder_after_late_delivery: delivery_sql.REORDERS_AFTER_DELIVERY,
     delivery.order_facts: delivery_sql.ORDER_FACTS,
+    delivery.late_rate_mode_mix: delivery_sql.MODE_MIX_EFFECTS,
     products.top_products_per_market: products_sql.TOP_PRODUCTS,
     products.category_revenue_growth: products_sql.CATEGORY_GROWTH,
     products.product_abc_classes: products_sql.ABC_CLASSES,
     products.discount_band_profit: products_sql.DISCOUNT_BANDS,
+    products.category_return_rates: products_sql.CATEGORY_RETURNS,
     products.product_price_history: products_sql.PRICE_HISTORY,
     products.product_pair_affinity: products_sql.PAIR_AFFINITY,
     products.frequent_product_sets: products_sql.FREQUENT_SETS,
@@ -83,6 +89,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, datasets):
+    """The comparisons of the selected tests, run side by side because planning takes most of their time."""
+
+    def compare(query, dataset):
+        assert_matches_sql(query(spark, datasets[dataset]), datasets[dataset], STATEMENTS[query])
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+@pytest.mark.parametrize("dataset", ["sample", "tangled", "empty"])
+def test_query_matches_sql(request, comparisons, dataset, query):
+    comparisons[request.node.name].result()

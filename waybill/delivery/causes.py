@@ -67,6 +67,42 @@ def lateness_associations(silver: DataFrame) -> DataFrame:
     )
 
 
+def mode_mix_effects(silver: DataFrame) -> DataFrame:
+    """Why each market's share of late lines changed from one month to the next, in percentage points.
+
+    ``mix_effect`` is the part due to lines moving between shipping modes, and ``rate_effect`` the part
+    due to the modes themselves running later. They add up to the change (Kitagawa, 1955). A mode used
+    in only one of the two months counts wholly as mix.
+    """
+    mode_month = ("market", "order_month", "shipping_mode")
+    modes = (
+        silver.withColumn("order_month", month_start("order_date"))
+        .groupBy(*mode_month)
+        .agg(F.count("*").alias("lines"), percent(F.count_if(is_late()), F.count("*")).alias("rate"))
+        .withColumn("share", F.col("lines") / F.sum("lines").over(Window.partitionBy("market", "order_month")))
+    )
+    both_months = """stack(2,
+        order_month, share, rate, 0D, NULL,
+        add_months(order_month, 1), 0D, NULL, share, rate) AS (order_month, share, rate, old_share, old_rate)"""
+    paired = (
+        modes.selectExpr("market", "shipping_mode", both_months)
+        .groupBy(*mode_month)
+        .agg(*(F.max(name).alias(name) for name in ("share", "rate", "old_share", "old_rate")))
+    )
+    share, old_share = F.col("share"), F.col("old_share")
+    rate, old_rate = F.coalesce("rate", "old_rate"), F.coalesce("old_rate", "rate")
+    return (
+        paired.groupBy("market", "order_month")
+        .agg(
+            F.sum(share * F.col("rate")).alias("late_lines_pct"),
+            F.sum(old_share * F.col("old_rate")).alias("prior_late_lines_pct"),
+            F.sum((share - old_share) * (rate + old_rate) / 2).alias("mix_effect"),
+            F.sum((rate - old_rate) * (share + old_share) / 2).alias("rate_effect"),
+        )
+        .dropna(subset=["late_lines_pct", "prior_late_lines_pct"])
+    )
+
+
 def reorders_after_delivery(silver: DataFrame, within_days: int = 90) -> DataFrame:
     """By month: how often and how soon customers order again after late and after other purchases.
 

@@ -65,6 +65,11 @@ def lateness_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     return causes.lateness_associations(silver_lines(spark, data_dir))
 
 
+def late_rate_mode_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's change in lateness is due to the mix of shipping modes."""
+    return causes.mode_mix_effects(silver_lines(spark, data_dir))
+
+
 def reorder_after_late_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how soon customers order again after late and after other deliveries."""
     return causes.reorders_after_delivery(silver_lines(spark, data_dir))

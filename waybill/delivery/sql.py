@@ -196,3 +196,30 @@ SELECT order_id, min(order_date) AS order_date, max(shipping_date) AS last_shipp
 FROM silver_lines
 GROUP BY order_id
 """
+
+MODE_MIX_EFFECTS = f"""
+WITH modes AS (
+         SELECT market, CAST(date_trunc('month', order_date) AS DATE) AS order_month, shipping_mode,
+                count(*) AS lines, count(*) FILTER ({IS_LATE}) AS late
+         FROM silver_lines
+         GROUP BY ALL
+     ),
+     months AS (
+         SELECT market, order_month, sum(lines) AS lines, 100 * sum(late) / sum(lines) AS rate
+         FROM modes
+         GROUP BY market, order_month
+     ),
+     changes AS (
+         SELECT new.market, new.order_month, new.rate AS late_lines_pct, old.rate AS prior_late_lines_pct,
+                (SELECT coalesce(sum(50 * (b.late / b.lines - a.late / a.lines)
+                                     * (b.lines / new.lines + a.lines / old.lines)), 0)
+                 FROM modes AS a JOIN modes AS b ON {same("a", "b", "market", "shipping_mode")}
+                 WHERE {same("a", "old", "market", "order_month")} AND b.order_month = new.order_month)
+                AS rate_effect
+         FROM months AS new
+         JOIN months AS old ON {same("new", "old", "market")} AND new.order_month = old.order_month + INTERVAL 1 MONTH
+     )
+SELECT market, order_month, late_lines_pct, prior_late_lines_pct,
+       late_lines_pct - prior_late_lines_pct - rate_effect AS mix_effect, rate_effect
+FROM changes
+"""

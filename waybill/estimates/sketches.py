@@ -1,5 +1,7 @@
 """Approximate distinct counts, quantiles and heavy keys over silver."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ QUANTILE_ACCURACY = 10_000
 
 KEY_COLUMNS = ("customer_id", "product_card_id", "order_id")
 # With this many counters, a key's lines are overestimated by less than 0.05% of all lines.
-FREQUENT_ITEM_COUNTERS = 5_000
+KEY_COUNTERS = 5_000
+# At most 100 keys hold a hundredth of all lines each; overestimates cannot double that.
+HEAVY_CANDIDATES = 200
 # Task sketches are merged in this many groups first, so that no task merges them all.
 MERGE_GROUPS = 256
 
@@ -69,7 +73,7 @@ def reach_by_period(summaries: DataFrame) -> DataFrame:
     )
 
 
-def order_value_quantiles(silver: DataFrame, percents: tuple[int, ...] = QUANTILE_PERCENTS) -> DataFrame:
+def order_value_quantiles(silver: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS) -> DataFrame:
     """Estimated quantiles of the orders' values in each market; each is a value that some order has."""
     values = (
         silver.where(F.isnotnull("sales"))
@@ -85,34 +89,22 @@ def order_value_quantiles(silver: DataFrame, percents: tuple[int, ...] = QUANTIL
     )
 
 
-def heavy_keys(silver: DataFrame, key_columns: tuple[str, ...] = KEY_COLUMNS) -> DataFrame:
+def heavy_keys(silver: DataFrame, key_columns: Sequence[str] = KEY_COLUMNS) -> DataFrame:
     """The values of each key column that hold about a hundredth of all lines or more, in one pass.
 
     Frequent-item sketches never underestimate, so no such value is missed, whatever the row order.
     """
-    merge_group = F.spark_partition_id() % MERGE_GROUPS
+    sketch_each = (F.expr(f"approx_top_k_accumulate({name}, {KEY_COUNTERS}) AS {name}") for name in key_columns)
     sketches = (
-        silver.withColumn("merge_group", merge_group)
+        silver.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("lines"),
-            *(
-                F.expr(f"approx_top_k_accumulate({name}, {FREQUENT_ITEM_COUNTERS})").alias(name)
-                for name in key_columns
-            ),
-        )
-    )
-    candidates = sketches.agg(
-        F.sum("lines").alias("total_lines"),
-        *(
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {FREQUENT_ITEM_COUNTERS}), 200)").alias(
-                name
-            )
-            for name in key_columns
-        ),
+        .agg(F.count("*").alias("lines"), *sketch_each)
+        .unpivot("lines", list(key_columns), "key_column", "sketch")
     )
+    heaviest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {KEY_COUNTERS}), {HEAVY_CANDIDATES})")
     return (
-        candidates.unpivot("total_lines", list(key_columns), "key_column", "candidates")
+        sketches.groupBy("key_column")
+        .agg(heaviest.alias("candidates"), F.sum("lines").alias("total_lines"))
         .select("key_column", F.inline("candidates").alias("key_value", "approx_lines"), "total_lines")
         .where(F.isnotnull("key_value") & (F.col("approx_lines") * 100 >= F.col("total_lines")))
     )

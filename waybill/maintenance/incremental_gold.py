@@ -1,6 +1,10 @@
-"""Keeping the gold category table current as changes arrive, without rebuilding it."""
+"""Keeping the gold category table current as changes arrive, without rebuilding it.
 
-from dataclasses import dataclass
+The state is the unrounded totals per category, and a narrow log of line states: silver's lines in
+batch 0, then the changes of each batch. Totals of different orders add up, distinct order counts
+included. So a batch takes out what its orders contributed before and puts in what they contribute
+now. A repeated or outdated change leaves the two equal.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,53 +19,43 @@ from waybill.sources.batch_table import BATCH, BatchTable
 _STATE = ("changed_at", "change_id", "is_deletion", *CATEGORY, *SALES_MEASURES)
 
 
-@dataclass(frozen=True)
-class IncrementalCategories:
-    """The category table under ``gold_path``, with what it takes to update it under ``state_path``.
+def start_categories(silver: DataFrame, state_path: str, gold_path: str) -> int:
+    """Build the gold category table and the state for later refreshes; return its number of rows.
 
-    The state is the unrounded totals per category, and a narrow log of line states: silver's lines
-    in batch 0, then the changes of each batch. Totals of different orders add up, distinct order
-    counts included. So a batch takes out what its orders contributed before and puts in what they
-    contribute now. A repeated or outdated change leaves the two equal.
+    This is the only time that all lines are aggregated.
     """
+    line_log, totals_log = _logs(silver.sparkSession, state_path)
+    if totals_log.last_finished():
+        raise ValueError(f"changes were already applied to the state in {state_path}")
+    unchanged = {
+        "changed_at": F.lit(None).cast("timestamp"),
+        "change_id": F.lit(None).cast("long"),
+        "is_deletion": F.lit(False),
+    }
+    lines = line_log.write(0, silver.withColumns(unchanged).select(*LINE_KEY, *_STATE))
+    totals = totals_log.write(0, sales_totals(lines, CATEGORY))
+    return SUPPLIER.store(supplier_figures(totals), gold_path)
 
-    spark: SparkSession
-    state_path: str
-    gold_path: str
 
-    def initialize(self, silver: DataFrame) -> None:
-        """Build the table from all lines. This is the only time that all of them are aggregated."""
-        if self._totals.last_finished():
-            raise ValueError(f"changes were already applied to the state in {self.state_path}")
-        unchanged = {
-            "changed_at": F.lit(None).cast("timestamp"),
-            "change_id": F.lit(None).cast("long"),
-            "is_deletion": F.lit(False),
-        }
-        lines = self._lines.write(0, silver.withColumns(unchanged).select(*LINE_KEY, *_STATE))
-        self._commit(0, sales_totals(lines, CATEGORY))
+def refresh_categories(changes: DataFrame, state_path: str, gold_path: str) -> int:
+    """Update the gold category table with a batch of changes; return its number of rows.
 
-    def apply(self, changes: DataFrame) -> None:
-        """Update the table with a batch of changes. After a failure, apply the batch again."""
-        previous = self._totals.last_finished()
-        if previous is None:
-            raise ValueError(f"the state in {self.state_path} has not been initialized")
-        number = previous + 1
-        batch = self._lines.write(number, newest_changes(changes).select(*LINE_KEY, *_STATE))
-        history = of_same_orders(self._lines.read_through(number, batch.schema), batch)
-        totals = self._totals.plus_previous(number, _differences(history, number), CATEGORY)
-        self._commit(number, totals.where(F.col("total_orders") > 0))
-
-    def _commit(self, number: int, totals: DataFrame) -> None:
-        SUPPLIER.store(supplier_figures(self._totals.write(number, totals)), self.gold_path)
+    After a failure, apply the batch again.
+    """
+    line_log, totals_log = _logs(changes.sparkSession, state_path)
+    previous = totals_log.last_finished()
+    if previous is None:
+        raise ValueError(f"the state in {state_path} has not been started")
+    number = previous + 1
+    batch = line_log.write(number, newest_changes(changes).select(*LINE_KEY, *_STATE))
+    history = of_same_orders(line_log.read_through(number, batch.schema), batch)
+    updated = totals_log.plus_previous(number, _differences(history, number), CATEGORY)
+    totals = totals_log.write(number, updated.where(F.col("total_orders") > 0))
+    return SUPPLIER.store(supplier_figures(totals), gold_path)
 
-    @property
-    def _lines(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.state_path}/lines")
 
-    @property
-    def _totals(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.state_path}/totals")
+def _logs(spark: SparkSession, state_path: str) -> tuple[BatchTable, BatchTable]:
+    return BatchTable(spark, f"{state_path}/lines"), BatchTable(spark, f"{state_path}/totals")
 
 
 def _differences(history: DataFrame, number: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.maintenance.erasure import erase_customers
-from waybill.maintenance.incremental_gold import IncrementalCategories
+from waybill.maintenance.incremental_gold import refresh_categories, start_categories
 from waybill.maintenance.merge import merge_changes, read_merged
 from waybill.maintenance.reload import reload_days
 from waybill.maintenance.restatement import restatement_diff
@@ -45,9 +45,9 @@ def silver_reload_dates(
     last_day: date = date(2024, 12, 31),
 ) -> DataFrame:
     """Build silver as it stood at ``built_at``, then backfill a period; return each day's totals."""
-    loaded_by_then = dataset.bronze_lines(spark, data_dir).where(F.col("ingestion_timestamp") < built_at)
-    silver = _stored_by_day(clean(loaded_by_then), "silver")
-    reload_days(spark, dataset.table_path(data_dir, "bronze_lines"), silver.path, first_day, last_day)
+    bronze = dataset.bronze_lines(spark, data_dir)
+    silver = _stored_by_day(clean(bronze.where(F.col("ingestion_timestamp") < built_at)), "silver")
+    reload_days(bronze, silver.path, first_day, last_day)
     is_reloaded = F.col("order_date").between(first_day, last_day)
     return control_totals(silver.read(), ["order_date"]).withColumn("is_reloaded", is_reloaded)
 
@@ -55,11 +55,11 @@ def silver_reload_dates(
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Build the gold category table, update it with the change feed batch by batch, and return it."""
     folder = work_folder(spark, "incremental-gold")
-    categories = IncrementalCategories(spark, f"{folder}/state", f"{folder}/gold")
-    categories.initialize(dataset.silver_lines(spark, data_dir))
+    state_path, gold_path = f"{folder}/state", f"{folder}/gold"
+    start_categories(dataset.silver_lines(spark, data_dir), state_path, gold_path)
     for changes in arrival_batches(dataset.line_changes(spark, data_dir), "received_at", batches):
-        categories.apply(changes)
-    return SUPPLIER.read(spark, categories.gold_path)
+        refresh_categories(changes, state_path, gold_path)
+    return SUPPLIER.read(spark, gold_path)
 
 
 def gold_restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:

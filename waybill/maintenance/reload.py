@@ -4,25 +4,19 @@ import logging
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.plans.silver import PRIVATE_FIELDS, clean
-from waybill.sources import files
 from waybill.sources.day_table import DayTable
 
 log = logging.getLogger(__name__)
 
 
 def reload_days(
-    spark: SparkSession,
-    bronze_path: str,
-    silver_path: str,
-    first_day: date,
-    last_day: date,
-    private: Collection[str] = PRIVATE_FIELDS,
+    bronze: DataFrame, silver_path: str, first_day: date, last_day: date, private: Collection[str] = PRIVATE_FIELDS
 ) -> int:
-    """Replace the days of a period, ends included, by their bronze rows cleaned anew.
+    """Replace silver's days in a period, ends included, by their bronze rows cleaned anew.
 
     A day that bronze has no rows for becomes empty. Other days are neither read nor written, so a
     line whose copies are dated inside and outside the period can end up on both sides.
@@ -30,9 +24,8 @@ def reload_days(
     """
     if first_day > last_day:
         raise ValueError(f"the period ends before it starts: {first_day} to {last_day}")
-    files.require_separate(spark, bronze_path, silver_path)
     period = [first_day + timedelta(days) for days in range((last_day - first_day).days + 1)]
-    bronze = DayTable(spark, bronze_path).read().where(F.col("order_date").between(first_day, last_day))
-    written = DayTable(spark, silver_path).replace_days(period, clean(bronze, private=private))
+    lines = clean(bronze.where(F.col("order_date").between(first_day, last_day)), private=private)
+    written = DayTable(bronze.sparkSession, silver_path).replace_days(period, lines)
     log.info("reload: %d rows written for %s to %s", written, first_day, last_day)
     return written

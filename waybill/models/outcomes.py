@@ -11,7 +11,6 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import parse_hour
-from waybill.models.runs import DEFAULT_CUTOFF, ModelRun, in_fixed_order, reported
+from waybill.models.runs import DEFAULT_CUTOFF, ModelRun, areas_under_roc, in_fixed_order, reported
 from waybill.schema import LINE_KEY
 from waybill.sources.scratch import Scratch
 from waybill.sources.tables import write_table
@@ -66,10 +65,8 @@ def run_late_delivery_model(silver: DataFrame, output_path: str, cutoff: date =
         *LINE_KEY, outcome, _probability().alias("late_probability"), "shipping_mode"
     )
     stored = write_table(_with_mode_baseline(scored, past, outcome), f"{output_path}/predictions")
-    quality = {
-        "area_under_roc": _area_under_roc(stored.where(is_labelled), "late_probability", outcome),
-        "baseline_area_under_roc": _area_under_roc(stored.where(is_labelled), "baseline", outcome),
-    }
+    scores = {"area_under_roc": "late_probability", "baseline_area_under_roc": "baseline"}
+    quality = areas_under_roc(stored.where(is_labelled), scores, outcome == 1)
     return reported(stored.drop("baseline"), quality, output_path)
 
 
@@ -108,7 +105,7 @@ def run_fraud_model(silver: DataFrame, output_path: str, cutoff: date = DEFAULT_
         scored = model.transform(new.withColumns(_fraud_predictors()))
         scored = scored.select("order_id", outcome, _probability().alias("fraud_score"))
         stored = write_table(scored, f"{output_path}/predictions")
-    return reported(stored, {"area_under_roc": _area_under_roc(stored, "fraud_score", outcome)}, output_path)
+    return reported(stored, areas_under_roc(stored, {"area_under_roc": "fraud_score"}, outcome), output_path)
 
 
 def _split(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -160,15 +157,3 @@ def _with_mode_baseline(scored: DataFrame, past: DataFrame, outcome: Column) ->
     baseline = F.coalesce("mode_mean", past.agg(F.avg(outcome)).scalar())
     with_means = scored.join(modes, "shipping_mode", "left")
     return with_means.withColumn("baseline", baseline).drop("shipping_mode", "mode_mean")
-
-
-def _area_under_roc(scored: DataFrame, score: str, outcome: Column) -> float | None:
-    """The exact area under the ROC curve; None unless both outcomes occur."""
-    tallies = (
-        scored.where(F.isnotnull(score))
-        .groupBy(score, outcome.cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
-    )
-    if tallies.select("label").distinct().count() < 2:
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol=score, weightCol="weight", numBins=0).evaluate(tallies)

@@ -1,12 +1,13 @@
-"""What a model job hands back."""
+"""What the model jobs share: repeatable training, quality measures and what a job hands back."""
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from waybill.sources import files
 
@@ -35,3 +36,25 @@ def in_fixed_order(rows: DataFrame, row_count: int, key: Sequence[str]) -> DataF
     """``rows`` in tasks and an order that depend only on their contents, so that training is repeatable."""
     tasks = max(math.ceil(row_count / TRAINING_ROWS_PER_TASK), 1)
     return rows.repartition(tasks, *key).sortWithinPartitions(*key)
+
+
+def areas_under_roc(scored: DataFrame, scores: Mapping[str, str], is_positive: Column) -> dict[str, float | None]:
+    """The exact area under the ROC curve for each named score column; None unless both outcomes occur.
+
+    The window runs over a histogram of the scores, which is bounded because they are rounded.
+    """
+    histogram = (
+        scored.select(is_positive.alias("is_positive"), *(F.col(score).alias(name) for name, score in scores.items()))
+        .unpivot("is_positive", list(scores), "measure", "score")
+        .dropna()
+        .groupBy("measure", "score")
+        .agg(F.count_if("is_positive").alias("positives"), F.count_if(~F.col("is_positive")).alias("negatives"))
+    )
+    outranked = F.sum("negatives").over(Window.partitionBy("measure").orderBy("score")) - F.col("negatives") / 2
+    pairs = F.sum("positives").cast("double") * F.sum("negatives")
+    areas = (
+        histogram.withColumn("outranked", outranked)
+        .groupBy("measure")
+        .agg(F.try_divide(F.sum(F.col("positives") * F.col("outranked")), pairs))
+    )
+    return dict.fromkeys(scores) | dict(areas.collect())

@@ -36,7 +36,10 @@ def run_bronze(
     source_name: str = DEFAULT_SOURCE_NAME,
     strict: bool = False,
 ) -> int:
-    """Overwrite bronze with the records of the CSV files at ``exports_path``; return their number."""
+    """Overwrite bronze with the records of the CSV exports; return their number.
+
+    ``source_name`` is stored in every row. With ``strict``, an invalid order date stops the job.
+    """
     files.require_separate(spark, exports_path, bronze_path)
     records = with_load_metadata(read_exports(spark, exports_path), source_name)
     written = DayTable(spark, bronze_path).overwrite(with_order_date(records, strict))

@@ -5,11 +5,11 @@ kept in a log folder: pass a new folder for a new run, and the same one again to
 """
 
 import logging
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from functools import partial
+from time import sleep
 
 from pyspark.sql import SparkSession
 
@@ -126,7 +126,7 @@ class Run:
                 if not retries_left:
                     raise TaskFailedError(f"task {task.name} failed on attempt {attempts}") from error
                 log.warning("task %s failed, retrying in %s: %s", task.name, self.retry_delay, error)
-                time.sleep(self.retry_delay.total_seconds())
+                sleep(self.retry_delay.total_seconds())
             else:
                 self._record(task, Outcome("succeeded", attempts, counts))
                 return

@@ -116,13 +116,23 @@ def supplier_performance(silver: DataFrame) -> DataFrame:
 
 
 def sales_totals(lines: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group: distinct orders, and each sales measure's unrounded sum and number of values."""
+    """Per group: distinct orders, and each sales measure's unrounded sum and number of values.
+
+    Orders are made distinct apart from the measures. In one aggregate with ``count_distinct``, every
+    order would carry all the partial sums through the shuffle.
+    """
     quantity, *amounts = SALES_MEASURES
-    return lines.groupBy(*group).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum(quantity).alias(f"{quantity}_sum"),
-        *(exact_sum(amount).alias(f"{amount}_sum") for amount in amounts),
-        *(F.count(measure).alias(f"{measure}_lines") for measure in SALES_MEASURES),
+    orders = lines.select(*group, "order_id").distinct()
+    measures = lines.select(*group, *SALES_MEASURES)
+    return (
+        orders.unionByName(measures, allowMissingColumns=True)
+        .groupBy(*group)
+        .agg(
+            F.count("order_id").alias("total_orders"),
+            F.sum(quantity).alias(f"{quantity}_sum"),
+            *(exact_sum(amount).alias(f"{amount}_sum") for amount in amounts),
+            *(F.count(measure).alias(f"{measure}_lines") for measure in SALES_MEASURES),
+        )
     )
 
 
@@ -171,11 +181,18 @@ SHIPPING = GoldTable("shipping_analysis", MODE_AND_MARKET, shipping_analysis)
 GOLD_TABLES = (DELIVERY, SUPPLIER, SHIPPING)
 
 
+def store_gold(silver: DataFrame, gold_path: str, gold_tables: Sequence[GoldTable] = GOLD_TABLES) -> dict[str, int]:
+    """Build and overwrite gold tables side by side; return the rows written to each."""
+
+    def rebuild(table: GoldTable) -> tuple[str, int]:
+        return table.name, table.store(table.build(silver), gold_path)
+
+    return dict(run_concurrently(silver.sparkSession, rebuild, gold_tables))
+
+
 def run_gold(
     spark: SparkSession, silver_path: str, gold_path: str, gold_tables: Sequence[GoldTable] = GOLD_TABLES
 ) -> dict[str, int]:
-    """Overwrite gold tables from the stored silver, side by side; return the rows written to each."""
+    """Overwrite gold tables from the stored silver; report the rows written to each."""
     files.require_separate(spark, silver_path, *(table.path(gold_path) for table in gold_tables))
-    silver = DayTable(spark, silver_path).read()
-    written = run_concurrently(spark, lambda table: table.store(table.build(silver), gold_path), gold_tables)
-    return {table.name: rows for table, rows in zip(gold_tables, written)}
+    return store_gold(DayTable(spark, silver_path).read(), gold_path, gold_tables)

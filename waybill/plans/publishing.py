@@ -1,4 +1,4 @@
-"""The summary report and the dashboard's data, both made from the stored gold tables alone."""
+"""The summary report, the dashboard's data and ad hoc SQL, all answered from the stored gold tables alone."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -97,15 +97,22 @@ def _read_gold(spark: SparkSession, gold_path: str) -> list[DataFrame]:
 
 
 def run_report(spark: SparkSession, gold_path: str, output_path: str, top: int = 10) -> dict[str, DataFrame]:
-    """Write the ``report_sections`` as tables under ``output_path`` and return them."""
+    """Write the report: late rates by market, the top categories and late rates by shipping mode."""
     return _publish(spark, report_sections(spark, gold_path, top), gold_path, output_path)
 
 
 def run_dashboard(spark: SparkSession, gold_path: str, output_path: str) -> dict[str, DataFrame]:
-    """Write the ``dashboard_data`` as tables under ``output_path`` and return them."""
+    """Write the dashboard's data: overview figures, chart points and the sorted gold tables."""
     return _publish(spark, dashboard_data(spark, gold_path), gold_path, output_path)
 
 
+def query_gold(spark: SparkSession, gold_path: str, statement: str) -> DataFrame:
+    """Answer a Spark SQL statement, in which the gold tables are views under their own names."""
+    for table, rows in zip(GOLD_TABLES, _read_gold(spark, gold_path)):
+        rows.createOrReplaceTempView(table.name)
+    return spark.sql(statement)
+
+
 def _publish(
     spark: SparkSession, outputs: Mapping[str, DataFrame], gold_path: str, output_path: str
 ) -> dict[str, DataFrame]:

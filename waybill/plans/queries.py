@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from waybill.plans import publishing, serving
 from waybill.plans.bronze import run_bronze
 from waybill.plans.daily_run import RunPaths, run_daily
-from waybill.plans.gold import DELIVERY, GOLD_TABLES, SHIPPING, SUPPLIER, GoldTable, run_gold
-from waybill.plans.silver import run_silver
+from waybill.plans.gold import DELIVERY, GOLD_TABLES, SHIPPING, SUPPLIER, GoldTable, store_gold
+from waybill.plans.silver import store_silver
 from waybill.schema import FIELDS, SILVER_LINES, key_first
 from waybill.sources import dataset
 from waybill.sources.day_table import DayTable
@@ -36,7 +36,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the bronze lines into silver; return the stored rows without the time of the run."""
     silver_path = f"{work_folder(spark, 'silver')}/silver"
-    run_silver(spark, dataset.table_path(data_dir, "bronze_lines"), silver_path)
+    store_silver(dataset.bronze_lines(spark, data_dir), silver_path)
     return DayTable(spark, silver_path).read().select(SILVER_LINES.names).drop("silver_timestamp")
 
 
@@ -56,7 +56,7 @@ def daily_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _build_gold(spark: SparkSession, data_dir: str, *gold_tables: GoldTable) -> str:
     gold_path = work_folder(spark, "gold")
-    run_gold(spark, dataset.table_path(data_dir, "silver_lines"), gold_path, gold_tables)
+    store_gold(dataset.silver_lines(spark, data_dir), gold_path, gold_tables)
     return gold_path
 
 

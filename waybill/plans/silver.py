@@ -73,6 +73,21 @@ def clean(
     )
 
 
+def store_silver(
+    bronze: DataFrame, silver_path: str, strict: bool = False, private: Collection[str] = PRIVATE_FIELDS
+) -> CleaningReport:
+    """Overwrite silver with the cleaned rows of a stored bronze table, reading the data once.
+
+    Bronze is counted from its Parquet footers. A count observed ahead of the shuffle would be too
+    high whenever tasks are repeated after the loss of an executor.
+    """
+    before = bronze.count()
+    written = DayTable(bronze.sparkSession, silver_path).overwrite(clean(bronze, strict, private))
+    report = CleaningReport(before, before - written, written)
+    log.info("silver: %s", report)
+    return report
+
+
 def run_silver(
     spark: SparkSession,
     bronze_path: str,
@@ -80,15 +95,9 @@ def run_silver(
     strict: bool = False,
     private: Collection[str] = PRIVATE_FIELDS,
 ) -> CleaningReport:
-    """Overwrite silver with the cleaned rows of bronze, reading the data once.
+    """Overwrite silver with the cleaned rows of bronze; report rows before, dropped and written.
 
-    Bronze is counted from its Parquet footers. A count observed ahead of the shuffle would be too
-    high whenever tasks are repeated after the loss of an executor.
+    With ``strict``, an invalid shipping date stops the job. ``private`` names the fields to drop.
     """
     files.require_separate(spark, bronze_path, silver_path)
-    bronze = DayTable(spark, bronze_path).read()
-    before = bronze.count()
-    written = DayTable(spark, silver_path).overwrite(clean(bronze, strict, private))
-    report = CleaningReport(before, before - written, written)
-    log.info("silver: %s", report)
-    return report
+    return store_silver(DayTable(spark, bronze_path).read(), silver_path, strict, private)

@@ -112,16 +112,15 @@ def frequent_sets(silver: DataFrame, min_support: Fraction = Fraction(1, 1000),
     levels = []
     growing = baskets.select(F.array().cast("array<bigint>").alias("chosen"), F.col("products").alias("rest"))
     while True:
-        grown = growing.select("chosen", "rest", F.posexplode("rest").alias("place", "product")).select(
-            F.concat("chosen", F.array("product")).alias("chosen"),
-            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
-        )
+        grown = growing.select("*", F.posexplode("rest").alias("place", "product"))
+        grown = grown.withColumn("chosen", F.concat("chosen", F.array("product")))
         frequent = scratch.stage(grown.groupBy("chosen").count().where(F.col("count") >= threshold))
         levels.append(frequent)
         # A frequent set of the next size would have that many frequent subsets of this size.
         if frequent.count() <= len(levels):
             break
-        growing = grown.join(frequent, "chosen", "left_semi")
+        later_products = F.slice("rest", F.col("place") + 2, F.size("rest"))
+        growing = grown.join(frequent, "chosen", "left_semi").select("chosen", later_products.alias("rest"))
 
     return reduce(DataFrame.union, levels).select(
         F.array_join(F.col("chosen").cast("array<string>"), ",").alias("product_set"),

@@ -26,6 +26,11 @@ def discount_band_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.discount_bands(silver_lines(spark, data_dir))
 
 
+def category_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold and returned, and refunds, per category and year."""
+    return sales.category_returns(silver_lines(spark, data_dir))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's list-price periods."""
     return sales.price_history(silver_lines(spark, data_dir))

@@ -134,6 +134,25 @@ def discount_bands(silver: DataFrame) -> DataFrame:
     return bands.withColumn("profit_margin_pct", percent(F.col("profit"), F.col("revenue")))
 
 
+def category_returns(silver: DataFrame) -> DataFrame:
+    """Units sold and returned per category and year, which the net sums in gold hide.
+
+    A return is a line with a negative quantity; ``refunds`` is what those lines take off the revenue.
+    """
+    quantity = F.col("order_item_quantity").cast("long")
+    sold, returned = F.sum(F.greatest(quantity, F.lit(0))), F.sum(F.greatest(-quantity, F.lit(0)))
+    return (
+        silver.withColumn("refund", F.when(quantity < 0, -F.col("sales")))
+        .groupBy(*CATEGORY, F.year("order_date").alias("order_year"))
+        .agg(
+            sold.alias("units_sold"),
+            returned.alias("units_returned"),
+            percent(returned, sold).alias("return_rate_pct"),
+            money_sum("refund").cast("double").alias("refunds"),
+        )
+    )
+
+
 def price_history(silver: DataFrame) -> DataFrame:
     """Each product's periods of unchanged list price, recovered from the prices on its lines.
 

@@ -146,3 +146,13 @@ FROM holders
 WHERE len(chosen) > 0
 GROUP BY chosen
 """
+
+CATEGORY_RETURNS = f"""
+SELECT department_name, category_name, CAST(year(order_date) AS INTEGER) AS order_year,
+       CAST(coalesce(sum(order_item_quantity) FILTER (order_item_quantity > 0), 0) AS BIGINT) AS units_sold,
+       CAST(coalesce(-sum(order_item_quantity) FILTER (order_item_quantity < 0), 0) AS BIGINT) AS units_returned,
+       100 * units_returned / nullif(units_sold, 0) AS return_rate_pct,
+       {money("CASE WHEN order_item_quantity < 0 THEN -sales END")} AS refunds
+FROM silver_lines
+GROUP BY department_name, category_name, order_year
+"""

@@ -1,7 +1,10 @@
 """What bronze holds and what cleaning will do to it. Bronze may spell fields as headers or slugs."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from waybill.functions.dates import utc_day
 from waybill.functions.exact import exact_sum
@@ -69,32 +72,11 @@ def key_conflicts(bronze: DataFrame) -> DataFrame:
 def column_profile(bronze: DataFrame) -> DataFrame:
     """Nulls, exact distinct values, the most frequent value's count, range and length of each field.
 
-    All fields are counted by value in one pass. Values keep a column for their kind, as ids would
-    lose digits as doubles and numbers are slow to turn into text.
+    Fields of one type are counted by value together, so every column is read once and none is
+    converted: ids would lose digits as doubles, and numbers are slow to turn into text.
     """
-    slots = {
-        INT: "bigint({}), double(NULL), string(NULL)",
-        BIGINT: "{}, double(NULL), string(NULL)",
-        DOUBLE: "bigint(NULL), {}, string(NULL)",
-        TEXT: "bigint(NULL), double(NULL), {}",
-    }
-    cells = ", ".join(f"{index}, {slots[field.type].format(field.slug)}" for index, field in enumerate(FIELDS))
-    frequencies = (
-        with_slugs(bronze)
-        .selectExpr(f"stack({len(FIELDS)}, {cells}) AS (field_index, whole, fraction, text)")
-        .groupBy("field_index", "whole", "fraction", "text")
-        .count()
-    )
-    number = F.coalesce(F.col("whole").cast("double"), "fraction")
-    has_value = number.isNotNull() | F.isnotnull("text")
-    profile = frequencies.groupBy("field_index").agg(
-        F.sum(F.when(has_value, 0).otherwise(F.col("count"))).alias("null_count"),
-        F.count_if(has_value).alias("distinct_count"),
-        F.max(F.when(has_value, F.col("count")).otherwise(0)).alias("top_count"),
-        F.min(number).alias("min_number"),
-        F.max(number).alias("max_number"),
-        F.max(F.length("text")).alias("max_length"),
-    )
+    lines = with_slugs(bronze)
+    profile = reduce(DataFrame.union, (_profile(lines, data_type) for data_type in (INT, BIGINT, DOUBLE, TEXT)))
     return (
         declared_fields(bronze.sparkSession)
         .join(profile, "field_index", "left")
@@ -103,6 +85,26 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _profile(lines: DataFrame, data_type: DataType) -> DataFrame:
+    cells = [f"{index}, {field.slug}" for index, field in enumerate(FIELDS) if field.type == data_type]
+    value, nothing = F.col("value"), F.lit(None)
+    number, length = (nothing, F.length(value)) if data_type == TEXT else (value, nothing)
+    return (
+        lines.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (field_index, value)")
+        .groupBy("field_index", "value")
+        .count()
+        .groupBy("field_index")
+        .agg(
+            F.sum(F.when(value.isNull(), F.col("count"))).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            F.max(F.when(value.isNotNull(), F.col("count"))).alias("top_count"),
+            F.min(number.cast("double")).alias("min_number"),
+            F.max(number.cast("double")).alias("max_number"),
+            F.max(length.cast("int")).alias("max_length"),
+        )
+    )
+
+
 def reconcile_layers(bronze: DataFrame) -> DataFrame:
     """Per order day: the rows and revenue in bronze, what cleaning drops, and what reaches silver."""
     loaded = (

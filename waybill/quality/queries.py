@@ -59,3 +59,13 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cleaned lines break each consistency rule."""
     return silver_audit.check_rules(dataset.silver_lines(spark, data_dir))
+
+
+def double_entered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases entered under several item ids, and the revenue that the extra lines add."""
+    return silver_audit.double_entries(dataset.silver_lines(spark, data_dir))
+
+
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of labels that split the gold groups, each with the usual spelling."""
+    return silver_audit.label_variants(dataset.silver_lines(spark, data_dir))

@@ -1,8 +1,9 @@
 """Faults that survive cleaning, which removes only incomplete and repeated lines."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.lines import all_present
@@ -11,6 +12,20 @@ from waybill.schema import CANCELED, EARLY, LATE, ON_TIME
 # Half a cent, and a hair more so that the error of double arithmetic cannot fail an exact half.
 _TOLERANCE = "0.005000001D"
 
+# Lines that agree in all of these record the same purchase.
+PURCHASE_COLUMNS = (
+    "order_id",
+    "customer_id",
+    "order_date_raw",
+    "product_card_id",
+    "order_item_quantity",
+    "sales",
+    "order_item_discount",
+    "order_profit_per_order",
+)
+# The labels that the gold tables compare exactly.
+GOLD_LABELS = ("market", "order_region", "department_name", "category_name", "shipping_mode", "delivery_status")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -57,7 +72,7 @@ LINE_RULES = (
 )
 
 
-def check_rules(silver: DataFrame, rules: tuple[Rule, ...] = LINE_RULES) -> DataFrame:
+def check_rules(silver: DataFrame, rules: Sequence[Rule] = LINE_RULES) -> DataFrame:
     """For each rule, how many lines it applies to and how many break it; all in one pass."""
     tallies = [
         F.struct(
@@ -68,3 +83,36 @@ def check_rules(silver: DataFrame, rules: tuple[Rule, ...] = LINE_RULES) -> Data
         for rule in rules
     ]
     return silver.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+
+
+def double_entries(silver: DataFrame) -> DataFrame:
+    """Purchases that were entered under several item ids, and the revenue that the extra lines add.
+
+    Cleaning goes by the line key and lets these through, so they inflate the gold sums.
+    """
+    surplus = F.col("sales").cast("decimal(26, 10)") * (F.col("line_count") - 1).cast("decimal(11, 0)")
+    return (
+        silver.where(F.isnotnull("product_card_id"))
+        .groupBy(*PURCHASE_COLUMNS)
+        .agg(F.min("order_item_id").alias("first_item_id"), F.count("*").alias("line_count"))
+        .where(F.col("line_count") > 1)
+        .withColumn("surplus_revenue", F.round(surplus, 2).cast("double"))
+        .select("order_id", "first_item_id", "product_card_id", "line_count", "surplus_revenue")
+    )
+
+
+def label_variants(silver: DataFrame, columns: Sequence[str] = GOLD_LABELS) -> DataFrame:
+    """Labels that differ from a more usual one only in case, outer spaces or how accents are encoded.
+
+    Each splits a group in gold. The usual label is the one on most lines, ties to the first by code point.
+    """
+    spellings = (
+        silver.unpivot([], list(columns), "column_name", "label")
+        .dropna()
+        .groupBy("column_name", "label")
+        .agg(F.count("*").alias("line_count"))
+    )
+    alike = Window.partitionBy("column_name", F.collate(F.trim("label"), "UNICODE_CI"))
+    usual_first = alike.orderBy(F.desc("line_count"), "label")
+    usual = {f"usual_{name}": F.first(name).over(usual_first) for name in ("label", "line_count")}
+    return spellings.withColumns(usual).where(F.col("label") != F.col("usual_label"))

@@ -202,3 +202,25 @@ FROM (SELECT CAST(days_shipping_real AS BIGINT) - days_shipping_scheduled AS del
 """
     for name, holds in _RULE_HOLDS.items()
 )
+
+DOUBLE_ENTRIES = f"""
+SELECT order_id, min(order_item_id) AS first_item_id, product_card_id, count(*) AS line_count,
+       CAST(round(sum({decimal("sales")}) - {decimal("sales")}, 2) AS DOUBLE) AS surplus_revenue
+FROM silver_lines
+WHERE product_card_id IS NOT NULL
+GROUP BY order_id, customer_id, order_date_raw, product_card_id, order_item_quantity, sales,
+         order_item_discount, order_profit_per_order
+HAVING line_count > 1
+"""
+
+LABEL_VARIANTS = """
+SELECT *, first(label) OVER alike AS usual_label, first(line_count) OVER alike AS usual_line_count
+FROM (
+    SELECT column_name, label, count(*) AS line_count
+    FROM silver_lines UNPIVOT (label FOR column_name IN (market, order_region, department_name, category_name,
+                                                         shipping_mode, delivery_status))
+    GROUP BY column_name, label
+)
+WINDOW alike AS (PARTITION BY column_name, lower(nfc_normalize(trim(label, ' '))) ORDER BY line_count DESC, label)
+QUALIFY label <> usual_label
+"""

@@ -1,39 +1,35 @@
-"""The input tables of a dataset folder, each stored as ``<name>.parquet``."""
+"""The input tables of a dataset folder, each a Parquet file or folder called ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill import schema
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
-
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of CSV exports, one row per line of a file; line 1 is the header."""
-    return spark.read.schema(schema.EXPORT_LINES).parquet(table_path(data_dir, "export_lines"))
+    return spark.read.schema(schema.EXPORT_LINES).parquet(f"{data_dir}/export_lines.parquet")
 
 
 def branch_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small CSV files from branch offices, one row per file, each with a header of its own."""
-    return spark.read.schema(schema.BRANCH_EXPORTS).parquet(table_path(data_dir, "branch_exports"))
+    return spark.read.schema(schema.BRANCH_EXPORTS).parquet(f"{data_dir}/branch_exports.parquet")
 
 
 def bronze_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded but uncleaned order lines."""
-    return spark.read.schema(schema.BRONZE_LINES).parquet(table_path(data_dir, "bronze_lines"))
+    return spark.read.schema(schema.BRONZE_LINES).parquet(f"{data_dir}/bronze_lines.parquet")
 
 
 def silver_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned order lines, one per order and item."""
-    return spark.read.schema(schema.SILVER_LINES).parquet(table_path(data_dir, "silver_lines"))
+    return spark.read.schema(schema.SILVER_LINES).parquet(f"{data_dir}/silver_lines.parquet")
 
 
 def line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of inserts, corrections and deletions for silver."""
-    return spark.read.schema(schema.LINE_CHANGES).parquet(table_path(data_dir, "line_changes"))
+    return spark.read.schema(schema.LINE_CHANGES).parquet(f"{data_dir}/line_changes.parquet")
 
 
 def erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' requests to have their data removed."""
-    return spark.read.schema(schema.ERASURE_REQUESTS).parquet(table_path(data_dir, "erasure_requests"))
+    return spark.read.schema(schema.ERASURE_REQUESTS).parquet(f"{data_dir}/erasure_requests.parquet")

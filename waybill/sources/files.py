@@ -28,6 +28,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = resolve(spark, path)
+    if not file_system.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)

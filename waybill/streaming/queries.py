@@ -16,7 +16,8 @@ from waybill.operators.order_counts import control_totals
 from waybill.plans.gold import SHIPPING
 from waybill.plans.silver import with_standard_names
 from waybill.schema import LINE_KEY, SILVER_LINES
-from waybill.sources import dataset
+from waybill.session import run_concurrently
+from waybill.sources import dataset, files
 from waybill.sources.day_table import DayTable
 from waybill.sources.exports import restore_files, stream_exports
 from waybill.sources.scratch import work_folder
@@ -44,11 +45,14 @@ STATUS_COLUMNS = (
 
 def _replay(rows: DataFrame, arrived_at: str, start: Callable[[DataFrame, str], list[StreamingQuery]]) -> None:
     """Deliver ``rows`` to a job, which ``start`` starts from their stream and a checkpoint path."""
-    folder = work_folder(rows.sparkSession, "replay")
-    for delivery in arrival_batches(rows, arrived_at, DELIVERIES):
-        delivery.write.mode("append").parquet(f"{folder}/landing")
-        stream = stream_table(rows.sparkSession, f"{folder}/landing", rows.schema)
-        for query in start(stream, f"{folder}/checkpoint"):
+    spark = rows.sparkSession
+    folder = work_folder(spark, "replay")
+    landing = f"{folder}/landing"
+    deliveries = arrival_batches(rows, arrived_at, DELIVERIES)
+    run_concurrently(spark, lambda number: deliveries[number].write.parquet(f"{landing}/{number}"), range(DELIVERIES))
+    for number in range(DELIVERIES):
+        files.rename(spark, f"{landing}/{number}", f"{landing}/{number}.arrived")
+        for query in start(stream_table(spark, f"{landing}/*.arrived", rows.schema), f"{folder}/checkpoint"):
             query.awaitTermination()
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from waybill.sources.day_table import DayTable
+
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The Parquet files that are appended to ``path``, as a stream, oldest first."""
@@ -15,6 +17,16 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, max_files:
     return reader.parquet(path)
 
 
+def stream_day_table(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The rows that are appended to bronze or silver, as a stream. A rewritten day would arrive again.
+
+    Spark delivers the partition column last, and cannot tell which that is while the table is empty.
+    """
+    table = DayTable(spark, path)
+    columns = sorted(table.read().schema, key=lambda column: column.name == table.day_column)
+    return stream_table(spark, path, StructType(columns), max_files)
+
+
 def checkpointed(stream: DataFrame, checkpoint_path: str, every: str | None) -> DataStreamWriter:
     """A writer that runs at an interval such as ``"10 minutes"``, or else until it has caught up."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path)
