@@ -9,7 +9,9 @@ popularity. So the exact best products are found near the top of a few best-sell
 customer is ever scored against the whole catalogue.
 """
 
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,13 +42,9 @@ def run_recommendations(
     with Scratch(silver.sparkSession, "recommendations") as scratch:
         owned = scratch.stage(past.groupBy(*_PURCHASE).agg(F.min("category_id").alias("category_id")))
         lists = scratch.stage(_best_seller_lists(owned))
-        interests = _interests(owned, lists)
-        stored = write_table(_best_products(interests, lists, owned, count), f"{output_path}/recommendations")
-        popular = _best_products(interests.where(F.col("list") == _WHOLE_SHOP), lists, owned, count)
-        quality = {
-            "hits": stored.join(later, _PURCHASE, "left_semi").count(),
-            "baseline_hits": popular.join(later, _PURCHASE, "left_semi").count(),
-        }
+        stored = write_table(_best_products(owned, lists, count), f"{output_path}/recommendations")
+        best_sellers = _best_products(owned, lists.where(F.col("list") == _WHOLE_SHOP), count)
+        quality = _count_hits({"hits": stored, "baseline_hits": best_sellers}, later)
     return reported(stored, quality, output_path)
 
 
@@ -62,29 +60,41 @@ def _best_seller_lists(owned: DataFrame) -> DataFrame:
 
 
 def _interests(owned: DataFrame, lists: DataFrame) -> DataFrame:
-    """Per customer and list: how many of its products they own, and the ``weight`` of one buyer there."""
+    """Per customer and list: the ``places`` of the products they own, and the ``weight`` of one buyer there.
+
+    However many lines a customer has, they own no more products than the catalogue holds.
+    """
     list_sizes = lists.groupBy("list").agg(F.sum("buyers").alias("list_buyers"))
     per_list = (
         owned.join(lists.join(list_sizes, "list"), "product_card_id")
+        .repartition("customer_id")
         .groupBy("customer_id", "list", "list_buyers")
-        .agg(F.count("*").alias("owned"))
+        .agg(F.count("*").alias("owned"), F.collect_list("place").alias("places"))
     )
     is_whole_shop = F.col("list") == _WHOLE_SHOP
     of_customer = Window.partitionBy("customer_id")
     own_taste = F.when(is_whole_shop, 0).otherwise(F.col("owned") / F.col("list_buyers"))
     common_taste = PRIOR_PRODUCTS / F.max("list_buyers").over(of_customer)
     weight = (own_taste + common_taste) / (F.max("owned").over(of_customer) + PRIOR_PRODUCTS)
-    return per_list.select("customer_id", "list", "owned", weight.alias("weight"))
+    return per_list.select("customer_id", "list", "places", weight.alias("weight"))
 
 
-def _best_products(interests: DataFrame, lists: DataFrame, owned: DataFrame, count: int) -> DataFrame:
-    """Read each list just far enough to pass the products that the customer owns and ``count`` more."""
+def _best_products(owned: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """The best among the first ``count`` products, on each of a customer's lists, that they do not own."""
+    open_places = F.array_except(F.sequence(F.lit(0), F.size("places") + count - 1), "places")
     candidates = (
-        interests.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("owned") + count - 1)))
+        _interests(owned, lists)
+        .withColumn("place", F.explode(F.slice(open_places, 1, count)))
         .join(lists, ["list", "place"])
         .groupBy(*_PURCHASE)
         .agg(F.max(F.col("weight") * F.col("buyers")).alias("score"))
-        .join(owned, _PURCHASE, "left_anti")
     )
     best = top_per_group(candidates, ["customer_id"], [F.desc("score"), F.asc("product_card_id")], count)
     return best.select("customer_id", POSITION, "product_card_id", "score")
+
+
+def _count_hits(offers: Mapping[str, DataFrame], later: DataFrame) -> dict[str, int]:
+    """How many of each set of offers were bought in the ``later`` lines."""
+    tagged = (rows.select(*_PURCHASE, F.lit(name).alias("offer")) for name, rows in offers.items())
+    hits = reduce(DataFrame.union, tagged).join(later, _PURCHASE, "left_semi")
+    return dict.fromkeys(offers, 0) | dict(hits.groupBy("offer").count().collect())

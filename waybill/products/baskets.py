@@ -101,26 +101,28 @@ def frequent_sets(silver: DataFrame, min_support: Fraction = Fraction(1, 1000),
     """All sets of products, of any size, in at least ``min_orders`` and ``min_support`` of the baskets.
 
     Sets grow by one product per pass, and only from sets that proved frequent, so a large basket
-    never has its subsets listed. A pass reads the staged baskets and shuffles nothing but counts;
-    unlike FP-growth it holds no tree of baskets in any task's memory.
+    never has its subsets listed. Baskets are gathered from the frequent products alone, and equal
+    ones are counted together. Unlike FP-growth, a pass holds no tree of baskets in any task's memory.
     """
     scratch = Scratch(silver.sparkSession, "product-sets").until_exit()
-    baskets = scratch.stage(_baskets(silver).select("products"))
-    all_baskets = baskets.count()
+    items = scratch.stage(silver.select("order_id", "product_card_id").dropna().distinct())
+    all_baskets = items.select("order_id").distinct().count()
     threshold = max(min_orders, math.ceil(all_baskets * min_support), 1)
 
-    levels = []
-    growing = baskets.select(F.array().cast("array<bigint>").alias("chosen"), F.col("products").alias("rest"))
-    while True:
-        grown = growing.select("*", F.posexplode("rest").alias("place", "product"))
-        grown = grown.withColumn("chosen", F.concat("chosen", F.array("product")))
-        frequent = scratch.stage(grown.groupBy("chosen").count().where(F.col("count") >= threshold))
-        levels.append(frequent)
-        # A frequent set of the next size would have that many frequent subsets of this size.
-        if frequent.count() <= len(levels):
-            break
-        later_products = F.slice("rest", F.col("place") + 2, F.size("rest"))
-        growing = grown.join(frequent, "chosen", "left_semi").select("chosen", later_products.alias("rest"))
+    def frequent_among(sets: DataFrame) -> DataFrame:
+        counts = sets.groupBy("chosen").agg(F.sum("count").alias("count"))
+        return scratch.stage(counts.where(F.col("count") >= threshold))
+
+    singles = items.withColumns({"chosen": F.array("product_card_id"), "count": F.lit(1)})
+    levels = [frequent_among(singles)]
+    baskets = _baskets(singles.join(levels[0], "chosen", "left_semi")).where(F.size("products") > 1)
+    sets = _grown(scratch.stage(baskets.groupBy("products").count()).withColumn("chosen", F.array()))
+    # A frequent set of the next size would have that many frequent subsets of this size.
+    while levels[-1].count() > len(levels):
+        later_products = F.slice("products", F.col("place") + 2, F.size("products"))
+        sets = _grown(sets.withColumn("products", later_products))
+        levels.append(frequent_among(sets))
+        sets = sets.join(levels[-1], "chosen", "left_semi")
 
     return reduce(DataFrame.union, levels).select(
         F.array_join(F.col("chosen").cast("array<string>"), ",").alias("product_set"),
@@ -128,3 +130,9 @@ def frequent_sets(silver: DataFrame, min_support: Fraction = Fraction(1, 1000),
         F.col("count").alias("order_count"),
         F.try_divide("count", F.lit(all_baskets)).alias("support"),
     )
+
+
+def _grown(sets: DataFrame) -> DataFrame:
+    """Each ``chosen`` set with one of its ``products`` added, and that product's ``place`` among them."""
+    each = sets.select("chosen", "count", "products", F.posexplode("products").alias("place", "product"))
+    return each.withColumn("chosen", F.concat("chosen", F.array("product")))

@@ -65,12 +65,14 @@ def infer_field_types(export_lines: DataFrame) -> DataFrame:
 def _narrowest_type(text: Column) -> Column:
     """The position in ``INFERRED_TYPES`` of the first type that holds this value.
 
-    Signs, points and digits sort before letters, so most words need no pattern matching.
+    Signs, points and digits sort before letters, so most words need no pattern matching. Ids are not
+    tried as ``int``, since every failed cast costs the JVM an exception.
     """
     as_int, as_bigint, as_double, as_string = range(len(INFERRED_TYPES))
+    value = text.try_cast("bigint")
     whole_number = (
-        F.when(text.try_cast("int").isNotNull(), as_int)
-        .when(text.try_cast("bigint").isNotNull(), as_bigint)
+        F.when((F.length(text) < 10) | value.between(-(2**31), 2**31 - 1), as_int)
+        .when(value.isNotNull(), as_bigint)
         .otherwise(as_double)
     )
     return (
