@@ -23,7 +23,7 @@ def test_estimated_deliveries(spark, data_dir):
     statement = f"""
         SELECT market, order_region, count(*), count(DISTINCT order_id), {orders_with(LATE)}
         FROM silver_lines GROUP BY ALL"""
-    exact = {tuple(key): (lines, about(orders), about(late)) for *key, lines, orders, late in sql_rows(data_dir, statement)}
+    exact = {row[:2]: (row[2], about(row[3]), about(row[4])) for row in sql_rows(data_dir, statement)}
     estimates = rows_of(queries.approx_delivery_performance(spark, data_dir))
     assert {row[:2]: row[2:5] for row in estimates} == exact
     assert all(late <= orders and rate == pytest.approx(100 * late / orders) for *_, orders, late, rate in estimates)

@@ -37,10 +37,15 @@ def test_exact_sum_adds_doubles_as_the_decimals_they_print_as(spark):
 
 def test_money_rounds_ties_away_from_zero_and_is_zero_without_values(spark):
     amounts = frame(spark, "bucket int, value double", enumerate([1.005, -1.005, 0.285, 0.0049999, None]))
-    sums = rows_of(amounts.groupBy("bucket").agg(money_sum("value").cast("double")).orderBy("bucket"))
+    sums = rows_of(amounts.groupBy("bucket").agg(money_sum("value")).orderBy("bucket"))
     assert [total for _, total in sums] == [1.01, -1.01, 0.29, 0.0, 0.0]
 
 
+def test_outsized_amounts_show_in_the_sum_without_swallowing_the_others(spark):
+    amounts = frame(spark, "bucket int, value double", [(1, 1e300), (1, 0.1), (2, 1e20), (2, 0.1), (2, -1e20)])
+    assert dict(rows_of(amounts.groupBy("bucket").agg(money_sum("value")))) == {1: 1e300, 2: 0.1}
+
+
 def test_ratios_are_rounded_once(spark):
     just_below_a_tie = (5 * 10**14 - 1, 10**17)
     pairs = [just_below_a_tie, *((top, bottom) for top in range(-20, 21) for bottom in (-8, 3, 7, 200, 800))]

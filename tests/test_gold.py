@@ -53,6 +53,12 @@ def test_margins_divide_rounded_totals_and_are_null_without_revenue(gold_path):
     ]
 
 
+def test_an_absurd_amount_does_not_stop_the_build(spark):
+    silver = silver_frame(spark, line(1, sales=1e20, order_profit_per_order=1e19, product_price=1e300), line(2))
+    figures = rows_of(SUPPLIER.build(silver), "total_revenue", "avg_product_price", "profit_margin_pct")
+    assert figures == [(1e20, 1e300, 10.0)]
+
+
 def test_an_order_counts_under_each_status_that_it_has(gold_path):
     assert in_stored_order(SHIPPING, gold_path) == [
         ("Air", "North", 1, 3.67, 2.0, 2.5, 1, 1, 0, 100.0, 100.0, 0.0),

@@ -55,7 +55,8 @@ def test_late_delivery_model_beats_the_mode_share(sample, tmp_path):
 def test_shipping_days_model_beats_the_mode_mean(sample, tmp_path):
     run = run_shipping_days_model(sample, str(tmp_path))
     scored = as_pandas(run.results)
-    assert run.quality["rmse"] == pytest.approx(((scored.predicted_days - scored.days_shipping_real) ** 2).mean() ** 0.5)
+    errors = scored.predicted_days - scored.days_shipping_real
+    assert run.quality["rmse"] == pytest.approx((errors**2).mean() ** 0.5)
     assert run.quality["rmse"] < run.quality["baseline_rmse"]
 
 

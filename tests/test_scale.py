@@ -25,7 +25,8 @@ SILVER_ANALYSES = [
 
 
 def columns_read(plan: str) -> set[str]:
-    return {name for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan) for name in re.findall(r"(\w+)#", columns)}
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    return {name for columns in scans for name in re.findall(r"(\w+)#", columns)}
 
 
 @pytest.fixture(scope="module")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import month_number, month_start
-from waybill.functions.exact import exact_sum, money_sum, percent
+from waybill.functions.exact import as_money, exact_sum, money_sum, outsized_sum, percent
 from waybill.operators.ranking import totals_before
 from waybill.sources.scratch import stage
 
@@ -37,7 +37,7 @@ def recency_frequency_revenue(silver: DataFrame) -> DataFrame:
     customers = silver.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_id").alias("order_count"),
-        money_sum("sales").cast("double").alias("revenue"),
+        money_sum("sales").alias("revenue"),
     )
     customers = stage(customers, "customers")
     recency = F.datediff(customers.agg(F.max("last_order_date")).scalar(), "last_order_date")
@@ -80,12 +80,12 @@ def value_scores(silver: DataFrame) -> DataFrame:
 def cohort_retention(silver: DataFrame) -> DataFrame:
     """For each month's new customers: how many order in every later month, and what they spend."""
     active_months = silver.groupBy("customer_id", month_start("order_date").alias("month")).agg(
-        exact_sum("sales").alias("sales")
+        exact_sum("sales").alias("sales"), outsized_sum("sales").alias("outsized")
     )
     cohorts = (
         active_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", (month_number("month") - month_number("cohort_month")).alias("month_offset"))
-        .agg(F.count("*").alias("active_customers"), F.round(F.sum("sales"), 2).alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), as_money(F.sum("sales"), F.sum("outsized")).alias("revenue"))
     )
     cohort_size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("month_offset"))
     return cohorts.select(
@@ -94,5 +94,5 @@ def cohort_retention(silver: DataFrame) -> DataFrame:
         cohort_size.alias("cohort_size"),
         "active_customers",
         percent(F.col("active_customers"), cohort_size).alias("retention_pct"),
-        F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+        "revenue",
     )

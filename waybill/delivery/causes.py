@@ -39,9 +39,8 @@ def lateness_associations(silver: DataFrame) -> DataFrame:
         .groupBy("attribute_name", "value")
         .agg(F.count_if("is_late").alias("late"), F.count_if(~F.col("is_late")).alias("punctual"))
     )
-    totals = values.groupBy("attribute_name").agg(
-        F.sum("late").alias("all_late"), F.sum("punctual").alias("all_punctual")
-    )
+    of_attribute = Window.partitionBy("attribute_name")
+    totals = {f"all_{outcome}": F.sum(outcome).over(of_attribute) for outcome in ("late", "punctual")}
     all_lines = F.col("all_late") + F.col("all_punctual")
     value_lines = (F.col("late") + F.col("punctual")).cast("double")
 
@@ -57,7 +56,7 @@ def lateness_associations(silver: DataFrame) -> DataFrame:
         return F.when(expected(outcome) > 0, deviation * deviation / expected(outcome)).otherwise(0)
 
     return (
-        values.join(totals, "attribute_name")
+        values.withColumns(totals)
         .groupBy("attribute_name")
         .agg(
             F.count("*").alias("value_count"),

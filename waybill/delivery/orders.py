@@ -19,8 +19,8 @@ def order_facts(silver: DataFrame) -> DataFrame:
         F.max("shipping_date").alias("last_shipping_date"),
         F.count("*").alias("line_count"),
         units_sum().alias("units"),
-        money_sum("sales").cast("double").alias("revenue"),
-        money_sum("order_profit_per_order").cast("double").alias("profit"),
+        money_sum("sales").alias("revenue"),
+        money_sum("order_profit_per_order").alias("profit"),
         F.size(F.collect_set("market")).cast("long").alias("market_count"),
         F.size(F.collect_set("shipping_mode")).cast("long").alias("mode_count"),
         F.bool_or(is_late()).alias("is_late"),

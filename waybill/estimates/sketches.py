@@ -78,7 +78,7 @@ def order_value_quantiles(silver: DataFrame, percents: Sequence[int] = QUANTILE_
     values = (
         silver.where(F.isnotnull("sales"))
         .groupBy("market", "order_id")
-        .agg(money_sum("sales").cast("double").alias("value"))
+        .agg(money_sum("sales").alias("value"))
     )
     quantiles = F.percentile_approx("value", [share / 100 for share in percents], QUANTILE_ACCURACY)
     return (

@@ -2,6 +2,9 @@
 
 Amounts are stored as doubles, whose sums depend on the order of addition and round badly at ties.
 These functions read each double as the decimal it prints as, and round half away from zero.
+
+A value beyond any real amount, such as an id typed into a price field, could overflow a decimal.
+Such outsized values are added up apart, as doubles, so that they show in the result and stop no job.
 """
 
 from decimal import Decimal
@@ -9,30 +12,50 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+OUTSIZED = 1e12
+
 
 def exact_sum(name: str) -> Column:
-    """Aggregate: the decimal sum of a double column, to 18 places; null if it has no values.
+    """Aggregate: the decimal sum, to 18 places, of a double column's values that are not outsized.
 
     Casting every value to a decimal is about four times slower than summing doubles. So whole
-    units and millionths are summed as integers, and only a value with more than six decimals
+    units and millionths are summed as integers, and only a value with more digits than those
     takes the decimal path, for what is left of it.
     """
     value = f"`{name}`"
     units = f"CAST({value} AS BIGINT)"
     millionths = f"CAST(rint(({value} - {units}) * 1e6) AS BIGINT)"
     has_rest = f"rint({value} * 1e6) / 1e6 != {value} OR abs({value}) >= 1e9"
-    rest = f"CAST(CAST({value} AS DECIMAL(37, 18)) - {_recombined(units, millionths)} AS DOUBLE)"
-    bulk = _recombined(f"sum({units})", f"sum({millionths})")
-    return F.expr(f"{bulk} + CAST(sum(IF({has_rest}, {rest}, 0D)) AS DECIMAL(30, 18))")
+    rest = f"IF({has_rest}, CAST(CAST({value} AS DECIMAL(37, 18)) - {_recombined(units, millionths)} AS DOUBLE), 0D)"
+
+    def total(part: str) -> str:
+        return f"sum(IF(abs({value}) < {OUTSIZED}D, {part}, 0))"
+
+    return F.expr(f"{_recombined(total(units), total(millionths))} + CAST({total(rest)} AS DECIMAL(30, 18))")
 
 
 def _recombined(units: str, millionths: str) -> str:
     return f"CAST({units} + {millionths} * 0.000001 AS DECIMAL(25, 6))"
 
 
+def outsized_sum(name: str) -> Column:
+    """Aggregate: the sum of the values that ``exact_sum`` leaves out, which is 0 for sound data."""
+    return F.expr(f"sum(IF(abs(`{name}`) >= {OUTSIZED}D, `{name}`, 0D))")
+
+
+def as_money(exact: Column, outsized: Column) -> Column:
+    """The two parts of a sum as one double, rounded to cents."""
+    return F.round(exact, 2).cast("double") + F.round(outsized, 2)
+
+
 def money_sum(name: str) -> Column:
-    """Aggregate: the sum of a double column as a decimal rounded to cents; 0 if it has no values."""
-    return F.coalesce(F.round(exact_sum(name), 2), F.lit(0))
+    """Aggregate: the sum of a double column rounded to cents; 0 if the group has no values."""
+    return as_money(exact_sum(name), outsized_sum(name))
+
+
+def cents(money: Column) -> Column:
+    """A rounded amount as a whole number of cents, which doubles add up exactly."""
+    return F.rint(money * 100)
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
@@ -45,6 +68,12 @@ def rounded_percent(part: Column, whole: Column) -> Column:
     return _quotient_in_steps(part, whole, 4) / 100
 
 
+def money_percent(part: Column, whole: Column) -> Column:
+    """``rounded_percent`` of two rounded amounts."""
+    exact = rounded_percent(cents(part).cast("long"), cents(whole).cast("long"))
+    return F.when(F.greatest(F.abs(part), F.abs(whole)) < OUTSIZED, exact).otherwise(F.round(percent(part, whole), 2))
+
+
 def _quotient_in_steps(numerator: Column, denominator: Column, places: int) -> Column:
     """The quotient as a whole number of steps of ``10 ** -places``.
 

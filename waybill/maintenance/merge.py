@@ -6,7 +6,7 @@ rebuild of silver overwrites the ledger along with the lines.
 """
 
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -53,17 +53,17 @@ def merge_changes(changes: DataFrame, silver_path: str) -> MergeReport:
 
     with Scratch(spark, "merge") as scratch:
         deciding = scratch.stage(_not_superseded(newest_changes(changes), ledger_path, in_reach))
-        effects = _effects_by_day(stored.where(in_reach), deciding)
-        days = [day for day, effect in effects.items() if effect.total() > 2 * effect["in_place"]]
+        fates = _count_fates(stored.where(in_reach), deciding)
+        added = fates["incoming"] - fates["in_place"]
+        days = set(added + fates["replaced"] + fates["deleted"])
         _ledger_entries(deciding).write.mode("append").parquet(ledger_path)
 
         untouched = join_on(stored, deciding.select(*LINE_KEY), LINE_KEY, "left_anti")
         merged = untouched.unionByName(_new_lines(deciding, stored.columns), allowMissingColumns=True)
         silver.replace_days(days, merged.where(silver.on_days(days)))
 
-    total = sum(effects.values(), Counter())
-    inserted = total["incoming"] - total["replaced"] - total["in_place"]
-    report = MergeReport(inserted, total["replaced"], total["deleted"], rejected)
+    replaced = fates["replaced"].total()
+    report = MergeReport(added.total() - replaced, replaced, fates["deleted"].total(), rejected)
     log.info("merge: %s, %d days rewritten", report, len(days))
     return report
 
@@ -92,10 +92,10 @@ def _not_superseded(changes: DataFrame, ledger_path: str, in_reach: Column) -> D
     return join_on(changes, ledger, LINE_KEY, "left_anti", where=F.col("applied") > version())
 
 
-def _effects_by_day(stored: DataFrame, deciding: DataFrame) -> dict[Day, Counter]:
-    """Per day, the lines that are ``incoming``, and stored ones ``deleted``, ``replaced`` or ``in_place``.
+def _count_fates(stored: DataFrame, deciding: DataFrame) -> defaultdict[str, Counter[Day]]:
+    """By day, how many lines are ``incoming``, and how many stored ones ``deleted``, ``replaced`` or ``in_place``.
 
-    A line in place already shows its change. It counts as incoming too, and alters nothing.
+    A line in place already shows its incoming change, from an earlier merge.
     """
     fate = (
         F.when(F.col("is_deletion"), "deleted")
@@ -105,10 +105,10 @@ def _effects_by_day(stored: DataFrame, deciding: DataFrame) -> dict[Day, Counter
     matched = join_on(stored, deciding.select(*LINE_KEY, "change_id", "is_deletion"), LINE_KEY)
     incoming = deciding.where(~F.col("is_deletion")).select("order_date", F.lit("incoming"))
     counts = matched.select("order_date", fate.alias("fate")).union(incoming).groupBy("order_date", "fate")
-    effects: dict[Day, Counter] = {}
-    for day, fate_name, lines in counts.count().collect():
-        effects.setdefault(day, Counter())[fate_name] = lines
-    return effects
+    fates = defaultdict(Counter)
+    for day, name, lines in counts.count().collect():
+        fates[name][day] = lines
+    return fates
 
 
 def _new_lines(deciding: DataFrame, stored_columns: list[str]) -> DataFrame:

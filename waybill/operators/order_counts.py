@@ -46,5 +46,5 @@ def control_totals(lines: DataFrame, group: Sequence[str]) -> DataFrame:
     return lines.groupBy(*group).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("order_id").alias("order_count"),
-        money_sum("sales").cast("double").alias("revenue"),
+        money_sum("sales").alias("revenue"),
     )

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.exact import exact_sum, rounded_percent, rounded_ratio
+from waybill.functions.exact import as_money, exact_sum, money_percent, outsized_sum, rounded_percent, rounded_ratio
 from waybill.functions.lines import delay_days, has_status
 from waybill.operators.order_counts import count_orders
 from waybill.schema import CANCELED, EARLY, LATE, ON_TIME
@@ -67,8 +67,12 @@ def _mean(measure: str, places: int = 2) -> Column:
     return rounded_ratio(F.col(f"{measure}_sum"), F.col(f"{measure}_lines"), places)
 
 
-def _total(measure: str) -> Column:
-    return F.when(F.col(f"{measure}_lines") > 0, F.col(f"{measure}_sum"))
+def _mean_amount(amount: str, places: int = 2) -> Column:
+    return _mean(amount, places) + F.round(F.try_divide(f"{amount}_outsized", f"{amount}_lines"), places)
+
+
+def _total_amount(amount: str) -> Column:
+    return F.when(F.col(f"{amount}_lines") > 0, as_money(F.col(f"{amount}_sum"), F.col(f"{amount}_outsized")))
 
 
 def _share_of_orders(count: str) -> Column:
@@ -131,6 +135,7 @@ def sales_totals(lines: DataFrame, group: Sequence[str]) -> DataFrame:
             F.count("order_id").alias("total_orders"),
             F.sum(quantity).alias(f"{quantity}_sum"),
             *(exact_sum(amount).alias(f"{amount}_sum") for amount in amounts),
+            *(outsized_sum(amount).alias(f"{amount}_outsized") for amount in amounts),
             *(F.count(measure).alias(f"{measure}_lines") for measure in SALES_MEASURES),
         )
     )
@@ -138,19 +143,17 @@ def sales_totals(lines: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def supplier_figures(totals: DataFrame) -> DataFrame:
     """The category table from its ``sales_totals``. The margin divides the rounded totals."""
-    revenue = F.round(_total("sales"), 2)
-    profit = F.round(_total("order_profit_per_order"), 2)
-    return totals.select(
+    figures = totals.select(
         *CATEGORY,
         "total_orders",
-        _total("order_item_quantity").alias("total_units_sold"),
-        revenue.cast("double").alias("total_revenue"),
-        profit.cast("double").alias("total_profit"),
-        _mean("order_item_discount_rate", 4).alias("avg_discount_rate"),
-        _mean("order_item_profit_ratio", 4).alias("avg_profit_ratio"),
-        _mean("product_price").alias("avg_product_price"),
-        rounded_percent(profit, revenue).alias("profit_margin_pct"),
+        F.when(F.col("order_item_quantity_lines") > 0, F.col("order_item_quantity_sum")).alias("total_units_sold"),
+        _total_amount("sales").alias("total_revenue"),
+        _total_amount("order_profit_per_order").alias("total_profit"),
+        _mean_amount("order_item_discount_rate", 4).alias("avg_discount_rate"),
+        _mean_amount("order_item_profit_ratio", 4).alias("avg_profit_ratio"),
+        _mean_amount("product_price").alias("avg_product_price"),
     )
+    return figures.withColumn("profit_margin_pct", money_percent(F.col("total_profit"), F.col("total_revenue")))
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """The daily flow and its reports, run on a dataset folder. Tables are written to a work folder."""
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ def daily_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the archived exports through all three layers; return a digest of every gold row."""
     paths = RunPaths.under(work_folder(spark, "daily"))
     restore_records(dataset.export_lines(spark, data_dir), paths.exports)
-    run_daily(spark, paths)
+    run_daily(spark, paths, retry_delay=timedelta(0))
     digests = [
         table.read(spark, paths.gold)
         .select(F.lit(table.name), *table.key, "total_orders", *headlines)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import month_number, month_start, week_start
-from waybill.functions.exact import money_sum, percent
+from waybill.functions.exact import cents, money_sum, percent
 from waybill.functions.lines import units_sum
 from waybill.operators.joins import join_on
 from waybill.operators.ranking import POSITION, top_per_group, totals_before
@@ -25,7 +25,7 @@ def top_products(silver: DataFrame, count: int = 5) -> DataFrame:
     product = (*period, "product_card_id")
     lines = silver.where(F.isnotnull("product_card_id")).withColumn("order_year", F.year("order_date"))
     products = lines.groupBy(*product).agg(money_sum("sales").alias("revenue"))
-    periods = products.groupBy(*period).agg(F.sum("revenue").alias("period_revenue"))
+    periods = products.groupBy(*period).agg(money_sum("revenue").alias("period_revenue"))
     winners = top_per_group(products, period, [F.desc("revenue"), F.asc("product_card_id")], count)
     winners = stage(join_on(winners, periods, period), "top-products")
 
@@ -39,7 +39,7 @@ def top_products(silver: DataFrame, count: int = 5) -> DataFrame:
         POSITION,
         "product_card_id",
         "product_name",
-        F.col("revenue").cast("double"),
+        "revenue",
         "units",
         "order_count",
         percent(F.col("revenue"), F.col("period_revenue")).alias("revenue_share_pct"),
@@ -61,16 +61,11 @@ def category_growth(silver: DataFrame) -> DataFrame:
     )
     year_ago = Window.partitionBy(*CATEGORY).orderBy(month_number("order_month")).rangeBetween(-12, -12)
     year_to_date = Window.partitionBy(*CATEGORY, F.year("order_month")).orderBy("order_month")
-    compared = months.withColumn("prior_year_revenue", F.max("revenue").over(year_ago).cast("double"))
-    revenue, prior = F.col("revenue").cast("double"), F.col("prior_year_revenue")
-    return compared.select(
-        *CATEGORY,
-        "order_month",
-        revenue,
-        F.col("profit").cast("double"),
-        F.sum("revenue").over(year_to_date).cast("double").alias("revenue_ytd"),
-        prior,
-        F.when(prior > 0, revenue / prior).alias("growth_factor"),
+    revenue, prior = F.col("revenue"), F.col("prior_year_revenue")
+    return (
+        months.withColumn("prior_year_revenue", F.max(revenue).over(year_ago))
+        .select(*months.columns, (F.sum(cents(revenue)).over(year_to_date) / 100).alias("revenue_ytd"), prior)
+        .withColumn("growth_factor", F.when(prior > 0, revenue / prior))
     )
 
 
@@ -88,25 +83,25 @@ def abc_classes(silver: DataFrame) -> DataFrame:
         .groupBy("product_card_id")
         .agg(F.sum("units").alias("units"), F.sum(units * units).alias("squared_units"))
     )
-    positive_revenue = F.greatest("revenue", F.lit(0))
+    positive_cents = cents(F.greatest("revenue", F.lit(0)))
     ranked = totals_before(
         revenues.join(demand, "product_card_id"),
         [F.desc("revenue"), F.asc("product_card_id")],
-        {"products_before": F.lit(1), "revenue_before": positive_revenue},
+        {"products_before": F.lit(1), "cents_before": positive_cents},
     )
-    total = ranked.agg(F.sum(positive_revenue)).scalar()
+    total = ranked.agg(F.sum(positive_cents)).scalar()
     weeks = silver.agg(
         F.datediff(week_start(F.max("order_date")), week_start(F.min("order_date"))) / 7 + 1
     ).scalar()
 
     def within(share: int) -> Column:
-        return (F.col("revenue") > 0) & (F.col("revenue_before") * 100 < F.col("total") * share)
+        return (F.col("revenue") > 0) & (F.col("cents_before") * 100 < F.col("total") * share)
 
     spread = F.sqrt(F.col("weeks") * F.col("squared_units") - units * units)
     return ranked.withColumns({"total": total, "weeks": weeks.cast("int")}).select(
         "product_card_id",
         (F.col("products_before") + 1).cast("int").alias(POSITION),
-        F.col("revenue").cast("double"),
+        "revenue",
         F.when(within(CLASS_A_PERCENT), "A").when(within(CLASS_B_PERCENT), "B").otherwise("C").alias("abc_class"),
         (F.col("units") / F.col("weeks")).alias("mean_weekly_units"),
         F.when(F.col("units") > 0, spread / F.col("units")).alias("demand_variation"),
@@ -127,9 +122,9 @@ def discount_bands(silver: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"),
         F.count_if(F.col("order_profit_per_order") < 0).alias("loss_lines"),
         F.avg("order_item_quantity").alias("avg_units"),
-        money_sum("sales").cast("double").alias("revenue"),
-        money_sum("order_item_discount").cast("double").alias("discount_given"),
-        money_sum("order_profit_per_order").cast("double").alias("profit"),
+        money_sum("sales").alias("revenue"),
+        money_sum("order_item_discount").alias("discount_given"),
+        money_sum("order_profit_per_order").alias("profit"),
     )
     return bands.withColumn("profit_margin_pct", percent(F.col("profit"), F.col("revenue")))
 
@@ -148,7 +143,7 @@ def category_returns(silver: DataFrame) -> DataFrame:
             sold.alias("units_sold"),
             returned.alias("units_returned"),
             percent(returned, sold).alias("return_rate_pct"),
-            money_sum("refund").cast("double").alias("refunds"),
+            money_sum("refund").alias("refunds"),
         )
     )
 

@@ -42,7 +42,7 @@ def standardize(branch_exports: DataFrame) -> DataFrame:
     """One typed row per record, with fields matched by header name and private fields left out.
 
     Non-empty values under unknown headers are kept in ``extra_fields``. Header positions are
-    looked up once per file, not once per record.
+    looked up once per file. Its records are then spread over all tasks, in case it is a large one.
     """
     kept = key_first(KEPT_FIELDS)
     places = F.transform(
@@ -53,9 +53,11 @@ def standardize(branch_exports: DataFrame) -> DataFrame:
     layouts = _split_files(branch_exports).withColumns(
         {"places": places, "unknown": F.filter(columns, lambda column: ~column["name"].isin(*HEADERS))}
     )
-    records = layouts.select(
-        "file_name", "places", "unknown", F.posexplode("records").alias("index", "line")
-    ).withColumn("fields", split_record(F.col("line")))
+    records = (
+        layouts.select("file_name", "places", "unknown", F.posexplode("records").alias("index", "line"))
+        .repartition("file_name", "index")
+        .withColumn("fields", split_record(F.col("line")))
+    )
 
     def extra_field(column: Column) -> Column:
         return F.struct(column["name"].alias("name"), F.get("fields", column["place"]).alias("value"))

@@ -2,12 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from waybill.functions.dates import utc_day
-from waybill.functions.exact import exact_sum
+from waybill.functions.exact import money_sum
 from waybill.functions.lines import is_complete
 from waybill.operators.joins import join_on
 from waybill.plans.silver import clean
@@ -107,31 +107,28 @@ def _profile(lines: DataFrame, data_type: DataType) -> DataFrame:
 
 def reconcile_layers(bronze: DataFrame) -> DataFrame:
     """Per order day: the rows and revenue in bronze, what cleaning drops, and what reaches silver."""
-    loaded = (
-        with_slugs(bronze)
+    loaded = with_slugs(bronze).select("order_date", "sales", is_complete(), F.lit(False))
+    kept = clean(bronze).select("order_date", "sales", F.lit(True), F.lit(True))
+    in_silver, sales = F.col("in_silver"), F.col("sales")
+    revenues = {
+        "bronze_revenue": F.when(~in_silver, sales),
+        "dropped_revenue": F.when(in_silver, -sales).otherwise(sales),
+        "silver_revenue": F.when(in_silver, sales),
+    }
+    bronze_rows, incomplete_rows, silver_rows = map(F.count_if, (~in_silver, ~F.col("is_complete"), in_silver))
+    return (
+        loaded.union(kept)
+        .toDF("order_date", "sales", "is_complete", "in_silver")
+        .withColumns(revenues)
         .groupBy("order_date")
         .agg(
-            F.count("*").alias("bronze_rows"),
-            F.count_if(~is_complete()).alias("incomplete_rows"),
-            exact_sum("sales").alias("loaded_sales"),
+            bronze_rows.alias("bronze_rows"),
+            incomplete_rows.alias("incomplete_rows"),
+            (bronze_rows - incomplete_rows - silver_rows).alias("duplicate_rows"),
+            silver_rows.alias("silver_rows"),
+            *(money_sum(name).alias(name) for name in revenues),
         )
     )
-    kept = (
-        clean(bronze)
-        .groupBy("order_date")
-        .agg(F.count("*").alias("kept_rows"), exact_sum("sales").alias("kept_sales"))
-    )
-    kept_rows, kept_sales, loaded_sales = map(_or_zero, ("kept_rows", "kept_sales", "loaded_sales"))
-    return join_on(loaded, kept, ["order_date"], "left").select(
-        "order_date",
-        "bronze_rows",
-        "incomplete_rows",
-        (F.col("bronze_rows") - F.col("incomplete_rows") - kept_rows).alias("duplicate_rows"),
-        kept_rows.alias("silver_rows"),
-        F.round(loaded_sales, 2).cast("double").alias("bronze_revenue"),
-        F.round(loaded_sales - kept_sales, 2).cast("double").alias("dropped_revenue"),
-        F.round(kept_sales, 2).cast("double").alias("silver_revenue"),
-    )
 
 
 def late_arrivals(bronze: DataFrame, late_after_days: int = 14) -> DataFrame:
@@ -161,10 +158,6 @@ def late_arrivals(bronze: DataFrame, late_after_days: int = 14) -> DataFrame:
     )
     return (
         join_on(loads, first_arrivals, ["load_date"], "left")
-        .withColumn("resent_rows", F.col("keyed_rows") - _or_zero("first_rows"))
+        .withColumn("resent_rows", F.col("keyed_rows") - F.zeroifnull("first_rows"))
         .drop("keyed_rows", "first_rows")
     )
-
-
-def _or_zero(name: str) -> Column:
-    return F.coalesce(name, F.lit(0))

@@ -90,13 +90,14 @@ def double_entries(silver: DataFrame) -> DataFrame:
 
     Cleaning goes by the line key and lets these through, so they inflate the gold sums.
     """
-    surplus = F.col("sales").cast("decimal(26, 10)") * (F.col("line_count") - 1).cast("decimal(11, 0)")
+    extra_lines = F.col("line_count") - 1
+    exact_surplus = F.round(F.col("sales").try_cast("decimal(24, 10)") * extra_lines.cast("decimal(13, 0)"), 2)
     return (
         silver.where(F.isnotnull("product_card_id"))
         .groupBy(*PURCHASE_COLUMNS)
         .agg(F.min("order_item_id").alias("first_item_id"), F.count("*").alias("line_count"))
-        .where(F.col("line_count") > 1)
-        .withColumn("surplus_revenue", F.round(surplus, 2).cast("double"))
+        .where(extra_lines > 0)
+        .withColumn("surplus_revenue", F.coalesce(exact_surplus.cast("double"), F.col("sales") * extra_lines))
         .select("order_id", "first_item_id", "product_card_id", "line_count", "surplus_revenue")
     )
 

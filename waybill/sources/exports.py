@@ -13,7 +13,6 @@ LINES_PER_PART = 100_000
 
 # Fields are read as text and typed afterwards, since the CSV reader's own conversion accepts NaN.
 _AS_TEXT = StructType([StructField(header, TEXT) for header in HEADERS])
-_ROWS_PER_TASK_ID_RANGE = 1 << 33
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -90,8 +89,11 @@ def export_records(export_lines: DataFrame) -> DataFrame:
 
 
 def restore_records(export_lines: DataFrame, path: str) -> None:
-    """Write the archived records as CSV files with a header, one per task and without a shuffle."""
-    opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK_ID_RANGE == 0
+    """Write the archived records as CSV files with a header, one per task and without a shuffle.
+
+    The low 33 bits of ``monotonically_increasing_id`` count a task's rows, so they tell its first.
+    """
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
     lines = export_records(export_lines).select(_after_header(opens_file))
     lines.write.option("maxRecordsPerFile", 0).text(path)
 

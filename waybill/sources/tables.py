@@ -37,7 +37,8 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the table at ``path`` and return its stored rows."""
-    marking_writer(rows).mode("overwrite").parquet(path)
+    with sql_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
+        marking_writer(rows).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -40,7 +40,8 @@ def start_bronze_ingest(
 def _not_yet_stored(batch: DataFrame, bronze: DayTable) -> DataFrame:
     """What an earlier attempt at this batch did not store. A repeated batch keeps its timestamp."""
     loaded_at = batch.agg(F.max("ingestion_timestamp")).scalar()
-    return batch.exceptAll(bronze.read().where(F.col("ingestion_timestamp") == loaded_at).select(batch.columns))
+    same_days = bronze.read().where(bronze.on_days(bronze.count_by_day(batch)))
+    return batch.exceptAll(same_days.where(F.col("ingestion_timestamp") == loaded_at).select(batch.columns))
 
 
 def start_silver_transform(

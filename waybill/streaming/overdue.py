@@ -3,6 +3,9 @@
 Placements and closings are logged as rows beside the checkpoint, since a change counts however late
 it comes and one line may have any number of them. Time is the greatest ``changed_at`` seen so far.
 Each batch reviews the lines it mentions and those whose promise ran out while its time passed.
+
+The log holds times as microseconds, because Parquet can skip files by the range of an integer
+column but not by that of Spark's default timestamps.
 """
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,9 +21,12 @@ from waybill.sources.day_table import DayTable
 from waybill.sources.scratch import Scratch
 from waybill.streaming.runner import start_batches
 
-ALERT_COLUMNS = (*LINE_KEY, "shipping_mode", "placed_at", "due_at", "closed_at")
+ALERT_TIMES = ("placed_at", "due_at", "closed_at")
+ALERT_COLUMNS = (*LINE_KEY, "shipping_mode", *ALERT_TIMES)
 LONGEST_PROMISE_DAYS = 365
 
+_MICROS_PER_DAY = SECONDS_PER_DAY * 10**6
+
 
 def alert_table(spark: SparkSession, alerts_path: str) -> DayTable:
     """The alerts, stored by the month they fell due, so that a batch rewrites only the months it alters."""
@@ -36,13 +42,13 @@ def start_overdue_alerts(
         spark = batch.sparkSession
         event_log = BatchTable(spark, f"{checkpoint_path}/events")
         seen = Observation()
-        batch = batch.observe(seen, F.max(F.unix_micros("changed_at")).alias("latest"))
-        event_log.write(number, batch.where(F.col("closes") | F.isnotnull("due_at")))
+        batch = batch.observe(seen, F.max("changed_at").alias("latest"))
+        arrived = event_log.write(number, batch.where(F.col("closes") | F.isnotnull("due_at")))
         before, now = _advance_clock(spark, f"{checkpoint_path}/clock", number, seen.get["latest"])
 
-        events = event_log.read_through(number, batch.schema)
-        ran_out = (F.col("due_at") >= before) & (F.col("due_at") < now)
-        history = of_same_orders(events, events.where((F.col(BATCH) == number) | ran_out))
+        events = event_log.read_through(number, batch.schema).drop(BATCH)
+        ran_out = events.where((F.col("due_at") >= before) & (F.col("due_at") < now))
+        history = of_same_orders(events, arrived.union(ran_out))
         with Scratch(spark, "overdue") as scratch:
             _update_alerts(alert_table(spark, alerts_path), scratch.stage(_promises(history)), now)
 
@@ -54,14 +60,14 @@ def _events(changes: DataFrame) -> DataFrame:
     closes = F.col("is_deletion") | F.isnotnull("shipping_date") | F.isnotnull("delivery_status")
     scheduled = F.col("days_shipping_scheduled")
     places = ~closes & (F.col("order_status") == "OPEN") & scheduled.between(0, LONGEST_PROMISE_DAYS)
-    due_at = F.timestamp_micros(F.unix_micros("changed_at") + (scheduled + 1) * (SECONDS_PER_DAY * 10**6))
+    changed_at = F.unix_micros("changed_at")
     return changes.select(
         *LINE_KEY,
-        "changed_at",
+        changed_at.alias("changed_at"),
         "change_id",
         "shipping_mode",
         closes.alias("closes"),
-        F.when(places, due_at).alias("due_at"),
+        F.when(places, changed_at + (scheduled + 1) * _MICROS_PER_DAY).alias("due_at"),
     )
 
 
@@ -70,7 +76,7 @@ def _advance_clock(spark: SparkSession, folder: str, number: int, latest: int |
     before = files.read_json(spark, f"{folder}/{number - 1}.json")
     now = max((micros for micros in (before, latest) if micros is not None), default=None)
     files.write_json(spark, f"{folder}/{number}.json", now)
-    return [F.timestamp_micros(F.lit(micros).cast("long")) for micros in (before, now)]
+    return [F.lit(micros).cast("long") for micros in (before, now)]
 
 
 def _promises(history: DataFrame) -> DataFrame:
@@ -92,8 +98,10 @@ def _promises(history: DataFrame) -> DataFrame:
 
 def _update_alerts(table: DayTable, reviewed: DataFrame, now: Column) -> None:
     """Make the stored alerts of the reviewed lines what they should be now."""
-    alerts = reviewed.where(F.coalesce("closed_at", now) > F.col("due_at")).withColumn(
-        table.day_column, month_start(utc_day(F.col("due_at")))
+    alerts = (
+        reviewed.where(F.coalesce("closed_at", now) > F.col("due_at"))
+        .withColumns({name: F.timestamp_micros(name) for name in ALERT_TIMES})
+        .withColumn(table.day_column, month_start(utc_day(F.col("due_at"))))
     )
     table.create_if_missing(alerts.schema)
     table.recover()

@@ -75,7 +75,7 @@ def start_daily_sales(
         .agg(
             F.count_if(~is_too_late).alias("line_count"),
             units_sum().alias("units"),
-            money_sum("sales").cast("double").alias("revenue"),
+            money_sum("sales").alias("revenue"),
             F.count_if(is_too_late).alias("too_late_lines"),
         )
     )
