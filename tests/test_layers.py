@@ -64,6 +64,13 @@ def test_strict_mode_stops_on_invalid_dates(spark, exports, bronze, tmp_path):
         run_silver(spark, bronze.path, f"{tmp_path}/silver", strict=True)
 
 
+def test_a_load_that_fails_on_its_input_leaves_the_old_table(spark, exports, bronze):
+    before = data_files(bronze)
+    with pytest.raises(PySparkException):
+        run_bronze(spark, exports, bronze.path, strict=True)
+    assert bronze.exists() and data_files(bronze) == before
+
+
 def test_a_layer_is_never_written_over_its_source(spark, exports, bronze):
     for job, path in ((run_bronze, exports), (run_silver, bronze.path)):
         with pytest.raises(ValueError, match="equal or nested"):

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether the jobs hold up on large and skewed tables."""
 
 import inspect
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -8,9 +9,23 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import DAY, NEXT_DAY, data_files, line, plan_of, rows_of, silver_frame, stored_by_day
+from tests.datasets import write_dataset
+from tests.support import (
+    DAY,
+    NEXT_DAY,
+    assert_matches_sql,
+    change,
+    data_files,
+    line,
+    plan_of,
+    rows_of,
+    silver_frame,
+    stored_by_day,
+)
 from waybill.cli.commands import GROUPS
 from waybill.delivery.breakdowns import performance_in_period
+from waybill.maintenance.sql import STATUS_HISTORY
+from waybill.maintenance.status_history import status_history
 from waybill.operators.joins import join_on
 from waybill.plans.gold import DELIVERY, SHIPPING, SUPPLIER
 from waybill.plans.silver import clean
@@ -54,6 +69,19 @@ def test_copies_of_a_line_are_cut_to_one_per_task_before_the_shuffle(spark, data
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
 
 
+def test_a_line_whose_changes_span_several_tasks_gets_the_same_history(spark, tmp_path, sql_settings):
+    dice = random.Random(6)
+    kinds = [{"order_status": "OPEN"}] * 4 + [{"order_status": None}, {"is_deletion": True}]
+    burst = [
+        change(number, dice.randrange(400) / 3600, order_id, order_item_id=None, **dice.choice(kinds))
+        for number, order_id in enumerate([1] * 10 + [2] * 300 + [3] * 10)
+    ]
+    unaltered = [change(1000 + second, second / 3600, order_id=4) for second in range(300)]
+    data_dir = write_dataset(tmp_path, line_changes=burst + unaltered)
+    sql_settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    assert_matches_sql(status_history(dataset.line_changes(spark, data_dir)), data_dir, STATUS_HISTORY)
+
+
 def test_a_period_is_computed_without_opening_other_days(spark, tmp_path):
     table = stored_by_day(silver_frame(spark, line(1), line(2, order_date=NEXT_DAY)), tmp_path)
     for path in data_files(table, NEXT_DAY):

@@ -1,16 +1,20 @@
 """The change feed as validity periods of each line's order and delivery status.
 
 One line may have a large share of all changes, so no window spans a line's changes. They are cut
-into hours: each hour is worked through alone, and only one summary row per hour passes through a
-window over the line, to learn what comes before and after it.
+into ranges of about equal size. Each range is worked through alone, and only one summary row per
+range passes through a window over the line, to learn what comes before and after it.
+
+A change "turns" a line if it leaves it in another state than the change before it did.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.operators.ranking import RANGE, in_ranges
+
 # The line key without nulls, so that the final join can reuse the windows' partitioning.
 _LINE = ("order_id", "item", "has_item")
-_HOUR = (*_LINE, "hour")
+_STRETCH = (*_LINE, RANGE)
 
 
 def status_history(changes: DataFrame) -> DataFrame:
@@ -18,11 +22,11 @@ def status_history(changes: DataFrame) -> DataFrame:
 
     Of a line's changes at the same instant only the one with the greatest id counts.
     """
-    steps = _within_hours(_states(changes))
-    steps = steps.join(_across_hours(steps), list(_HOUR))
+    steps = _within_ranges(in_ranges(_states(changes), [*_LINE, "changed_at"]))
+    steps = steps.join(_across_ranges(steps), list(_STRETCH))
     starts_period = F.when(F.col("is_first"), F.col("first_turns")).otherwise(F.col("turns"))
-    valid_to = F.coalesce("next_turn", "next_turn_after_hour")
-    return steps.where(starts_period & _exists("state")).select(
+    valid_to = F.coalesce("next_turn", "next_turn_after_range")
+    return steps.where(starts_period & F.isnotnull("state")).select(
         "order_id",
         F.when(F.col("has_item"), F.col("item")).alias("order_item_id"),
         (F.col("versions_at_first") + F.col("versions_since_first")).cast("int").alias("version_no"),
@@ -34,56 +38,48 @@ def status_history(changes: DataFrame) -> DataFrame:
     )
 
 
-def _exists(state: str) -> Column:
-    return F.isnotnull(state)
-
-
 def _states(changes: DataFrame) -> DataFrame:
     """Each line's ``state`` at every instant it changed: its two statuses, or null once deleted."""
     state = F.when(~F.col("is_deletion"), F.struct("order_status", "delivery_status"))
-    return (
-        changes.groupBy(
-            "order_id",
-            F.coalesce("order_item_id", F.lit(0)).alias("item"),
-            F.isnotnull("order_item_id").alias("has_item"),
-            "changed_at",
-        )
-        .agg(F.max_by(state, "change_id").alias("state"))
-        .withColumn("hour", F.floor(F.unix_seconds("changed_at") / 3600))
-    )
+    return changes.groupBy(
+        "order_id",
+        F.coalesce("order_item_id", F.lit(0)).alias("item"),
+        F.isnotnull("order_item_id").alias("has_item"),
+        "changed_at",
+    ).agg(F.max_by(state, "change_id").alias("state"))
 
 
-def _within_hours(states: DataFrame) -> DataFrame:
-    """Mark the changes that turn the state. Whether an hour's first change does is not yet known."""
-    in_order = Window.partitionBy(*_HOUR).orderBy("changed_at")
+def _within_ranges(states: DataFrame) -> DataFrame:
+    """Mark the changes that turn a line. Whether its first change in a range does is not yet known."""
+    in_order = Window.partitionBy(*_STRETCH).orderBy("changed_at")
     is_first = F.row_number().over(in_order) == 1
     turns = ~is_first & ~F.col("state").eqNullSafe(F.lag("state").over(in_order))
     return states.withColumns({"is_first": is_first, "turns": turns}).withColumns(
         {
-            "versions_since_first": F.count_if(F.col("turns") & _exists("state")).over(in_order),
-            "next_turn": _least_later(F.when(F.col("turns"), F.col("changed_at")), _HOUR, "changed_at"),
+            "versions_since_first": F.count_if(F.col("turns") & F.isnotnull("state")).over(in_order),
+            "next_turn": _least_later(F.when(F.col("turns"), F.col("changed_at")), _STRETCH, "changed_at"),
         }
     )
 
 
-def _across_hours(steps: DataFrame) -> DataFrame:
-    """Per hour: whether its first change turns the state, the versions so far, and the next turn."""
-    hours = steps.groupBy(*_HOUR).agg(
+def _across_ranges(steps: DataFrame) -> DataFrame:
+    """Per line and range: whether the first change turns it, the versions so far, and the next turn."""
+    stretches = steps.groupBy(*_STRETCH).agg(
         F.min("changed_at").alias("first_at"),
         F.min_by("state", "changed_at").alias("first_state"),
         F.max_by("state", "changed_at").alias("last_state"),
         F.min("next_turn").alias("turn_after_first"),
         F.max("versions_since_first").alias("later_versions"),
     )
-    in_order = Window.partitionBy(*_LINE).orderBy("hour")
-    hours = hours.withColumn("first_turns", ~F.col("first_state").eqNullSafe(F.lag("last_state").over(in_order)))
-    versions = (F.col("first_turns") & _exists("first_state")).cast("long") + F.col("later_versions")
+    in_order = Window.partitionBy(*_LINE).orderBy(RANGE)
+    first_turns = ~F.col("first_state").eqNullSafe(F.lag("last_state").over(in_order))
+    versions = (F.col("first_turns") & F.isnotnull("first_state")).cast("long") + F.col("later_versions")
     earliest_turn = F.when(F.col("first_turns"), F.col("first_at")).otherwise(F.col("turn_after_first"))
-    return hours.select(
-        *_HOUR,
+    return stretches.withColumn("first_turns", first_turns).select(
+        *_STRETCH,
         "first_turns",
         (F.sum(versions).over(in_order) - F.col("later_versions")).alias("versions_at_first"),
-        _least_later(earliest_turn, _LINE, "hour").alias("next_turn_after_hour"),
+        _least_later(earliest_turn, _LINE, RANGE).alias("next_turn_after_range"),
     )
 
 

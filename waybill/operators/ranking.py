@@ -9,6 +9,7 @@ from waybill.operators.joins import join_on
 from waybill.sources.scratch import stage
 
 POSITION = "sort_position"
+RANGE = "_range"
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
@@ -30,25 +31,31 @@ def numbered(report: DataFrame, *order: Column) -> DataFrame:
     return report.select(F.row_number().over(Window.orderBy(*order)).alias(POSITION), "*").orderBy(POSITION)
 
 
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``rows`` cut into ranges of ``order`` that are about equal in size, numbered in the ``RANGE`` column.
+
+    The ranges are staged because their bounds come from a sample and must not move between passes.
+    """
+    return stage(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()), "ranges")
+
+
 def totals_before(
     rows: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column], group: Sequence[str] = ()
 ) -> DataFrame:
     """Add, for each of ``amounts``, its sum over the group's earlier rows; ``order`` must have no ties.
 
-    A plain window would pull each group through one task. Here the rows are cut into ranges of
-    the order; every range adds up its own rows and starts from the totals of the ranges before it.
-    The ranges are staged because their bounds come from a sample and must not move between passes.
+    A plain window would pull each group through one task. Here every range adds up its own rows,
+    starting from the totals of the ranges before it.
     """
-    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    ranged = stage(ranged, "ranges")
+    ranged = in_ranges(rows, [*group, *order])
 
     def before(amount: Column, window: Window) -> Column:
         return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    across_ranges = Window.partitionBy(*group).orderBy("_range")
-    starts = ranged.groupBy(*group, "_range").agg(
+    across_ranges = Window.partitionBy(*group).orderBy(RANGE)
+    starts = ranged.groupBy(*group, RANGE).agg(
         *(before(F.sum(amount), across_ranges).alias(name) for name, amount in amounts.items())
     )
-    within_range = Window.partitionBy(*group, "_range").orderBy(*order)
+    within_range = Window.partitionBy(*group, RANGE).orderBy(*order)
     totals = {name: F.col(name) + before(amount, within_range) for name, amount in amounts.items()}
-    return join_on(ranged, starts, [*group, "_range"]).withColumns(totals).drop("_range")
+    return join_on(ranged, starts, [*group, RANGE]).withColumns(totals).drop(RANGE)

@@ -22,6 +22,9 @@ Day = date | None
 Layout = Callable[[DataFrame], DataFrame]
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+# Enough for most days to get a shuffle partition of their own, so that splitting a large day does not
+# fragment others. Beyond this number Spark stops recording the exact size of each.
+_DAY_PARTITIONS = 2000
 
 # Writing many small days costs per file rather than per byte, so it pays to keep every core busy.
 _WRITE_SETTINGS = WIDE_ROW_SETTINGS | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -153,8 +156,8 @@ class DayTable:
             writer.mode("overwrite").partitionBy(self.day_column).parquet(folder)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """One task per day where days are small, and as many as needed for a large day."""
-        return rows.hint("rebalance", self.day_column)
+        """A small day goes whole to one task, and a large day to as many as it needs."""
+        return rows.hint("rebalance", _DAY_PARTITIONS, self.day_column)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
         rows, written = tables.counted(rows)
