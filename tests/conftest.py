@@ -12,11 +12,10 @@ from waybill.session import build_session, sql_defaults
 def spark():
     """A session whose time zone is far from UTC, so that any dependence on it shows.
 
-    The tests' jobs are tiny, so the JVM's optimizing compiler and Spark's costlier diagnostics are off.
+    Spark's costlier diagnostics are off, as they would take a good part of each tiny job's time.
     """
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "4",

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import DAY, NEXT_DAY, bag_of, data_files, frame, record, rows_of, write_export
 from waybill.plans.bronze import run_bronze
-from waybill.plans.silver import PRIVATE_FIELDS, CleaningReport, clean, run_silver
+from waybill.plans.silver import CleaningReport, clean, run_silver
 from waybill.schema import HEADERS, SILVER_LINES
 from waybill.sources.day_table import DayTable
 
@@ -93,5 +93,5 @@ def test_an_incomplete_copy_does_not_displace_a_complete_one(spark):
 
 
 def test_more_fields_can_be_declared_private(bronze):
-    kept = clean(bronze.read(), private=(*PRIVATE_FIELDS, "customer_first_name")).columns
-    assert set(SILVER_LINES.names) - set(kept) == {"customer_first_name"}
+    kept = clean(bronze.read(), also_private=["customer_first_name"]).columns
+    assert set(kept) == set(SILVER_LINES.names) - {"customer_first_name"}

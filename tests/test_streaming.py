@@ -75,7 +75,8 @@ def test_a_half_stored_batch_of_exports_is_completed_with_its_repeats(spark, tmp
 
     def ingest(name, *records):
         landing = write_export(tmp_path / "landing" / name, *records)
-        layers.start_bronze_ingest(stream_exports(spark, landing), bronze.path, checkpoint).awaitTermination()
+        stream = stream_exports(spark, landing, max_files=1)
+        layers.start_bronze_ingest(stream, bronze.path, checkpoint).awaitTermination()
 
     ingest("a.csv", record(1))
     with stopping_after(DayTable, "append"):

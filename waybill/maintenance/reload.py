@@ -7,14 +7,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.plans.silver import PRIVATE_FIELDS, clean
+from waybill.plans.silver import clean
 from waybill.sources.day_table import DayTable
 
 log = logging.getLogger(__name__)
 
 
 def reload_days(
-    bronze: DataFrame, silver_path: str, first_day: date, last_day: date, private: Collection[str] = PRIVATE_FIELDS
+    bronze: DataFrame, silver_path: str, first_day: date, last_day: date, also_private: Collection[str] = ()
 ) -> int:
     """Replace silver's days in a period, ends included, by their bronze rows cleaned anew.
 
@@ -25,7 +25,7 @@ def reload_days(
     if first_day > last_day:
         raise ValueError(f"the period ends before it starts: {first_day} to {last_day}")
     period = [first_day + timedelta(days) for days in range((last_day - first_day).days + 1)]
-    lines = clean(bronze.where(F.col("order_date").between(first_day, last_day)), private=private)
+    lines = clean(bronze.where(F.col("order_date").between(first_day, last_day)), also_private=also_private)
     written = DayTable(bronze.sparkSession, silver_path).replace_days(period, lines)
     log.info("reload: %d rows written for %s to %s", written, first_day, last_day)
     return written

@@ -50,11 +50,12 @@ def _states(changes: DataFrame) -> DataFrame:
 
 
 def _within_ranges(states: DataFrame) -> DataFrame:
-    """Mark the changes that turn a line. Whether its first change in a range does is not yet known."""
+    """Keep the changes that turn a line, and its first in each range, of which that is not yet known."""
     in_order = Window.partitionBy(*_STRETCH).orderBy("changed_at")
     is_first = F.row_number().over(in_order) == 1
     turns = ~is_first & ~F.col("state").eqNullSafe(F.lag("state").over(in_order))
-    return states.withColumns({"is_first": is_first, "turns": turns}).withColumns(
+    steps = states.withColumns({"is_first": is_first, "turns": turns}).where("is_first OR turns")
+    return steps.withColumns(
         {
             "versions_since_first": F.count_if(F.col("turns") & F.isnotnull("state")).over(in_order),
             "next_turn": _least_later(F.when(F.col("turns"), F.col("changed_at")), _STRETCH, "changed_at"),

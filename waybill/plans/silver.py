@@ -33,8 +33,9 @@ def with_standard_names(bronze: DataFrame) -> DataFrame:
     return bronze.toDF(*(_STANDARD_NAMES.get(name, name) for name in bronze.columns))
 
 
-def without_private_fields(lines: DataFrame, private: Collection[str] = PRIVATE_FIELDS) -> DataFrame:
-    """Drop the fields with these standard names, in whichever spelling they are present."""
+def without_private_fields(lines: DataFrame, also_private: Collection[str] = ()) -> DataFrame:
+    """Drop the private fields and those with the standard names ``also_private``, however spelled."""
+    private = {*PRIVATE_FIELDS, *also_private}
     return lines.drop(*(name for name in lines.columns if _STANDARD_NAMES.get(name, name) in private))
 
 
@@ -60,12 +61,12 @@ def through_quality_gate(lines: DataFrame, first_by: Sequence[str] = ()) -> Data
 def clean(
     bronze: DataFrame,
     strict: bool = False,
-    private: Collection[str] = PRIVATE_FIELDS,
+    also_private: Collection[str] = (),
     first_by: Sequence[str] = (),
 ) -> DataFrame:
     """The silver rows for some bronze rows, all stamped with one ``silver_timestamp``."""
     return (
-        bronze.transform(without_private_fields, private)
+        bronze.transform(without_private_fields, also_private)
         .transform(with_standard_names)
         .transform(with_shipping_date, strict)
         .transform(through_quality_gate, first_by)
@@ -74,7 +75,7 @@ def clean(
 
 
 def store_silver(
-    bronze: DataFrame, silver_path: str, strict: bool = False, private: Collection[str] = PRIVATE_FIELDS
+    bronze: DataFrame, silver_path: str, strict: bool = False, also_private: Collection[str] = ()
 ) -> CleaningReport:
     """Overwrite silver with the cleaned rows of a stored bronze table, reading the data once.
 
@@ -82,7 +83,7 @@ def store_silver(
     high whenever tasks are repeated after the loss of an executor.
     """
     before = bronze.count()
-    written = DayTable(bronze.sparkSession, silver_path).overwrite(clean(bronze, strict, private))
+    written = DayTable(bronze.sparkSession, silver_path).overwrite(clean(bronze, strict, also_private))
     report = CleaningReport(before, before - written, written)
     log.info("silver: %s", report)
     return report
@@ -93,11 +94,12 @@ def run_silver(
     bronze_path: str,
     silver_path: str,
     strict: bool = False,
-    private: Collection[str] = PRIVATE_FIELDS,
+    also_private: Collection[str] = (),
 ) -> CleaningReport:
     """Overwrite silver with the cleaned rows of bronze; report rows before, dropped and written.
 
-    With ``strict``, an invalid shipping date stops the job. ``private`` names the fields to drop.
+    With ``strict``, an invalid shipping date stops the job. ``also_private`` names further
+    fields to drop, such as ``customer_last_name``.
     """
     files.require_separate(spark, bronze_path, silver_path)
-    return store_silver(DayTable(spark, bronze_path).read(), silver_path, strict, private)
+    return store_silver(DayTable(spark, bronze_path).read(), silver_path, strict, also_private)

@@ -1,7 +1,7 @@
 """Products that are ordered together.
 
-An order's basket is its set of distinct products. It is never larger than the catalogue, however
-many lines the order has.
+An order's basket is its set of distinct products. Baskets of every size count, so neither job
+gathers a large one whole, and both drop the products that are too rare to matter first.
 """
 
 import math
@@ -11,47 +11,46 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.operators.joins import join_on
 from waybill.sources.scratch import Scratch
+from waybill.sources.tables import counted
 
-# The most products that one row combines with as many others; larger baskets are cut into tiles.
+# Larger baskets are cut into tiles of about this many products.
 TILE_SIZE = 64
 
 
-def _baskets(lines: DataFrame) -> DataFrame:
-    products = F.sort_array(F.collect_set("product_card_id")).alias("products")
-    return lines.where(F.isnotnull("product_card_id")).groupBy("order_id").agg(products)
+def _basket_items(silver: DataFrame) -> DataFrame:
+    return silver.select("order_id", F.col("product_card_id").alias("product")).dropna().distinct()
 
 
 def pair_affinity(silver: DataFrame, min_orders: int = 3, tile_size: int = TILE_SIZE) -> DataFrame:
     """Every pair of products that shares at least ``min_orders`` baskets, with confidence and lift.
 
-    Such a pair must occur outside the ``min_orders - 1`` largest baskets. So those are never
-    expanded: pairs are tallied in the other baskets, and then looked up in the largest ones.
-    The result is exact, and one enormous order costs no more than its size.
+    Such a pair must occur outside any ``min_orders - 1`` baskets. So that many of the largest are set
+    aside: pairs are tallied in the other baskets, and then looked up in those. The result is exact,
+    and one enormous order costs no more than its size.
     """
     if min_orders < 1:
         raise ValueError("a pair must share at least one order")
     scratch = Scratch(silver.sparkSession, "pairs").until_exit()
-    baskets = scratch.stage(_baskets(silver))
-    largest = baskets.orderBy(F.size("products").desc(), "order_id").select("order_id").head(min_orders - 1)
+    items = scratch.stage(_basket_items(silver))
+    sizes, all_baskets = counted(items.groupBy("order_id").agg(F.count("*").alias("size")))
+    large = scratch.stage(sizes.where(F.col("size") > tile_size))
+    largest = large.orderBy(F.desc("size"), "order_id").head(min_orders - 1)
     is_set_aside = F.col("order_id").isin([basket.order_id for basket in largest])
 
-    products = scratch.stage(
-        baskets.select("order_id", F.explode("products").alias("product"))
-        .groupBy("product")
-        .agg(
-            F.count("*").alias("orders"),
-            F.collect_list(F.when(is_set_aside, F.col("order_id"))).alias("set_aside"),
-        )
+    products = items.groupBy("product").agg(
+        F.count("*").alias("orders"), F.collect_list(F.when(is_set_aside, F.col("order_id"))).alias("set_aside")
     )
+    products = scratch.stage(products.where(F.col("orders") >= min_orders))
+    tallied_items = items.where(~is_set_aside).join(products, "product", "left_semi")
     pairs = (
-        _tally_pairs(baskets.where(~is_set_aside), tile_size)
+        _tally_pairs(scratch.stage(_tiles(tallied_items, large, tile_size)))
         .join(products.toDF("product_a", "orders_a", "set_aside_a"), "product_a")
         .join(products.toDF("product_b", "orders_b", "set_aside_b"), "product_b")
         .withColumn("pair_orders", F.col("count") + F.size(F.array_intersect("set_aside_a", "set_aside_b")))
     )
     together = F.col("pair_orders")
-    all_baskets = baskets.agg(F.count("*")).scalar()
     return pairs.where(together >= min_orders).select(
         "product_a",
         "product_b",
@@ -60,35 +59,35 @@ def pair_affinity(silver: DataFrame, min_orders: int = 3, tile_size: int = TILE_
         "orders_b",
         (together / F.col("orders_a")).alias("confidence_a_to_b"),
         (together / F.col("orders_b")).alias("confidence_b_to_a"),
-        (together / F.col("orders_a") * all_baskets / F.col("orders_b")).alias("lift"),
+        (together / F.col("orders_a") * all_baskets.get["rows"] / F.col("orders_b")).alias("lift"),
     )
 
 
-def _tally_pairs(baskets: DataFrame, tile_size: int) -> DataFrame:
+def _tiles(items: DataFrame, large: DataFrame, tile_size: int) -> DataFrame:
+    """The ``products`` of each basket: in numbered tiles if it is ``large``, else in one whose ``tile`` is null."""
+    tile = F.pmod(F.xxhash64("product"), F.ceil(F.col("size") / tile_size))
+    return (
+        join_on(items, large, ["order_id"], "left")
+        .groupBy("order_id", tile.alias("tile"))
+        .agg(F.collect_list("product").alias("products"))
+    )
+
+
+def _tally_pairs(tiles: DataFrame) -> DataFrame:
     """In how many baskets each pair occurs.
 
-    Pairs go straight into the task's running counts, so only counts are shuffled. A large basket is
-    cut into tiles that are spread over the cluster, which bounds the work that any one row makes.
+    Pairs go straight into the task's running counts, so only counts are shuffled. The tiles of a
+    large basket meet in different tasks, which bounds the work that any one row makes.
     """
-    size = F.size("products")
-    small = baskets.where(size.between(2, tile_size)).selectExpr("products AS firsts", "products AS seconds")
-
-    def tiles(start: str, tile: str) -> DataFrame:
-        return (
-            baskets.where(size > tile_size)
-            .withColumn(start, F.explode(F.sequence(F.lit(1), size, F.lit(tile_size))))
-            .select("order_id", start, F.slice("products", F.col(start), tile_size).alias(tile))
-        )
-
-    large = (
-        tiles("first_start", "firsts")
-        .join(tiles("second_start", "seconds"), "order_id")
-        .where(F.col("first_start") <= F.col("second_start"))
-        .repartition("order_id", "first_start", "second_start")
+    of_large = tiles.where(F.isnotnull("tile"))
+    across_tiles = (
+        of_large.toDF("order_id", "first_tile", "firsts")
+        .join(of_large.toDF("order_id", "second_tile", "seconds"), "order_id")
+        .repartition("order_id", "first_tile", "second_tile")
         .select("firsts", "seconds")
     )
     return (
-        small.union(large)
+        across_tiles.union(tiles.where(F.isnull("tile")).select("products", "products"))
         .select(F.explode("firsts").alias("product_a"), "seconds")
         .select("product_a", F.explode("seconds").alias("product_b"))
         .where(F.col("product_a") < F.col("product_b"))
@@ -101,11 +100,12 @@ def frequent_sets(silver: DataFrame, min_support: Fraction = Fraction(1, 1000),
     """All sets of products, of any size, in at least ``min_orders`` and ``min_support`` of the baskets.
 
     Sets grow by one product per pass, and only from sets that proved frequent, so a large basket
-    never has its subsets listed. Baskets are gathered from the frequent products alone, and equal
-    ones are counted together. Unlike FP-growth, a pass holds no tree of baskets in any task's memory.
+    never has its subsets listed. Baskets are gathered from the frequent products alone, of which
+    there are at most the mean basket size over ``min_support``, and equal baskets are counted
+    together. Unlike FP-growth, a pass holds no tree of baskets in any task's memory.
     """
     scratch = Scratch(silver.sparkSession, "product-sets").until_exit()
-    items = scratch.stage(silver.select("order_id", "product_card_id").dropna().distinct())
+    items = scratch.stage(_basket_items(silver))
     all_baskets = items.select("order_id").distinct().count()
     threshold = max(min_orders, math.ceil(all_baskets * min_support), 1)
 
@@ -113,9 +113,14 @@ def frequent_sets(silver: DataFrame, min_support: Fraction = Fraction(1, 1000),
         counts = sets.groupBy("chosen").agg(F.sum("count").alias("count"))
         return scratch.stage(counts.where(F.col("count") >= threshold))
 
-    singles = items.withColumns({"chosen": F.array("product_card_id"), "count": F.lit(1)})
+    singles = items.withColumns({"chosen": F.array("product"), "count": F.lit(1)})
     levels = [frequent_among(singles)]
-    baskets = _baskets(singles.join(levels[0], "chosen", "left_semi")).where(F.size("products") > 1)
+    baskets = (
+        singles.join(levels[0], "chosen", "left_semi")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_list("product")).alias("products"))
+        .where(F.size("products") > 1)
+    )
     sets = _grown(scratch.stage(baskets.groupBy("products").count()).withColumn("chosen", F.array()))
     # A frequent set of the next size would have that many frequent subsets of this size.
     while levels[-1].count() > len(levels):
