@@ -24,7 +24,7 @@ from tests.support import (
 from waybill.schema import EXPORT_LINES, HEADERS
 from waybill.sources import files
 from waybill.sources.day_table import DayTable, RowCountError
-from waybill.sources.exports import read_numbered_lines, read_whole_files, restore_files
+from waybill.sources.exports import read_exports, read_numbered_lines, read_whole_files, restore_files
 from waybill.sources.scratch import Scratch, shared_folder
 from waybill.sources.tables import UnfinishedTableError
 
@@ -133,6 +133,13 @@ def test_lines_are_numbered_right_when_many_tasks_read_one_file(spark, tmp_path,
     )
 
 
+def test_exports_of_the_same_name_in_subfolders_are_all_read(spark, tmp_path):
+    write_export(tmp_path / "north" / "orders.csv", record(1), record(2))
+    write_export(tmp_path / "south" / "orders.csv", record(3))
+    assert sorted(rows_of(read_exports(spark, str(tmp_path)), "Order Id")) == [(1,), (2,), (3,)]
+    assert bag_of(read_numbered_lines(spark, str(tmp_path)), "line_no") == {(1,): 2, (2,): 2, (3,): 1}
+
+
 def test_whole_files_keep_their_name_and_line_ends(spark, tmp_path):
     (tmp_path / "50% ü.csv").write_bytes(b"Order Id\r\n1\r\n")
     assert rows_of(read_whole_files(spark, str(tmp_path)), "file_name", "file_text") == [

@@ -1,5 +1,6 @@
 """The streams, stopped in the middle of a batch and resumed."""
 
+import os
 from collections import Counter
 from contextlib import contextmanager
 
@@ -88,6 +89,15 @@ def test_a_half_stored_batch_of_exports_is_completed_with_its_repeats(spark, tmp
     assert loaded == {("a.csv", 1): 1, ("b.csv", 1): 2, ("b.csv", 2): 2, ("c.csv", 3): 1}
 
 
+def test_an_export_that_lands_long_after_it_was_written_is_loaded(spark, tmp_path, checkpoint):
+    bronze = DayTable(spark, f"{tmp_path}/bronze")
+    for name, written_at in (("new.csv", instant(DAY)), ("old.csv", instant(DAY, -24 * 365))):
+        landing = write_export(tmp_path / "landing" / name, record(1))
+        os.utime(tmp_path / "landing" / name, (written_at.timestamp(),) * 2)
+        layers.start_bronze_ingest(stream_exports(spark, landing), bronze.path, checkpoint).awaitTermination()
+    assert bag_of(bronze.read(), "source_file_name") == {("new.csv",): 1, ("old.csv",): 1}
+
+
 def test_each_line_enters_silver_once_as_first_loaded(spark, tmp_path, checkpoint, line_stream, stopping_after):
     def transform(*lines):
         layers.start_silver_transform(line_stream(*lines), f"{tmp_path}/silver", checkpoint).awaitTermination()

@@ -5,7 +5,7 @@ kept in a log folder: pass a new folder for a new run, and the same one again to
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from functools import partial
@@ -64,7 +64,11 @@ class TaskFailedError(RuntimeError):
 
 
 def daily_stages(
-    spark: SparkSession, paths: RunPaths, source_name: str = DEFAULT_SOURCE_NAME, strict: bool = False
+    spark: SparkSession,
+    paths: RunPaths,
+    source_name: str = DEFAULT_SOURCE_NAME,
+    strict: bool = False,
+    also_private: Collection[str] = (),
 ) -> list[list[Task]]:
     """The five tasks in stages; each stage reads what the one before it wrote."""
     files.require_separate(spark, *asdict(paths).values())
@@ -73,7 +77,7 @@ def daily_stages(
         return {"rows_written": run_bronze(spark, paths.exports, paths.bronze, source_name, strict)}
 
     def silver() -> dict[str, int]:
-        return asdict(run_silver(spark, paths.bronze, paths.silver, strict))
+        return asdict(run_silver(spark, paths.bronze, paths.silver, strict, also_private))
 
     def gold(table: GoldTable) -> dict[str, int]:
         return {"rows_written": run_gold(spark, paths.silver, paths.gold, [table])[table.name]}
@@ -140,8 +144,9 @@ def run_daily(
     paths: RunPaths,
     source_name: str = DEFAULT_SOURCE_NAME,
     strict: bool = False,
+    also_private: Collection[str] = (),
     retry_delay: timedelta = RETRY_DELAY,
 ) -> dict[str, Outcome]:
     """Start or resume the daily run. A failed task is retried once, after ``retry_delay``."""
-    stages = daily_stages(spark, paths, source_name, strict)
+    stages = daily_stages(spark, paths, source_name, strict, also_private)
     return Run(spark, paths.run_log, retry_delay=retry_delay).execute(stages)

@@ -10,18 +10,21 @@ from waybill.sources.scratch import stage
 
 CSV_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 LINES_PER_PART = 100_000
+# By default a file stream skips files that are a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 # Fields are read as text and typed afterwards, since the CSV reader's own conversion accepts NaN.
 _AS_TEXT = StructType([StructField(header, TEXT) for header in HEADERS])
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """The typed records of the CSV files at ``path``, under their original headers.
+    """The typed records of the CSV files at or below ``path``, under their original headers.
 
     Fields go by position; missing ones are null and surplus ones are ignored. The schema is
     declared, so the files are read once.
     """
-    return spark.read.schema(_AS_TEXT).options(**CSV_DIALECT).csv(path).select(_typed_fields())
+    reader = spark.read.schema(_AS_TEXT).options(**CSV_DIALECT, recursiveFileLookup=True)
+    return reader.csv(path).select(_typed_fields())
 
 
 def stream_exports(spark: SparkSession, landing_path: str, max_files: int | None = None) -> DataFrame:
@@ -29,7 +32,7 @@ def stream_exports(spark: SparkSession, landing_path: str, max_files: int | None
 
     An export is either one file, or a folder ``file_name=<name>`` of parts that each have a header.
     """
-    reader = spark.readStream.schema(_AS_TEXT).options(**CSV_DIALECT, recursiveFileLookup=True)
+    reader = spark.readStream.schema(_AS_TEXT).options(**CSV_DIALECT, **FILES_OF_ANY_AGE, recursiveFileLookup=True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.csv(landing_path).select(*_typed_fields(), _export_name().alias("source_file_name"))
@@ -56,7 +59,7 @@ def _unescaped(text: Column) -> Column:
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """The small files at ``path``, such as branch exports, with one row for each."""
-    return spark.read.text(path, wholetext=True).select(
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         _export_name().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("file_text"),
@@ -69,15 +72,16 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Many tasks may read one file. Each numbers the lines of its own block, and the blocks are then
     offset by the lengths of those before them.
     """
-    block = ["file_name", "file_block_start"]
-    lines = spark.read.text(path).select(
+    block = ["file_path", "file_block_start"]
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
         _export_name().alias("file_name"),
+        "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
     lines = stage(lines, "export-lines")
-    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("file_block_start"))
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("file_block_start"))
     offsets = lines.groupBy(block).agg((last_line_no - F.max("serial")).alias("offset"))
     line_no = F.col("serial") + F.col("offset")
     return lines.join(offsets, block).select("file_name", line_no.alias("line_no"), "line_text")

@@ -4,6 +4,8 @@ They append through ``DayTable`` rather than Spark's file sink, whose own file l
 later compaction, merge or erasure from readers.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,7 +47,11 @@ def _not_yet_stored(batch: DataFrame, bronze: DayTable) -> DataFrame:
 
 
 def start_silver_transform(
-    bronze: DataFrame, silver_path: str, checkpoint_path: str, every: str | None = None
+    bronze: DataFrame,
+    silver_path: str,
+    checkpoint_path: str,
+    every: str | None = None,
+    also_private: Collection[str] = (),
 ) -> StreamingQuery:
     """Clean a stream of bronze rows into silver, letting each line through once: as first loaded.
 
@@ -60,7 +66,8 @@ def start_silver_transform(
         known = silver.read().where(order_range(batch)).select(*LINE_KEY)
         silver.append(join_on(lines, known, LINE_KEY, "left_anti"))
 
-    return start_batches(with_standard_names(without_private_fields(bronze)), append, checkpoint_path, every)
+    kept_fields = with_standard_names(without_private_fields(bronze, also_private))
+    return start_batches(kept_fields, append, checkpoint_path, every)
 
 
 def start_silver_merge(

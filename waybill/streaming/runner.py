@@ -7,11 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from waybill.sources.day_table import DayTable
+from waybill.sources.exports import FILES_OF_ANY_AGE
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The Parquet files that are appended to ``path``, as a stream, oldest first."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
