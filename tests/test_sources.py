@@ -26,7 +26,7 @@ from waybill.sources import files
 from waybill.sources.day_table import DayTable, RowCountError
 from waybill.sources.exports import read_exports, read_numbered_lines, read_whole_files, restore_files
 from waybill.sources.scratch import Scratch, shared_folder
-from waybill.sources.tables import UnfinishedTableError
+from waybill.sources.tables import MARK_SUCCESS, UnfinishedTableError
 
 ROWS = [(1, DAY), (2, NEXT_DAY), (3, THIRD_DAY), (4, None)]
 
@@ -96,6 +96,17 @@ def test_a_table_without_its_success_marker_is_not_read(table):
         table.read()
 
 
+def test_an_empty_folder_becomes_a_table_but_an_unfinished_one_does_not(spark, tmp_path):
+    table, rows = DayTable(spark, str(tmp_path)), dated(spark, *ROWS)
+    table.create_if_missing(rows.schema)
+    assert rows_of(table.read(), "id") == []
+
+    rows.write.mode("overwrite").option(MARK_SUCCESS, False).partitionBy("order_date").parquet(table.path)
+    with pytest.raises(UnfinishedTableError):
+        table.create_if_missing(rows.schema)
+    assert len(data_files(table)) == len(ROWS)
+
+
 @pytest.mark.parametrize("other", ["{}/a", "{}/a/", "file://{}/a", "{}/b/../a", "{}/a/inner", "{}"])
 def test_equal_and_nested_paths_are_refused(spark, tmp_path, other):
     files.require_separate(spark, f"{tmp_path}/a", f"{tmp_path}/ab")

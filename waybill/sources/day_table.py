@@ -82,10 +82,11 @@ class DayTable:
         return self._write(self._spread(rows), "overwrite", partitionOverwriteMode="static")
 
     def create_if_missing(self, schema: StructType) -> None:
-        """Make an empty table, unless there is a folder at the path already."""
-        if not files.exists(self.spark, self.path):
+        """Make an empty table if the path holds no data. Data without a finished write is refused."""
+        if not files.exists(self.spark, self._schema_file) and not files.glob(self.spark, f"{self.path}/[^_.]*"):
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            self.overwrite(self.spark.range(0).select(columns))
+            self.append(self.spark.range(0).select(columns))
+        tables.require_finished(self.spark, self.path)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows as new files and return their number.
