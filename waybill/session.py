@@ -1,8 +1,10 @@
 """Creating a Spark session, and small helpers for working within one."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +28,10 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# How many open ``sql_defaults`` blocks rely on each setting of each session.
+_DEFAULT_USERS: Counter[tuple[str, str]] = Counter()
+_DEFAULTS_LOCK = Lock()
+
 
 def build_session(
     app_name: str = "waybill", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,15 +43,27 @@ def build_session(
 
 @contextmanager
 def sql_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings within a block, except those that the session sets itself."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, str(settings[key]))
+    """Apply SQL settings within a block, except those that the session sets itself.
+
+    Settings hold for the whole session, so blocks in several threads share them: the first block to
+    ask for a setting applies it, and the last one to end takes it back.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _DEFAULTS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, str(settings[key]))
+        held = [key for key in settings if key in unset or _DEFAULT_USERS[session, key]]
+        _DEFAULT_USERS.update((session, key) for key in held)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _DEFAULTS_LOCK:
+            for key in held:
+                _DEFAULT_USERS[session, key] -= 1
+                if not _DEFAULT_USERS[session, key]:
+                    del _DEFAULT_USERS[session, key]
+                    spark.conf.unset(key)
 
 
 def run_concurrently(
