@@ -4,25 +4,32 @@ A written table cuts lineage, outlives any executor, and has a real size, by whi
 between broadcasting it and a shuffled join.
 """
 
-import tempfile
 import uuid
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.session import sql_defaults
 from waybill.sources import files
 from waybill.sources.tables import write_table
 
+# Nothing reads the shuffles behind a table once it is written, so Spark may free their disk space at once.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without naming one."""
+    """The folder that all executors can reach.
+
+    Only a session in a single JVM may go without naming one. It then works in Spark's own folder for
+    the application, which lies under ``spark.local.dir`` and which Spark removes when it stops.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="waybill-"))
-    return context.getCheckpointDir()
+    return f"file:{SparkFiles.getRootDirectory()}"
 
 
 class Scratch:
@@ -51,7 +58,8 @@ class Scratch:
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as read from this folder."""
-        return write_table(rows, f"{self.path}/{uuid.uuid4().hex}")
+        with sql_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+            return write_table(rows, f"{self.path}/{uuid.uuid4().hex}")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
