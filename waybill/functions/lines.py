@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.schema import LATE, REQUIRED_COLUMNS
@@ -15,6 +15,14 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name like the lower-case ``name`` that none of the columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
     return reduce(operator.and_, (F.isnotnull(name) for name in names))

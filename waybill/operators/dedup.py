@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.lines import named
-from waybill.operators.ranking import POSITION, top_per_group
+from waybill.functions.lines import named, spare_name
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -15,7 +14,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column])
     Every task cuts its own rows to one per key before the shuffle, so a key with any number of
     copies sends on one row per task.
     """
-    return top_per_group(rows, key, order, 1).drop(POSITION)
+    position = spare_name(rows, "_position")
+    numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    return numbered.where(F.col(position) == 1).drop(position)
 
 
 def least_per_key(rows: DataFrame, key: Sequence[str], first_by: Sequence[str] = ()) -> DataFrame:
