@@ -1,15 +1,22 @@
 """Each operator applied to a dataset folder, with digests in place of the long outputs.
 
-The folder holds the Parquet tables ``documents``, ``labels`` and ``embeddings``.
+The folder holds the Parquet tables ``documents``, ``labels`` and ``embeddings``. The classifiers learn from
+four fifths of the documents and mark the rest as ``held_out``, so that their quality can be read off.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.llm.jaccard_join import near_duplicate_components
+from waybill.llm.language_id import identify_languages, train_language_model
 from waybill.llm.line_dedup import drop_repeated_lines
 from waybill.llm.mixing import mix_sources
+from waybill.llm.neighbours import build_bit_index, nearest_neighbours
+from waybill.llm.pieces import PieceModel, tokenize
 from waybill.llm.substring_dedup import remove_repeated_words
 from waybill.llm.suffix_dedup import remove_repeated_bytes
+from waybill.llm.top_k import exact_top_k
+from waybill.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity_model
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +24,23 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judgements on a random part of the corpus: ``doc_id`` and ``toxic``, which is 0, 1 or null."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors: ``vec_id`` and ``embedding``."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
+def toxicity_model(docs: DataFrame, judgements: DataFrame) -> ToxicityModel:
+    """A model from the documents judged toxic. Those judged clean only help to estimate the toxic share."""
+    verdicts = judgements.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    prior = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
+    return train_toxicity_model(docs, judgements.where(F.col("toxic") == 1), prior)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every draw of the temperature mix: the document, its source's weight, and its place in the stream."""
     return mix_sources(documents(spark, data_dir))
@@ -28,6 +52,29 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", _digest(F.coalesce("text", F.lit("")), "kept_sha256"))
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language and the calibrated chance that it is right."""
+    docs = documents(spark, data_dir)
+    predicted = identify_languages(docs, train_language_model(docs.where(_fold() != 0)))
+    return predicted.select("doc_id", _held_out(), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for each vector whose id is divisible by 20."""
+    vectors = embeddings(spark, data_dir)
+    return nearest_neighbours(build_bit_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
+    return tokenize(documents(spark, data_dir), PieceModel()).select(
+        "doc_id",
+        F.array_size("piece_ids").cast("long").alias("n_tokens"),
+        _digest(F.array_join(F.col("piece_ids").cast("array<string>"), ","), "ids_sha256"),
+        _digest("decoded_text", "decoded_sha256"),
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes, how many lie in repeats of 100 bytes or more, and a digest of the rest."""
     return remove_repeated_bytes(documents(spark, data_dir)).select(
@@ -39,12 +86,39 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 highest integer inner products of each vector whose id is divisible by 100."""
+    vectors = embeddings(spark, data_dir)
+    return exact_top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words, how many lie in 13 that an earlier document has too, and a digest of the rest."""
     cleaned = remove_repeated_words(documents(spark, data_dir))
     return cleaned.select("doc_id", "n_words", _removed().alias("n_removed"), _digest("kept_text", "kept_sha256"))
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles and its group of near duplicates."""
+    return near_duplicate_components(documents(spark, data_dir))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, and whether that reaches one half."""
+    docs = documents(spark, data_dir)
+    model = toxicity_model(docs.where(_fold() != 0), labels(spark, data_dir).where(_fold() != 0))
+    scored = docs.select("doc_id", _held_out(), toxicity_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def _fold() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5
+
+
+def _held_out() -> Column:
+    return _fold().eqNullSafe(0).alias("held_out")
+
+
 def _removed() -> Column:
     return F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
 
