@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -100,17 +100,29 @@ def test_forecast_beats_the_long_run_mean(sample, tmp_path):
     assert run.quality["absolute_error"] < 0.8 * run.quality["baseline_absolute_error"]
 
 
+@pytest.mark.parametrize("weeks", [40, 52])
+def test_forecast_beats_the_mean_of_a_short_history(sample, tmp_path, weeks):
+    recent = sample.where(F.col("order_date") >= DEFAULT_FIRST_WEEK - timedelta(weeks=weeks))
+    quality = run_demand_forecast(recent, str(tmp_path)).quality
+    assert quality["absolute_error"] < quality["baseline_absolute_error"]
+
+
 def test_forecast_covers_twelve_weeks_of_known_categories_from_earlier_lines_only(spark, tmp_path):
     lines = [
         line(1, order_date=date(2024, 9, 23), category_id=1, order_item_quantity=6),
+        line(2, order_date=date(2024, 10, 6), category_id=1, order_item_quantity=10),
         line(2, order_date=date(2024, 10, 6), category_id=2, order_item_quantity=-4),
         line(3, order_date=date(2024, 10, 13), category_id=1, order_item_quantity=900),
         line(4, order_date=DEFAULT_FIRST_WEEK, category_id=3, order_item_quantity=5),
         line(5, order_date=date(2024, 10, 1)),
     ]
     forecasts = run_demand_forecast(silver_frame(spark, *lines), str(tmp_path)).results
-    weeks = bag_of(forecasts, "category_id", "actual_units", "forecast_units")
-    assert weeks == {(1, 900, 3.0): 1, (1, 0, 3.0): 11, (2, 0, 0.0): 12}
+    assert bag_of(forecasts, "category_id", "actual_units") == {(1, 900): 1, (1, 0): 11, (2, 0): 12}
+    assert dict(rows_of(forecasts, "category_id", "forecast_units")) == {1: pytest.approx(8, rel=0.01), 2: 0}
+
+    without_future = run_demand_forecast(silver_frame(spark, *lines[:3], lines[-1]), f"{tmp_path}/blind").results
+    columns = "category_id", "week_start", "forecast_units"
+    assert bag_of(forecasts, *columns) == bag_of(without_future, *columns)
 
 
 def test_segments_are_compact_and_stored_with_their_sizes(spark, sample, tmp_path):

@@ -1,15 +1,17 @@
 """Forecasting each category's weekly units.
 
-A category's weeks are too noisy to show its seasons, but all categories share theirs. So the
-forecast is the category's mean of the last year, times one factor per week for the whole shop: how
-that week stood out a year ago, and how much the shop has grown since.
+A category's weeks are too noisy to show its seasons, but all categories share theirs. So the forecast
+is the whole shop's expected units, times the category's share of them, with recent weeks counting more.
+
+The shop's weeks are fitted as a level, a trend and a smooth yearly season. Trend and season
+are shrunk towards nothing unless the history supports them, so one method serves any length of it.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import date
-from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.lines import units_sum
@@ -19,8 +21,12 @@ from waybill.sources.tables import write_table
 
 DEFAULT_FIRST_WEEK = date(2024, 10, 7)
 YEAR_WEEKS = 52
-# Growth compares at most and at least this many recent weeks with the same weeks a year before.
-GROWTH_WEEKS, MIN_GROWTH_WEEKS = 26, 4
+SHARE_HALF_LIFE_WEEKS = 52
+
+# What is expected before any week is seen, as shares of the mean: growth per year, seasonal swing and the
+# noise of one week. A season blends into its neighbours over about so many weeks.
+_GROWTH, _SEASON, _NOISE = 0.2, 0.2, 0.1
+_SEASON_WEEKS = 3
 
 
 def run_demand_forecast(
@@ -42,17 +48,17 @@ def run_demand_forecast(
         past = weekly.where(week < 0)
         shop_units = dict(past.groupBy("week").agg(F.sum("units")).collect())
         history_weeks = -min(shop_units, default=-1)
-        level_weeks = min(history_weeks, YEAR_WEEKS)
-
-        def mean_of_last(count: int) -> Column:
-            return F.sum(F.when(week >= -count, F.col("units")).otherwise(0)) / count
-
-        factors = F.lit([_week_factor(shop_units, history_weeks, ahead) for ahead in range(weeks)])
+        recency = 0.5 ** (1 / SHARE_HALF_LIFE_WEEKS)
+        recent_units = sum(units * recency**-number for number, units in shop_units.items())
+        factors = _shop_forecast(shop_units, history_weeks, weeks) / max(recent_units, 1)
         forecasts = (
             past.where(F.isnotnull("category_id"))
             .groupBy("category_id")
-            .agg(mean_of_last(level_weeks).alias("level"), mean_of_last(history_weeks).alias("baseline"))
-            .select("*", F.posexplode(factors).alias("week", "factor"))
+            .agg(
+                F.sum((F.col("units") * F.pow(recency, -week)).cast("decimal(28, 9)")).cast("double").alias("level"),
+                (F.sum("units") / history_weeks).alias("baseline"),
+            )
+            .select("*", F.posexplode(F.lit(factors.tolist())).alias("week", "factor"))
             .join(weekly, ["category_id", "week"], "left")
             .select(
                 "category_id",
@@ -70,19 +76,20 @@ def run_demand_forecast(
     return reported(stored.drop("baseline"), errors.first().asDict(), output_path)
 
 
-def _week_factor(shop_units: Mapping[int, int], history_weeks: int, ahead: int) -> float:
-    """The shop's expected units in a coming week over its mean of the last year; 1 if it cannot tell."""
+def _shop_forecast(shop_units: Mapping[int, int], history_weeks: int, weeks: int) -> np.ndarray:
+    """The shop's expected units in each coming week, none below zero, by ridge regression on its past weeks.
 
-    def mean(weeks: Iterable[int]) -> float:
-        return fmean(shop_units.get(week, 0) for week in weeks)
+    The first week of the history may have begun late, so it counts for little.
+    """
+    units = np.array([shop_units.get(week, 0) for week in range(-history_weeks, 0)], float)
+    years = np.arange(-history_weeks, weeks) * 7 / 365.25
+    waves = np.arange(1, YEAR_WEEKS // 2)
+    sizes = np.exp(-((np.pi * waves * _SEASON_WEEKS / YEAR_WEEKS) ** 2))
+    sizes *= _SEASON / np.linalg.norm(sizes)
+    angles = 2 * np.pi * np.outer(years, waves)
+    terms = np.column_stack([np.ones_like(years), _GROWTH * years, sizes * np.sin(angles), sizes * np.cos(angles)])
 
-    compared = min(history_weeks - YEAR_WEEKS - 1, GROWTH_WEEKS)
-    if compared < MIN_GROWTH_WEEKS:
-        return 1.0
-    last_year = mean(range(-YEAR_WEEKS, 0))
-    recently, a_year_before = mean(range(-compared, 0)), mean(range(-compared - YEAR_WEEKS, -YEAR_WEEKS))
-    if min(last_year, a_year_before) <= 0:
-        return 1.0
-    same_week = ahead - YEAR_WEEKS
-    season = mean([same_week - 1, same_week, same_week, same_week + 1])
-    return season / last_year * recently / a_year_before
+    past, coming = terms[:history_weeks], terms[history_weeks:]
+    weighted = past.T * np.append(0.01, np.ones(history_weeks - 1))
+    fitted = np.linalg.solve(weighted @ past + _NOISE**2 * np.eye(terms.shape[1]), weighted @ (units - units.mean()))
+    return np.maximum(units.mean() + coming @ fitted, 0)
