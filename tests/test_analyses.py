@@ -11,6 +11,7 @@ import pytest
 from tests.support import DAY, bag_of, line, rows_of, silver_frame
 from waybill.delivery.causes import mode_mix_effects
 from waybill.delivery.trends import rolling_late_rate
+from waybill.products import baskets as basket_jobs
 from waybill.products.baskets import frequent_sets, pair_affinity
 from waybill.products.sales import category_returns
 from waybill.schema import LATE, ON_TIME
@@ -51,6 +52,15 @@ def test_an_enormous_basket_is_counted_without_being_expanded(spark):
     assert bag_of(frequent_sets(silver), "set_size", "order_count") == {(1, 5): 3, (2, 5): 3, (3, 5): 1}
 
 
+def test_many_large_baskets_without_common_products_make_no_pairs(spark, monkeypatch):
+    tallies, tally_pairs = [], basket_jobs._tally_pairs
+    monkeypatch.setattr(basket_jobs, "_tally_pairs", lambda tiles: tallies.append(tally_pairs(tiles)) or tallies[-1])
+    large = [range(first, first + 300) for first in range(0, 3000, 300)]
+    silver = lines_of(spark, [*large, *([product] for product in range(3000) for _ in range(2)), [1, 2], [1, 2]])
+    assert rows_of(pair_affinity(silver), "product_a", "product_b", "pair_orders") == [(1, 2, 3)]
+    assert rows_of(tallies[0]) == [(1, 2, 2)]
+
+
 def test_rolling_counts_follow_orders_and_customers_in_and_out_of_the_period(spark):
     dice = random.Random(5)
     sightings = [

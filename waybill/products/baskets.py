@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import join_on
+from waybill.operators.ranking import top_per_group
 from waybill.sources.scratch import Scratch
 from waybill.sources.tables import counted
 
@@ -26,9 +27,10 @@ def _basket_items(silver: DataFrame) -> DataFrame:
 def pair_affinity(silver: DataFrame, min_orders: int = 3, tile_size: int = TILE_SIZE) -> DataFrame:
     """Every pair of products that shares at least ``min_orders`` baskets, with confidence and lift.
 
-    Such a pair must occur outside any ``min_orders - 1`` baskets. So that many of the largest are set
-    aside: pairs are tallied in the other baskets, and then looked up in those. The result is exact,
-    and one enormous order costs no more than its size.
+    The smallest of those baskets is not among the ``min_orders - 1`` largest of either product. So each
+    product is set aside from that many of its large baskets: pairs are tallied among what is left, and then
+    looked up in the baskets set aside. The result is exact, and large orders that have little in common
+    cost no more than their size.
     """
     if min_orders < 1:
         raise ValueError("a pair must share at least one order")
@@ -36,20 +38,21 @@ def pair_affinity(silver: DataFrame, min_orders: int = 3, tile_size: int = TILE_
     items = scratch.stage(_basket_items(silver))
     sizes, all_baskets = counted(items.groupBy("order_id").agg(F.count("*").alias("size")))
     large = scratch.stage(sizes.where(F.col("size") > tile_size))
-    largest = large.orderBy(F.desc("size"), "order_id").head(min_orders - 1)
-    is_set_aside = F.col("order_id").isin([basket.order_id for basket in largest])
+    in_large = join_on(items, large, ["order_id"])
+    set_aside = top_per_group(in_large, ["product"], [F.desc("size"), F.asc("order_id")], min_orders - 1)
 
-    products = items.groupBy("product").agg(
-        F.count("*").alias("orders"), F.collect_list(F.when(is_set_aside, F.col("order_id"))).alias("set_aside")
+    mentions = items.select("product", F.lit(None).alias("order_id")).union(set_aside.select("product", "order_id"))
+    products = mentions.groupBy("product").agg(
+        F.count_if(F.isnull("order_id")).alias("orders"), F.collect_list("order_id").alias("set_aside")
     )
     products = scratch.stage(products.where(F.col("orders") >= min_orders))
-    tallied_items = items.where(~is_set_aside).join(products, "product", "left_semi")
-    pairs = (
+    tallied_items = items.join(products, "product").where(~F.array_contains("set_aside", F.col("order_id")))
+    candidates = (
         _tally_pairs(scratch.stage(_tiles(tallied_items, large, tile_size)))
         .join(products.toDF("product_a", "orders_a", "set_aside_a"), "product_a")
         .join(products.toDF("product_b", "orders_b", "set_aside_b"), "product_b")
-        .withColumn("pair_orders", F.col("count") + F.size(F.array_intersect("set_aside_a", "set_aside_b")))
     )
+    pairs = _with_baskets_set_aside(candidates, in_large)
     together = F.col("pair_orders")
     return pairs.where(together >= min_orders).select(
         "product_a",
@@ -63,12 +66,24 @@ def pair_affinity(silver: DataFrame, min_orders: int = 3, tile_size: int = TILE_
     )
 
 
+def _with_baskets_set_aside(candidates: DataFrame, in_large: DataFrame) -> DataFrame:
+    """Each pair's ``pair_orders``: its tally, and the baskets set aside for one product that hold the other."""
+    other = F.when(F.array_contains("set_aside_a", F.col("order_id")), F.col("product_b")).otherwise(F.col("product_a"))
+    lookups = candidates.withColumn("order_id", F.explode_outer(F.array_union("set_aside_a", "set_aside_b")))
+    return (
+        lookups.withColumn("product", other)
+        .join(in_large, ["order_id", "product"], "left")
+        .groupBy("product_a", "product_b", "orders_a", "orders_b")
+        .agg((F.max("count") + F.count("size")).alias("pair_orders"))
+    )
+
+
 def _tiles(items: DataFrame, large: DataFrame, tile_size: int) -> DataFrame:
-    """The ``products`` of each basket: in numbered tiles if it is ``large``, else in one whose ``tile`` is null."""
-    tile = F.pmod(F.xxhash64("product"), F.ceil(F.col("size") / tile_size))
+    """The ``products`` of each basket: in so many ``tiles`` if it is ``large``, else in one whose ``tile`` is null."""
     return (
         join_on(items, large, ["order_id"], "left")
-        .groupBy("order_id", tile.alias("tile"))
+        .withColumn("tiles", F.ceil(F.col("size") / tile_size))
+        .groupBy("order_id", "tiles", F.pmod(F.xxhash64("product"), F.col("tiles")).alias("tile"))
         .agg(F.collect_list("product").alias("products"))
     )
 
@@ -76,18 +91,19 @@ def _tiles(items: DataFrame, large: DataFrame, tile_size: int) -> DataFrame:
 def _tally_pairs(tiles: DataFrame) -> DataFrame:
     """In how many baskets each pair occurs.
 
-    Pairs go straight into the task's running counts, so only counts are shuffled. The tiles of a
-    large basket meet in different tasks, which bounds the work that any one row makes.
+    Pairs go straight into the task's running counts, so only counts are shuffled. Each two tiles of a
+    large basket meet under a key of their own, which spreads that basket over all tasks.
     """
-    of_large = tiles.where(F.isnotnull("tile"))
-    across_tiles = (
-        of_large.toDF("order_id", "first_tile", "firsts")
-        .join(of_large.toDF("order_id", "second_tile", "seconds"), "order_id")
-        .repartition("order_id", "first_tile", "second_tile")
-        .select("firsts", "seconds")
-    )
+
+    def meeting(own: str, other: str, products: str) -> DataFrame:
+        others = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+        return tiles.select("order_id", "tile", others, "products").toDF("order_id", own, other, products)
+
+    firsts, seconds = meeting("first_tile", "second_tile", "firsts"), meeting("second_tile", "first_tile", "seconds")
+    across_tiles = firsts.hint("merge").join(seconds, ["order_id", "first_tile", "second_tile"])
     return (
-        across_tiles.union(tiles.where(F.isnull("tile")).select("products", "products"))
+        across_tiles.select("firsts", "seconds")
+        .union(tiles.where(F.isnull("tile")).select("products", "products"))
         .select(F.explode("firsts").alias("product_a"), "seconds")
         .select("product_a", F.explode("seconds").alias("product_b"))
         .where(F.col("product_a") < F.col("product_b"))
@@ -102,7 +118,8 @@ def frequent_sets(silver: DataFrame, min_support: Fraction = Fraction(1, 1000),
     Sets grow by one product per pass, and only from sets that proved frequent, so a large basket
     never has its subsets listed. Baskets are gathered from the frequent products alone, of which
     there are at most the mean basket size over ``min_support``, and equal baskets are counted
-    together. Unlike FP-growth, a pass holds no tree of baskets in any task's memory.
+    together. Each pass is stored for the next, and unlike FP-growth holds no tree of baskets in any
+    task's memory.
     """
     scratch = Scratch(silver.sparkSession, "product-sets").until_exit()
     items = scratch.stage(_basket_items(silver))
@@ -122,12 +139,12 @@ def frequent_sets(silver: DataFrame, min_support: Fraction = Fraction(1, 1000),
         .where(F.size("products") > 1)
     )
     sets = _grown(scratch.stage(baskets.groupBy("products").count()).withColumn("chosen", F.array()))
-    # A frequent set of the next size would have that many frequent subsets of this size.
-    while levels[-1].count() > len(levels):
-        later_products = F.slice("products", F.col("place") + 2, F.size("products"))
-        sets = _grown(sets.withColumn("products", later_products))
-        levels.append(frequent_among(sets))
-        sets = sets.join(levels[-1], "chosen", "left_semi")
+    while True:
+        levels.append(frequent_among(_grown(sets)))
+        # A frequent set of the next size would have that many frequent subsets of this size.
+        if levels[-1].count() <= len(levels):
+            break
+        sets = _grown(scratch.stage(_promising(sets, levels[-1])))
 
     return reduce(DataFrame.union, levels).select(
         F.array_join(F.col("chosen").cast("array<string>"), ",").alias("product_set"),
@@ -138,6 +155,21 @@ def frequent_sets(silver: DataFrame, min_support: Fraction = Fraction(1, 1000),
 
 
 def _grown(sets: DataFrame) -> DataFrame:
-    """Each ``chosen`` set with one of its ``products`` added, and that product's ``place`` among them."""
+    """Each ``chosen`` set with one of its ``products`` added, and the products after that one."""
     each = sets.select("chosen", "count", "products", F.posexplode("products").alias("place", "product"))
-    return each.withColumn("chosen", F.concat("chosen", F.array("product")))
+    later = F.slice("products", F.col("place") + 2, F.size("products"))
+    return each.select(F.concat("chosen", F.array("product")).alias("chosen"), later.alias("products"), "count")
+
+
+def _promising(sets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The ``sets`` with only those products that make a ``frequent`` set of them, if that leaves two or more."""
+    additions = frequent.groupBy(F.slice("chosen", 1, F.size("chosen") - 1).alias("chosen")).agg(
+        F.collect_list(F.element_at("chosen", -1)).alias("additions")
+    )
+    return (
+        join_on(sets, additions, ["chosen"])
+        .withColumn("products", F.array_intersect("products", "additions"))
+        .where(F.size("products") > 1)
+        .groupBy("chosen", "products")
+        .agg(F.sum("count").alias("count"))
+    )
