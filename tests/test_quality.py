@@ -2,12 +2,16 @@
 
 from collections import Counter
 
+import pytest
+
 from tests.datasets import instant
-from tests.support import DAY, bag_of, frame, line, record, rows_of, silver_frame
+from tests.support import DAY, bag_of, frame, line, record, rows_of, silver_frame, write_export
 from waybill.quality.branches import standardize
 from waybill.quality.exports import ACCEPTED, QUARANTINED, QuarantineReport, read_judged, run_quarantine
 from waybill.quality.silver_audit import Rule, check_rules, double_entries, label_variants
 from waybill.schema import BRANCH_EXPORTS, EXPORT_LINES
+from waybill.sources.exports import read_exports, read_numbered_lines, stream_exports
+from waybill.streaming.runner import start_batches
 
 
 def archive_of(spark, *records):
@@ -36,6 +40,21 @@ def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
     assert run_quarantine(archive, str(tmp_path)) == QuarantineReport(accepted=1, rejected=1)
 
 
+def test_loads_and_checks_read_awkward_records_alike(spark, tmp_path):
+    unclosed = record(3, customer_city="Rome").replace("Rome", '"Rome')
+    records = ["\t", record(1) + "," * 21_000, record(2, customer_city="Ro\rme, Lazio"), unclosed, "  "]
+    folder = write_export(tmp_path / "exports" / "a.csv", *records)
+    columns = "Order Id", "Customer City"
+    expected = Counter([(None, None), (1, None), (2, "Ro\rme, Lazio"), (3, '"Rome')])
+
+    streamed = Counter()
+    stream = stream_exports(spark, folder).select(*columns)
+    start_batches(stream, lambda batch, _: streamed.update(bag_of(batch)), f"{tmp_path}/stream", None).awaitTermination()
+    assert bag_of(read_exports(spark, folder), *columns) == streamed == expected
+    assert run_quarantine(read_numbered_lines(spark, folder), f"{tmp_path}/checked") == QuarantineReport(2, 2)
+    assert bag_of(read_judged(spark, f"{tmp_path}/checked", ACCEPTED), *columns) < expected
+
+
 def test_branch_lines_keep_unknown_columns_but_no_private_ones(spark):
     text = "Note,Customer Email,Order Id,order id\r\nfragile,ann@example.invalid,7,\r\n"
     lines = standardize(frame(spark, BRANCH_EXPORTS, [("north.csv", instant(DAY), text)]))
@@ -50,19 +69,38 @@ def test_rules_allow_exactly_half_a_cent_and_can_be_replaced(spark):
     assert rows_of(check_rules(silver, [Rule("large", ("sales",), "sales > 1")])) == [("large", 2, 2)]
 
 
+@pytest.mark.parametrize(
+    ("amount", "expected", "failed"),
+    [
+        (0.3050000005, 0.3, 1),
+        (0.30500000000000005, 0.3, 1),
+        (40_000_000.005, 4e7, 0),
+        (4_000_000_000_000.005, 4e12, 0),
+        (1e300, 1e300, 0),
+    ],
+)
+def test_half_a_cent_is_measured_in_decimals(spark, amount, expected, failed):
+    gross = line(1, sales=amount, order_item_product_price=expected, order_item_quantity=1)
+    net = line(2, order_item_total=amount, sales=expected, order_item_discount=0.0)
+    assert rows_of(check_rules(silver_frame(spark, gross, net)))[:2] == [
+        ("gross_amount", 1, failed),
+        ("net_amount", 1, failed),
+    ]
+
+
 def test_double_entries_are_lines_that_differ_only_in_their_item_id(spark):
     purchase = {"product_card_id": 5, "order_item_quantity": 2, "sales": 0.1}
     lines = [
         *(line(1, item, **purchase) for item in (4, 3, None, 9)),
         line(1, 5, **purchase | {"order_item_quantity": 1}),
         line(2, 1, **purchase),
-        *(line(3, item) for item in (1, 2)),
+        *(line(3, item, order_item_cardprod_id=product, sales=4.0) for item, product in enumerate((7, 7, 8))),
     ]
-    assert rows_of(double_entries(silver_frame(spark, *lines))) == [(1, 3, 5, 4, 0.3)]
+    assert bag_of(double_entries(silver_frame(spark, *lines))) == Counter([(1, 3, 5, 4, 0.3), (3, 0, None, 2, 4.0)])
 
 
 def test_label_variants_ignore_case_spaces_and_encoding_but_not_accents(spark):
-    regions = ["Café", "Café", "CAFÉ", "Café ", "Café", "Cafe", None]
+    regions = ["Café", "Café", "CAFÉ", "Café ", "Café", "Cafe", None, "Zone ²", "Zone 2", "ア", "あ"]
     silver = silver_frame(spark, *(line(number, order_region=region) for number, region in enumerate(regions)))
     assert bag_of(label_variants(silver)) == Counter(
         ("order_region", variant, 1, "Café", 2) for variant in ("CAFÉ", "Café ", "Café")

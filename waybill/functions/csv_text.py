@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from waybill.schema import DOUBLE, TEXT
+from waybill.schema import DOUBLE, FIELDS, TEXT
 
 INTEGER_TEXT = r"\A[+-]?\d++\z"
 NUMBER_TEXT = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -35,6 +35,11 @@ def _unquoted(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def typed_fields(texts: str) -> list[Column]:
+    """The fields of a record, by their position in the column ``texts`` and under their original headers."""
+    return [parse_value(F.get(texts, index), field.type).alias(field.header) for index, field in enumerate(FIELDS)]
+
+
 def parse_value(text: Column, data_type: DataType) -> Column:
     """A field's value: null if the text is empty or, in a numeric field, not a number of its type.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from waybill.functions.csv_text import INTEGER_TEXT, NUMBER_TEXT, parse_value, split_record
+from waybill.functions.csv_text import INTEGER_TEXT, NUMBER_TEXT, split_record, typed_fields
 from waybill.functions.dates import parse_day
 from waybill.quality.fields import declared_fields
 from waybill.schema import BIGINT, FIELD_BY_NAME, FIELDS, INT, TEXT
@@ -87,9 +87,7 @@ def judge_records(export_lines: DataFrame) -> DataFrame:
     """Every record with its typed fields, ``field_count`` and the first ``reason`` to reject it."""
     records = export_records(export_lines).withColumn("fields", split_record(F.col("line_text")))
     texts = {field.name: F.get("fields", index) for index, field in enumerate(FIELDS)}
-    typed = records.withColumns(
-        {field.header: parse_value(texts[field.name], field.type) for field in FIELDS}
-    ).withColumn("field_count", F.size("fields"))
+    typed = records.select("*", *typed_fields("fields"), F.size("fields").alias("field_count"))
 
     def value(name: str) -> Column:
         return F.col(FIELD_BY_NAME[name].header)

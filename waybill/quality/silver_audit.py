@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from waybill.functions.lines import all_present
 from waybill.schema import CANCELED, EARLY, LATE, ON_TIME
 
-# Half a cent, and a hair more so that the error of double arithmetic cannot fail an exact half.
-_TOLERANCE = "0.005000001D"
+_HALF_CENT = "0.005"
 
 # Lines that agree in all of these record the same purchase.
 PURCHASE_COLUMNS = (
@@ -18,6 +17,8 @@ PURCHASE_COLUMNS = (
     "customer_id",
     "order_date_raw",
     "product_card_id",
+    "order_item_cardprod_id",
+    "product_name",
     "order_item_quantity",
     "sales",
     "order_item_discount",
@@ -36,16 +37,31 @@ class Rule:
     holds: str
 
 
+def _within_half_cent(difference: str, *amounts: str) -> str:
+    """SQL for whether ``difference``, a formula with a gap for each amount, is half a cent or less.
+
+    Doubles decide the clear cases quickly. The others are worked out in decimals, with as many places as
+    amounts of their size can have.
+    """
+
+    def distance(data_type: str) -> str:
+        return "abs({})".format(difference.format(*(f"try_cast({amount} AS {data_type})" for amount in amounts)))
+
+    doubt = " + ".join(f"1e-14 * abs({amount})" for amount in amounts)
+    rough, *exact = (f"{distance(kind)} <= {_HALF_CENT}" for kind in ("DOUBLE", "DECIMAL(26, 18)", "DECIMAL(26, 9)"))
+    return f"IF(abs({distance('DOUBLE')} - {_HALF_CENT}) > {doubt}, {rough}, coalesce({', '.join(exact)}, {rough}))"
+
+
 LINE_RULES = (
     Rule(
         "gross_amount",
         ("sales", "order_item_product_price", "order_item_quantity"),
-        f"abs(sales - order_item_product_price * order_item_quantity) <= {_TOLERANCE}",
+        _within_half_cent("{} - {} * order_item_quantity", "sales", "order_item_product_price"),
     ),
     Rule(
         "net_amount",
         ("order_item_total", "sales", "order_item_discount"),
-        f"abs(order_item_total - (sales - order_item_discount)) <= {_TOLERANCE}",
+        _within_half_cent("{} - ({} - {})", "order_item_total", "sales", "order_item_discount"),
     ),
     Rule(
         "known_status",
@@ -88,13 +104,13 @@ def check_rules(silver: DataFrame, rules: Sequence[Rule] = LINE_RULES) -> DataFr
 def double_entries(silver: DataFrame) -> DataFrame:
     """Purchases that were entered under several item ids, and the revenue that the extra lines add.
 
-    Cleaning goes by the line key and lets these through, so they inflate the gold sums.
+    Cleaning goes by the line key and lets these through, so they inflate the gold sums. Nulls count
+    as equal, so a purchase without a product id is known by its other product fields.
     """
     extra_lines = F.col("line_count") - 1
     exact_surplus = F.round(F.col("sales").try_cast("decimal(24, 10)") * extra_lines.cast("decimal(13, 0)"), 2)
     return (
-        silver.where(F.isnotnull("product_card_id"))
-        .groupBy(*PURCHASE_COLUMNS)
+        silver.groupBy(*PURCHASE_COLUMNS)
         .agg(F.min("order_item_id").alias("first_item_id"), F.count("*").alias("line_count"))
         .where(extra_lines > 0)
         .withColumn("surplus_revenue", F.coalesce(exact_surplus.cast("double"), F.col("sales") * extra_lines))
@@ -106,6 +122,7 @@ def label_variants(silver: DataFrame, columns: Sequence[str] = GOLD_LABELS) -> D
     """Labels that differ from a more usual one only in case, outer spaces or how accents are encoded.
 
     Each splits a group in gold. The usual label is the one on most lines, ties to the first by code point.
+    Characters that print as nothing, such as a zero-width space, are passed over too.
     """
     spellings = (
         silver.unpivot([], list(columns), "column_name", "label")
@@ -113,7 +130,7 @@ def label_variants(silver: DataFrame, columns: Sequence[str] = GOLD_LABELS) -> D
         .groupBy("column_name", "label")
         .agg(F.count("*").alias("line_count"))
     )
-    alike = Window.partitionBy("column_name", F.collate(F.trim("label"), "UNICODE_CI"))
+    alike = Window.partitionBy("column_name", F.collate(F.lower(F.trim("label")), "UNICODE"))
     usual_first = alike.orderBy(F.desc("line_count"), "label")
     usual = {f"usual_{name}": F.first(name).over(usual_first) for name in ("label", "line_count")}
     return spellings.withColumns(usual).where(F.col("label") != F.col("usual_label"))

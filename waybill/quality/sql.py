@@ -207,9 +207,8 @@ DOUBLE_ENTRIES = f"""
 SELECT order_id, min(order_item_id) AS first_item_id, product_card_id, count(*) AS line_count,
        CAST(round(sum({decimal("sales")}) - {decimal("sales")}, 2) AS DOUBLE) AS surplus_revenue
 FROM silver_lines
-WHERE product_card_id IS NOT NULL
-GROUP BY order_id, customer_id, order_date_raw, product_card_id, order_item_quantity, sales,
-         order_item_discount, order_profit_per_order
+GROUP BY order_id, customer_id, order_date_raw, product_card_id, order_item_cardprod_id, product_name,
+         order_item_quantity, sales, order_item_discount, order_profit_per_order
 HAVING line_count > 1
 """
 

@@ -1,11 +1,19 @@
-"""CSV exports of order lines, as files and as the line archive: a table with one row per line of a file."""
+"""CSV exports of order lines, as files and as the line archive: a table with one row per line of a file.
 
+Loads and checks share one reading of these files. A line ends at a line feed, with or without a carriage
+return before it, and ``functions.csv_text`` splits it. Spark's own CSV reader would drop lines of tabs, end
+a record at a carriage return inside quotes, and fail on one with very many fields.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from waybill.functions.csv_text import is_blank, parse_value
-from waybill.schema import FIELDS, HEADERS, TEXT
+from waybill.functions.csv_text import is_blank, split_record, typed_fields
+from waybill.schema import HEADERS
 from waybill.sources.scratch import stage
 
 CSV_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
@@ -13,18 +21,16 @@ LINES_PER_PART = 100_000
 # By default a file stream skips files that are a week older than the newest it has seen.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
-# Fields are read as text and typed afterwards, since the CSV reader's own conversion accepts NaN.
-_AS_TEXT = StructType([StructField(header, TEXT) for header in HEADERS])
+_LINES = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """The typed records of the CSV files at or below ``path``, under their original headers.
 
-    Fields go by position; missing ones are null and surplus ones are ignored. The schema is
-    declared, so the files are read once.
+    Every line but a file's first and the blank ones is a record. Fields go by position; missing ones are
+    null and surplus ones are ignored. The files are read once, a large one by many tasks.
     """
-    reader = spark.read.schema(_AS_TEXT).options(**CSV_DIALECT, recursiveFileLookup=True)
-    return reader.csv(path).select(_typed_fields())
+    return _split_records(spark.read.options(**_LINES).text(path)).select(*typed_fields("fields"))
 
 
 def stream_exports(spark: SparkSession, landing_path: str, max_files: int | None = None) -> DataFrame:
@@ -32,19 +38,40 @@ def stream_exports(spark: SparkSession, landing_path: str, max_files: int | None
 
     An export is either one file, or a folder ``file_name=<name>`` of parts that each have a header.
     """
-    reader = spark.readStream.schema(_AS_TEXT).options(**CSV_DIALECT, **FILES_OF_ANY_AGE, recursiveFileLookup=True)
+    reader = spark.readStream.schema("value string").options(**_LINES, **FILES_OF_ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.csv(landing_path).select(*_typed_fields(), _export_name().alias("source_file_name"))
+    return _split_records(reader.text(landing_path)).select(*typed_fields("fields"), "source_file_name")
+
+
+def _split_records(lines: DataFrame) -> DataFrame:
+    lines = lines.select(_is_header().alias("is_header"), _line_text(), _export_name().alias("source_file_name"))
+    records = lines.where(~F.col("is_header") & ~is_blank(F.col("line_text")))
+    return records.withColumn("fields", split_record(F.col("line_text")))
+
+
+def _is_header() -> Column:
+    """Whether a line is the first that its task reads from the block at which a file starts.
+
+    Spark does not number the lines of a text file, and a window would shuffle them all to do so. So a small
+    Arrow function compares each row with the one before. It sees one number per line, and no text.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        numbers = [0]
+        for batch in batches:
+            numbers = np.concatenate([numbers[-1:], batch])
+            yield pa.array(numbers[1:] != numbers[:-1])
+
+    block_start = F.col("_metadata.file_block_start")
+    opens_block = differs_from_previous.asNondeterministic()(F.xxhash64("_metadata.file_path", block_start))
+    return opens_block & (block_start == 0)
 
 
-def _typed_fields() -> list[Column]:
-    return [
-        parse_value(F.col(field.header), field.type).alias(field.header)
-        if field.is_numeric
-        else F.col(field.header)
-        for field in FIELDS
-    ]
+def _line_text() -> Column:
+    line = F.make_valid_utf8("value")
+    return F.when(F.endswith("value", F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text")
 
 
 def _export_name() -> Column:
@@ -73,12 +100,12 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     offset by the lengths of those before them.
     """
     block = ["file_path", "file_block_start"]
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    lines = spark.read.options(**_LINES).text(path).select(
         _export_name().alias("file_name"),
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
+        _line_text(),
     )
     lines = stage(lines, "export-lines")
     last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("file_block_start"))
