@@ -14,8 +14,11 @@ from pyspark.sql.types import StructType
 from tests.datasets import TABLES, csv_line, date_text, instant
 from waybill.schema import FIELDS, HEADERS, LINE_CHANGES, SILVER_LINES
 from waybill.sources.day_table import DayTable
+from waybill.sources.state import ORDERS_PER_RANGE
 
 DAY, NEXT_DAY, THIRD_DAY = date(2024, 3, 4), date(2024, 3, 5), date(2024, 3, 6)
+# Orders that lie in three different ranges of the incremental jobs' state.
+OLD, UNRELATED, NEW = 1, ORDERS_PER_RANGE, 2 * ORDERS_PER_RANGE
 
 
 class PlantedFailure(Exception):
@@ -77,6 +80,11 @@ def silver_frame(spark: SparkSession, *lines: dict) -> DataFrame:
     return frame(spark, SILVER_LINES, lines)
 
 
+def silver_table(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
+    """Silver lines from tuples of values for the space-separated ``columns``."""
+    return silver_frame(spark, *(line(**{"order_id": 1} | dict(zip(columns.split(), row))) for row in rows))
+
+
 def change_frame(spark: SparkSession, *changes: dict) -> DataFrame:
     return frame(spark, LINE_CHANGES, changes)
 
@@ -90,11 +98,31 @@ def bag_of(result: DataFrame, *columns: str) -> Counter:
     return Counter(rows_of(result, *columns))
 
 
+def assert_rows(result: DataFrame, *expected: tuple) -> None:
+    """Exactly these rows in any order, with doubles compared to six places."""
+
+    def rounded(rows):
+        return Counter(tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in rows)
+
+    assert rounded(rows_of(result)) == rounded(expected)
+
+
 def data_files(table: DayTable, day: date | str = "*") -> set[Path]:
     """The table's Parquet files, or those of one day. A file that is written again gets a new name."""
     return set(Path(table.path).glob(f"{table.day_column}={day}/*.parquet"))
 
 
+def unrelated_state(folder: Path) -> set[Path]:
+    """The state files below ``folder`` of the range in which the order ``UNRELATED`` lies."""
+    return set(folder.rglob("range=1/*/*.parquet"))
+
+
+def spoil(paths: set[Path]) -> None:
+    assert paths
+    for path in paths:
+        path.write_text("spoiled on purpose, so that reading it would fail")
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

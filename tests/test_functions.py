@@ -3,7 +3,6 @@
 import math
 import random
 from datetime import date
-from decimal import Decimal
 from fractions import Fraction
 
 import pytest
@@ -14,7 +13,7 @@ from tests.datasets import BAD_DATES, csv_line, instant
 from tests.support import DAY, frame, rows_of
 from waybill.functions.csv_text import parse_value, split_record
 from waybill.functions.dates import parse_day, parse_hour, utc_day
-from waybill.functions.exact import exact_sum, money_sum, rounded_percent, rounded_ratio
+from waybill.functions.exact import Total, money_sum, rounded_percent, rounded_ratio
 from waybill.schema import BIGINT, DOUBLE, INT, TEXT
 
 
@@ -29,10 +28,17 @@ def half_away_from_zero(value: Fraction) -> float:
 
 def test_exact_sum_adds_doubles_as_the_decimals_they_print_as(spark):
     dice = random.Random(1)
-    values = [round(dice.uniform(-1, 1) * 10 ** dice.randint(-3, 12), dice.randint(0, 12)) for _ in range(2000)]
+    values = [round(dice.uniform(-1, 1) * 10 ** dice.randint(-3, 15), dice.randint(0, 12)) for _ in range(2000)]
     rows = frame(spark, "bucket int, value double", [(index % 50, value) for index, value in enumerate(values)])
-    expected = {bucket: sum(Decimal(repr(value)) for value in values[bucket::50]) for bucket in range(50)}
-    assert dict(rows_of(rows.groupBy("bucket").agg(exact_sum("value")))) == expected
+    expected = {bucket: sum(Fraction(repr(value)) for value in values[bucket::50]) for bucket in range(50)}
+    totals = rows_of(rows.groupBy("bucket").agg(*Total.of("value").columns("value")))
+    assert {bucket: sum(map(Fraction, parts)) for bucket, *parts in totals} == expected
+
+
+def test_money_is_rounded_once_however_large_or_fine_its_parts(spark):
+    groups = [[1e12 + 0.004, 0.004], [0.0049999, 1e-7], [-0.005, 1e-17], [9e17] * 20 + [-9e17] * 20 + [0.015]]
+    amounts = frame(spark, "bucket int, value double", [(n, value) for n, own in enumerate(groups) for value in own])
+    assert dict(rows_of(amounts.groupBy("bucket").agg(money_sum("value")))) == {0: 1e12 + 0.01, 1: 0.01, 2: 0, 3: 0.02}
 
 
 def test_money_rounds_ties_away_from_zero_and_is_zero_without_values(spark):

@@ -5,10 +5,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import line, rows_of, silver_frame
+from tests.support import PlantedFailure, line, rows_of, silver_frame
 from waybill.plans import publishing, serving
 from waybill.plans.gold import DELIVERY, GOLD_TABLES, SHIPPING, SUPPLIER, store_gold
 from waybill.schema import CANCELED, EARLY, LATE, ON_TIME
+from waybill.sources import tables
 
 COLUMNS = (
     "order_id order_item_id market order_region shipping_mode delivery_status days_shipping_real "
@@ -53,6 +54,40 @@ def test_margins_divide_rounded_totals_and_are_null_without_revenue(gold_path):
     ]
 
 
+def test_means_round_ties_away_from_zero_and_skip_nulls(spark):
+    names = ("order_item_discount_rate", "order_item_profit_ratio", "product_price")
+    values = [(0.1001, -0.0002, 1.0), (0.1002, -0.0003, 1.01), (None, None, None)]
+    silver = silver_frame(spark, *(line(1, **dict(zip(names, own))) for own in values))
+    means = rows_of(SUPPLIER.build(silver), "avg_discount_rate", "avg_profit_ratio", "avg_product_price")
+    assert means == [(0.1002, -0.0003, 1.01)]
+
+
+def test_margins_and_means_stay_exact_in_the_trillions(spark):
+    lines = [line(number, sales=5e11, order_profit_per_order=60_025_000_000.0) for number in range(4)]
+    lines += [line(4, sales=176.01, order_profit_per_order=21.13, product_price=0.01)]
+    lines += [line(5, product_price=1_000_000_000_000.01)]
+    figures = rows_of(SUPPLIER.build(silver_frame(spark, *lines)), "total_revenue", "profit_margin_pct", "avg_product_price")
+    assert figures == [(2_000_000_000_176.01, 12.0, 500_000_000_000.01)]
+
+
+def test_a_table_stays_readable_while_it_is_replaced_and_after_a_stop(spark, tmp_path, fail_once):
+    def store(orders):
+        DELIVERY.store(DELIVERY.build(silver_frame(spark, *map(line, range(orders)))), str(tmp_path))
+
+    def stop_with_old_files_gone(orders):
+        fail_once(tables, "counted")
+        with pytest.raises(PlantedFailure):
+            store(orders)
+        for path in Path(DELIVERY.path(str(tmp_path))).iterdir():
+            path.unlink()
+        return rows_of(DELIVERY.read(spark, str(tmp_path)), "total_orders")
+
+    store(1)
+    assert stop_with_old_files_gone(2) == stop_with_old_files_gone(3) == [(2,)]
+    store(4)
+    assert rows_of(DELIVERY.read(spark, str(tmp_path)), "total_orders") == [(4,)]
+
+
 def test_an_absurd_amount_does_not_stop_the_build(spark):
     silver = silver_frame(spark, line(1, sales=1e20, order_profit_per_order=1e19, product_price=1e300), line(2))
     figures = rows_of(SUPPLIER.build(silver), "total_revenue", "avg_product_price", "profit_margin_pct")

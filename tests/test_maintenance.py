@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     DAY,
+    NEW,
     NEXT_DAY,
+    OLD,
     THIRD_DAY,
+    UNRELATED,
     PlantedFailure,
     bag_of,
     change,
@@ -22,7 +25,9 @@ from tests.support import (
     line,
     rows_of,
     silver_frame,
+    spoil,
     stored_by_day,
+    unrelated_state,
 )
 from waybill.maintenance.compaction import compact
 from waybill.maintenance.erasure import erase_customers
@@ -109,6 +114,43 @@ def test_a_refresh_counts_a_repeated_batch_once_and_ignores_outdated_changes(spa
         start_categories(silver_frame(spark, *lines), *paths)
 
 
+def test_deleted_absurd_amounts_leave_no_trace_in_the_totals(spark, tmp_path):
+    paths = f"{tmp_path}/state", f"{tmp_path}/gold"
+    amounts = [1_000_000_000_000.25, 1e20, 1e300]
+    lines = [line(order_id, sales=amount, product_price=amount) for order_id, amount in enumerate(amounts)]
+    start_categories(silver_frame(spark, *lines), *paths)
+    for order_id in (2, 1):
+        refresh_categories(change_frame(spark, change(order_id, 1, order_id, is_deletion=True)), *paths)
+        assert rows_of(SUPPLIER.read(spark, paths[1])) == rows_of(SUPPLIER.build(silver_frame(spark, *lines[:order_id])))
+    assert rows_of(SUPPLIER.read(spark, paths[1]), "total_revenue") == [(amounts[0],)]
+
+
+def test_a_refresh_opens_only_the_ranges_of_its_orders(spark, tmp_path):
+    paths = f"{tmp_path}/state", f"{tmp_path}/gold"
+    start_categories(silver_frame(spark, line(OLD, sales=1.0), line(UNRELATED, sales=2.0)), *paths)
+    spoil(unrelated_state(tmp_path))
+    for hour in range(3):
+        changes = change(hour, hour, OLD, sales=10.0 * hour), change(10 + hour, hour, NEW + hour, sales=100.0)
+        refresh_categories(change_frame(spark, *changes), *paths)
+    assert rows_of(SUPPLIER.read(spark, paths[1]), "total_orders", "total_revenue") == [(5, 322.0)]
+
+
+def test_a_merge_opens_only_the_days_and_ranges_of_its_orders(spark, tmp_path):
+    lines = line(OLD), line(UNRELATED, order_date=NEXT_DAY), line(NEW, order_date=THIRD_DAY)
+    silver = stored_by_day(silver_frame(spark, *lines), tmp_path)
+    merge_changes(change_frame(spark, change(1, 1, UNRELATED, order_date=NEXT_DAY)), silver.path)
+    spoil(data_files(silver, NEXT_DAY) | unrelated_state(tmp_path))
+    changes = change_frame(spark, change(2, 2, OLD, is_deletion=True), change(3, 2, NEW, order_date=THIRD_DAY))
+    assert merge_changes(changes, silver.path) == MergeReport(0, 1, 1, 0)
+
+
+def test_a_merge_finds_lines_that_another_job_has_moved(spark, silver):
+    merge_changes(change_frame(spark), silver.path)
+    reload_days(silver_frame(spark, line(1, order_date=NEXT_DAY)), silver.path, DAY, NEXT_DAY)
+    assert merge_changes(change_frame(spark, change(1, 1, 1, is_deletion=True)), silver.path) == MergeReport(0, 0, 1, 0)
+    assert merged_lines(silver) == Counter([(3, THIRD_DAY, None)])
+
+
 def test_a_refresh_needs_a_started_state(spark, tmp_path):
     with pytest.raises(ValueError, match="not been started"):
         refresh_categories(change_frame(spark), f"{tmp_path}/state", f"{tmp_path}/gold")

@@ -20,6 +20,7 @@ from tests.support import (
     plan_of,
     rows_of,
     silver_frame,
+    spoil,
     stored_by_day,
 )
 from waybill.cli.commands import GROUPS
@@ -84,8 +85,7 @@ def test_a_line_whose_changes_span_several_tasks_gets_the_same_history(spark, tm
 
 def test_a_period_is_computed_without_opening_other_days(spark, tmp_path):
     table = stored_by_day(silver_frame(spark, line(1), line(2, order_date=NEXT_DAY)), tmp_path)
-    for path in data_files(table, NEXT_DAY):
-        path.write_text("spoiled on purpose, so that reading it would fail")
+    spoil(data_files(table, NEXT_DAY))
     assert rows_of(performance_in_period(spark, table.path, DAY, DAY), "total_orders") == [(1,)]
 
 

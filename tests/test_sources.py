@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.datasets import csv_line
 from tests.support import (
     DAY,
+    NEW,
     NEXT_DAY,
     THIRD_DAY,
     PlantedFailure,
@@ -22,10 +23,12 @@ from tests.support import (
     write_export,
 )
 from waybill.schema import EXPORT_LINES, HEADERS
+from waybill.session import sql_defaults
 from waybill.sources import files
 from waybill.sources.day_table import DayTable, RowCountError
 from waybill.sources.exports import read_exports, read_numbered_lines, read_whole_files, restore_files
 from waybill.sources.scratch import Scratch, shared_folder
+from waybill.sources.state import OrderState, ranges_of
 from waybill.sources.tables import MARK_SUCCESS, UnfinishedTableError
 
 ROWS = [(1, DAY), (2, NEXT_DAY), (3, THIRD_DAY), (4, None)]
@@ -132,6 +135,38 @@ def test_scratch_is_removed_after_success_and_kept_after_failure(spark):
     assert files.exists(spark, failed.path) and not files.exists(spark, finished.path)
 
 
+def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    first, second = sql_defaults(spark, {key: 7}), sql_defaults(spark, {key: 7})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "7"
+    assert spark.conf.get(key, None) is None
+
+
+def test_state_files_do_not_multiply_with_batches_or_their_repeats(spark, tmp_path):
+    state = OrderState(spark, str(tmp_path))
+    for version in (0, 1, 1, 2, 3, 4, 4, 5):
+        rows = frame(spark, "order_id long", [(version,), (NEW + version,)])
+        ranges = ranges_of(rows)
+        state.write(version, ranges, state.before(version, ranges, rows.schema).union(rows))
+    oldest = state.before(state.next_version(), [0], rows.schema)
+    assert sorted(rows_of(oldest)) == [(order_id,) for order_id in range(6)]
+    assert len(oldest.inputFiles()) == 1 and len(list(tmp_path.rglob("*.parquet"))) == 4
+    with pytest.raises(UnfinishedTableError):
+        state.before(3, [0], rows.schema)
+
+
+def test_a_file_read_by_many_tasks_loses_only_its_first_line(spark, tmp_path, sql_settings):
+    lines = [csv_line(HEADERS), *(record(number, shipping_mode="Air") for number in range(200))]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
+    sql_settings({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    assert sorted(rows_of(read_exports(spark, str(tmp_path)), "Order Id", "Shipping Mode")) == [
+        (number, "Air") for number in range(200)
+    ]
+
+
 def test_lines_are_numbered_right_when_many_tasks_read_one_file(spark, tmp_path, sql_settings):
     exports = {"a b.csv": [record(number) for number in range(200)] + [""], "c.csv": [record(7)]}
     for name, records in exports.items():

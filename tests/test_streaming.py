@@ -10,7 +10,11 @@ from pyspark.errors import StreamingQueryException
 from tests.datasets import instant
 from tests.support import (
     DAY,
+    NEW,
     NEXT_DAY,
+    OLD,
+    THIRD_DAY,
+    UNRELATED,
     bag_of,
     change,
     change_frame,
@@ -19,14 +23,16 @@ from tests.support import (
     record,
     rows_of,
     silver_frame,
+    spoil,
     stored_by_day,
+    unrelated_state,
     write_export,
 )
 from waybill.plans.gold import SHIPPING, GoldTable
 from waybill.schema import LATE, LINE_CHANGES, ON_TIME
 from waybill.sources.day_table import DayTable
 from waybill.sources.exports import stream_exports
-from waybill.sources.tables import read_table
+from waybill.sources.tables import read_published
 from waybill.streaming import layers, overdue, totals
 from waybill.streaming.runner import start_batches, stream_day_table, stream_table
 
@@ -143,12 +149,13 @@ def test_an_order_spread_over_batches_counts_once(spark, tmp_path, checkpoint, l
 def test_lines_for_a_closed_day_go_to_the_side_table(spark, tmp_path, checkpoint, line_stream, stopping_after):
     def totals_after(*lines):
         paths = f"{tmp_path}/totals", f"{tmp_path}/too_late"
-        for query in reversed(totals.start_daily_sales(line_stream(*lines), *paths, checkpoint)):
-            query.awaitTermination()
-        return rows_of(read_table(spark, paths[0]), "line_count", "revenue", "too_late_lines")
+        query = totals.start_daily_sales(line_stream(*lines), *paths, checkpoint)
+        query.awaitTermination()
+        assert {progress.numInputRows for progress in query.recentProgress} == {1}
+        return rows_of(read_published(spark, paths[0]), "line_count", "revenue", "too_late_lines")
 
     assert totals_after(line(1, sales=1.0, silver_timestamp=instant(DAY, 24 * 31 - 0.1))) == [(1, 1.0, 0)]
-    with stopping_after(totals, "write_table"):
+    with stopping_after(totals, "publish"):
         totals_after(line(2, sales=2.0, silver_timestamp=instant(DAY, 24 * 31)))
     assert totals_after(line(3, sales=4.0)) == [(2, 5.0, 1)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/too_late"), "order_id") == [(2,)]
@@ -168,6 +175,34 @@ def test_time_raises_alerts_and_late_news_withdraws_them(spark, tmp_path, checkp
     assert alerts_after() == {2: instant(DAY, 30)}
 
 
+def test_a_batch_of_loads_opens_only_the_days_and_ranges_of_its_orders(spark, tmp_path, checkpoint, line_stream):
+    silver = DayTable(spark, f"{tmp_path}/silver")
+
+    def transform(*lines):
+        layers.start_silver_transform(line_stream(*lines), silver.path, checkpoint).awaitTermination()
+
+    transform(line(OLD), line(UNRELATED, order_date=NEXT_DAY))
+    spoil(data_files(silver, NEXT_DAY) | unrelated_state(tmp_path))
+    transform(line(OLD, order_date=THIRD_DAY), line(NEW, order_date=THIRD_DAY))
+    readable = silver.read().where(silver.on_days([DAY, THIRD_DAY]))
+    assert bag_of(readable, "order_id", "order_date") == Counter([(OLD, DAY), (NEW, THIRD_DAY)])
+
+
+def test_totals_and_alerts_open_only_the_ranges_of_their_orders(spark, tmp_path, line_stream, change_stream):
+    def deliver(hour, *orders):
+        lines = line_stream(*(line(order_id, hour) for order_id in orders))
+        totals.start_shipping_analysis(lines, f"{tmp_path}/gold", f"{tmp_path}/shipping").awaitTermination()
+        placements = (change(n, hour, n, hour, order_status="OPEN", days_shipping_scheduled=n % 5 * 9) for n in orders)
+        overdue.start_overdue_alerts(change_stream(*placements), alerts.path, f"{tmp_path}/overdue").awaitTermination()
+
+    alerts = overdue.alert_table(spark, f"{tmp_path}/alerts")
+    deliver(0, 0, OLD, UNRELATED)
+    spoil(unrelated_state(tmp_path))
+    deliver(48, OLD, NEW)
+    assert rows_of(SHIPPING.read(spark, f"{tmp_path}/gold"), "total_orders") == [(4,)]
+    assert rows_of(alerts.read(), "order_id") == [(0,)]
+
+
 def test_a_running_stream_picks_up_the_first_days_of_an_empty_table(checkpoint, line_stream):
     seen = []
 

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from waybill.cli.commands import GROUPS, STREAMS
+from waybill.cli.commands import GROUPS
 from waybill.cli.options import Command
 from waybill.models.runs import ModelRun
 from waybill.session import build_session
@@ -48,18 +48,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("waybill").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(master=options.master)
     result = options.command.run(spark, options)
-    if options.command.sources is STREAMS:
-        _await_all(result if isinstance(result, list) else [result])
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
     else:
         _present(write_table(result, options.save_path) if options.save_path else result, options.rows)
 
 
-def _await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for the queries in turns, so that the failure of one is raised while the others still run."""
-    while queries:
-        queries = [query for query in queries if not query.awaitTermination(timeout=1)]
-
-
 def _present(result: Any, rows: int) -> None:
     """Print the first rows of tables, and anything else as one line of JSON."""
     if isinstance(result, DataFrame):

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import month_number, month_start
-from waybill.functions.exact import as_money, exact_sum, money_sum, outsized_sum, percent
+from waybill.functions.exact import Total, money_sum, percent
 from waybill.operators.ranking import totals_before
 from waybill.sources.scratch import stage
 
@@ -13,20 +13,25 @@ TOP_SCORE = 5
 
 
 def current_records(silver: DataFrame) -> DataFrame:
-    """One row per customer, with the last known value of each attribute and the span of their orders."""
+    """One row per customer, with the last known value of each attribute and the span of their orders.
+
+    The lines are read once, and reduced to one for each order, day and set of attributes first.
+    """
 
     def latest(name: str) -> Column:
         sighting = F.struct("order_date", "order_id", "order_item_id", name)
         return F.max(F.when(F.isnotnull(name), sighting))[name].alias(name)
 
-    attributes = silver.groupBy("customer_id").agg(*(latest(name) for name in ATTRIBUTES))
-    activity = silver.groupBy("customer_id").agg(
+    sightings = silver.groupBy("customer_id", "order_id", "order_date", *ATTRIBUTES).agg(
+        F.max("order_item_id").alias("order_item_id")
+    )
+    return sightings.groupBy("customer_id").agg(
+        *(latest(name) for name in ATTRIBUTES),
         F.count_distinct("customer_zipcode").alias("zipcode_count"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_id").alias("order_count"),
     )
-    return attributes.join(activity, "customer_id")
 
 
 def recency_frequency_revenue(silver: DataFrame) -> DataFrame:
@@ -80,12 +85,12 @@ def value_scores(silver: DataFrame) -> DataFrame:
 def cohort_retention(silver: DataFrame) -> DataFrame:
     """For each month's new customers: how many order in every later month, and what they spend."""
     active_months = silver.groupBy("customer_id", month_start("order_date").alias("month")).agg(
-        exact_sum("sales").alias("sales"), outsized_sum("sales").alias("outsized")
+        *Total.of("sales").columns("sales")
     )
     cohorts = (
         active_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", (month_number("month") - month_number("cohort_month")).alias("month_offset"))
-        .agg(F.count("*").alias("active_customers"), as_money(F.sum("sales"), F.sum("outsized")).alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), Total.stored("sales").map(F.sum).money().alias("revenue"))
     )
     cohort_size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("month_offset"))
     return cohorts.select(

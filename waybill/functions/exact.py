@@ -1,87 +1,124 @@
 """Sums and ratios that come out the same however rows are spread over tasks.
 
 Amounts are stored as doubles, whose sums depend on the order of addition and round badly at ties.
-These functions read each double as the decimal it prints as, and round half away from zero.
-
-A value beyond any real amount, such as an id typed into a price field, could overflow a decimal.
-Such outsized values are added up apart, as doubles, so that they show in the result and stop no job.
+These functions read each double as the decimal it prints as, round once and half away from zero, and
+turn the result into a double last. No formula depends on the size of a total.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass, fields
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-OUTSIZED = 1e12
+# A single value of this size is no amount, and leaves a decimal no room to add it up. See ``Total.excess``.
+_DECIMAL_RANGE = "1e18D"
+_TOTAL_TYPE = "decimal(33, 6)"
 
 
-def exact_sum(name: str) -> Column:
-    """Aggregate: the decimal sum, to 18 places, of a double column's values that are not outsized.
+@dataclass(frozen=True)
+class Total:
+    """A sum of doubles in three parts, each of which can be added up further.
 
-    Casting every value to a decimal is about four times slower than summing doubles. So whole
-    units and millionths are summed as integers, and only a value with more digits than those
-    takes the decimal path, for what is left of it.
+    ``coarse`` is a decimal with six places, and ``fine`` one with eighteen for what that leaves out.
+    ``excess`` is the plain sum of any values that no decimal can hold, so that they show in the result
+    and stop no job. It is 0 for sound data.
     """
-    value = f"`{name}`"
-    units = f"CAST({value} AS BIGINT)"
-    millionths = f"CAST(rint(({value} - {units}) * 1e6) AS BIGINT)"
-    has_rest = f"rint({value} * 1e6) / 1e6 != {value} OR abs({value}) >= 1e9"
-    rest = f"IF({has_rest}, CAST(CAST({value} AS DECIMAL(37, 18)) - {_recombined(units, millionths)} AS DOUBLE), 0D)"
 
-    def total(part: str) -> str:
-        return f"sum(IF(abs({value}) < {OUTSIZED}D, {part}, 0))"
+    coarse: Column
+    fine: Column
+    excess: Column
 
-    return F.expr(f"{_recombined(total(units), total(millionths))} + CAST({total(rest)} AS DECIMAL(30, 18))")
+    @classmethod
+    def of(cls, name: str) -> "Total":
+        """Aggregate: the sum of a double column; 0 if the group has no values.
 
+        Casting every value to a decimal is about four times slower than summing doubles. So billions,
+        units and millionths are summed as integers, and only values with more digits are cast.
+        """
+        value = f"`{name}`"
+        whole = f"CAST({value} AS BIGINT)"
+        fraction = f"CAST(CAST({value} AS DECIMAL(36, 18)) - CAST({whole} AS DECIMAL(18, 0)) AS DECIMAL(24, 18))"
+        is_plain = f"abs({value}) < 1e9 AND rint({value} * 1e6) / 1e6 = {value}"
+        quick, careful = f"rint(({value} - {whole}) * 1e6)", f"{fraction} * 1000000"
+        millionths = f"IF({is_plain}, CAST({quick} AS BIGINT), CAST({careful} AS BIGINT))"
 
-def _recombined(units: str, millionths: str) -> str:
-    return f"CAST({units} + {millionths} * 0.000001 AS DECIMAL(25, 6))"
+        def total(part: str, data_type: str = "decimal(19, 0)") -> Column:
+            return F.expr(f"sum(IF(abs({value}) < {_DECIMAL_RANGE}, {part}, 0))").cast(data_type)
 
+        units = total(f"{whole} DIV 1000000000") * 10**9 + total(f"{whole} % 1000000000")
+        return cls(
+            (units + total(millionths) * Decimal("0.000001")).cast(_TOTAL_TYPE),
+            total(f"IF({is_plain}, 0D, CAST({fraction} % 0.000001 AS DOUBLE))", "decimal(26, 18)"),
+            F.sum(F.coalesce(excess_value(name), F.lit(0.0))),
+        )
 
-def outsized_sum(name: str) -> Column:
-    """Aggregate: the sum of the values that ``exact_sum`` leaves out, which is 0 for sound data."""
-    return F.expr(f"sum(IF(abs(`{name}`) >= {OUTSIZED}D, `{name}`, 0D))")
+    @classmethod
+    def stored(cls, name: str) -> "Total":
+        """The total whose parts ``columns`` named after ``name``."""
+        return cls(*(F.col(f"{name}_{part.name}") for part in fields(cls)))
 
+    def columns(self, name: str) -> list[Column]:
+        return [column.alias(f"{name}_{part}") for part, column in vars(self).items()]
 
-def as_money(exact: Column, outsized: Column) -> Column:
-    """The two parts of a sum as one double, rounded to cents."""
-    return F.round(exact, 2).cast("double") + F.round(outsized, 2)
+    def map(self, function: Callable[[Column], Column]) -> "Total":
+        """Apply a sum, or anything else that keeps parts additive, to each part."""
+        return Total(*map(function, vars(self).values()))
 
+    def rounded(self) -> "Total":
+        """The total in whole cents."""
+        return Total(F.round(self._decimal(), 2), F.lit(0), self.excess)
 
-def money_sum(name: str) -> Column:
-    """Aggregate: the sum of a double column rounded to cents; 0 if the group has no values."""
-    return as_money(exact_sum(name), outsized_sum(name))
+    def money(self) -> Column:
+        """The total in whole cents, as a double."""
+        return self.rounded().coarse.cast("double") + self.excess
 
+    def mean(self, count: Column, places: int = 2) -> Column:
+        return rounded_ratio(self._decimal(), count, places) + F.try_divide(self.excess, count)
 
-def cents(money: Column) -> Column:
-    """A rounded amount as a whole number of cents, which doubles add up exactly."""
-    return F.rint(money * 100)
+    def percent_of(self, whole: "Total") -> Column:
+        """This total over ``whole``, both in whole cents, as a percentage with two places."""
+        exact = rounded_percent(self.rounded().coarse, whole.rounded().coarse)
+        is_sound = (self.excess == 0) & (whole.excess == 0)
+        return F.when(is_sound, exact).otherwise(F.round(percent(self.money(), whole.money()), 2))
 
+    def _decimal(self) -> Column:
+        """Both decimal parts in one, which rounds as their exact sum would to four places or fewer.
 
-def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
-    """The exact quotient of two integer or decimal columns, rounded once; null for a zero denominator."""
-    return _quotient_in_steps(numerator, denominator, places) / 10**places
+        All digits after the fifth place become a single 5, which keeps the sum on its side of every tie.
+        """
+        step = Decimal("0.00001")
+        coarse = self.coarse.cast(_TOTAL_TYPE)
+        tail = coarse % step + self.fine.cast("decimal(26, 18)")
+        midway = ((F.floor(tail, 5) + F.ceil(tail, 5)) / 2).cast("decimal(15, 6)")
+        return (coarse - coarse % step + midway).cast(_TOTAL_TYPE)
 
 
-def rounded_percent(part: Column, whole: Column) -> Column:
-    """``100 * part / whole``, exact and rounded once to two places; null if ``whole`` is zero."""
-    return _quotient_in_steps(part, whole, 4) / 100
+def excess_value(name: str) -> Column:
+    """A double column's value if no decimal can hold it, and otherwise null."""
+    return F.expr(f"IF(abs(`{name}`) >= {_DECIMAL_RANGE}, `{name}`, NULL)")
 
 
-def money_percent(part: Column, whole: Column) -> Column:
-    """``rounded_percent`` of two rounded amounts."""
-    exact = rounded_percent(cents(part).cast("long"), cents(whole).cast("long"))
-    return F.when(F.greatest(F.abs(part), F.abs(whole)) < OUTSIZED, exact).otherwise(F.round(percent(part, whole), 2))
+def money_sum(name: str) -> Column:
+    """Aggregate: the sum of a double column rounded to cents; 0 if the group has no values."""
+    return Total.of(name).money()
 
 
-def _quotient_in_steps(numerator: Column, denominator: Column, places: int) -> Column:
-    """The quotient as a whole number of steps of ``10 ** -places``.
+def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
+    """The exact quotient of two integer or decimal columns, rounded once; null for a zero denominator.
 
-    Decimal division would round first and turn 0.00499999... into a tie. Integer division does not.
+    Decimal division would round first and turn 0.00499999... into a tie. So the numerator is cut to what
+    divides evenly into half steps of the last place.
     """
     half_step = F.lit(Decimal(5).scaleb(-places - 1))
-    half_steps = F.call_function("div", numerator, F.when(denominator != 0, denominator * half_step))
-    return F.call_function("div", half_steps + F.signum(half_steps).cast("long"), F.lit(2))
+    divisible = numerator - F.try_mod(numerator, denominator * half_step)
+    return F.round(F.try_divide(divisible, denominator), places).cast("double")
+
+
+def rounded_percent(part: Column, whole: Column) -> Column:
+    """``100 * part / whole``, exact and rounded once to two places; null if ``whole`` is zero."""
+    return rounded_ratio(part * Decimal(100), whole)
 
 
 def percent(part: Column, whole: Column) -> Column:

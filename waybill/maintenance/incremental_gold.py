@@ -1,22 +1,28 @@
 """Keeping the gold category table current as changes arrive, without rebuilding it.
 
-The state is the unrounded totals per category, and a narrow log of line states: silver's lines in
-batch 0, then the changes of each batch. Totals of different orders add up, distinct order counts
-included. So a batch takes out what its orders contributed before and puts in what they contribute
-now. A repeated or outdated change leaves the two equal.
+The state is the unrounded totals per category, and a narrow copy of each line as its newest change left it.
+Totals of different orders add up, distinct order counts included. So a batch takes out what its orders
+contributed before and puts in what they contribute now. A repeated or outdated change leaves the two equal.
+
+All running totals are integers or decimals, so taking a line out leaves no trace of it. Values that no
+decimal can hold are not added up there but counted, in a row for each such value.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.exact import excess_value
 from waybill.maintenance.changes import newest_changes
+from waybill.operators.dedup import first_per_key
 from waybill.operators.joins import of_same_orders
-from waybill.plans.gold import CATEGORY, SALES_MEASURES, SUPPLIER, sales_totals, supplier_figures
+from waybill.plans.gold import CATEGORY, SALES_AMOUNTS, SALES_MEASURES, SUPPLIER, sales_totals, supplier_figures
 from waybill.schema import LINE_KEY
-from waybill.sources.batch_table import BATCH, BatchTable
+from waybill.sources.scratch import Scratch
+from waybill.sources.state import OrderState, SmallState, ranges_of
 
-# A line's state starts with its version, so that the greatest state is the newest.
-_STATE = ("changed_at", "change_id", "is_deletion", *CATEGORY, *SALES_MEASURES)
+_LINE_STATE = (*LINE_KEY, "changed_at", "change_id", "is_deletion", *CATEGORY, *SALES_MEASURES)
+_EXCESS_VALUES = {amount: f"{amount}_excess_value" for amount in SALES_AMOUNTS}
+_TOTALS_KEY = (*CATEGORY, *_EXCESS_VALUES.values())
 
 
 def start_categories(silver: DataFrame, state_path: str, gold_path: str) -> int:
@@ -24,17 +30,18 @@ def start_categories(silver: DataFrame, state_path: str, gold_path: str) -> int:
 
     This is the only time that all lines are aggregated.
     """
-    line_log, totals_log = _logs(silver.sparkSession, state_path)
-    if totals_log.last_finished():
+    line_state, totals_state = _state(silver.sparkSession, state_path)
+    if line_state.next_version() > 1:
         raise ValueError(f"changes were already applied to the state in {state_path}")
     unchanged = {
         "changed_at": F.lit(None).cast("timestamp"),
         "change_id": F.lit(None).cast("long"),
         "is_deletion": F.lit(False),
     }
-    lines = line_log.write(0, silver.withColumns(unchanged).select(*LINE_KEY, *_STATE))
-    totals = totals_log.write(0, sales_totals(lines, CATEGORY))
-    return SUPPLIER.store(supplier_figures(totals), gold_path)
+    lines = silver.withColumns(unchanged).select(*_LINE_STATE)
+    totals = totals_state.write(0, _signed_totals(lines.withColumn("sign", F.lit(1))))
+    line_state.write(0, ranges_of(lines), lines)
+    return _publish(totals, gold_path)
 
 
 def refresh_categories(changes: DataFrame, state_path: str, gold_path: str) -> int:
@@ -42,35 +49,45 @@ def refresh_categories(changes: DataFrame, state_path: str, gold_path: str) -> i
 
     After a failure, apply the batch again.
     """
-    line_log, totals_log = _logs(changes.sparkSession, state_path)
-    previous = totals_log.last_finished()
-    if previous is None:
+    line_state, totals_state = _state(changes.sparkSession, state_path)
+    version = line_state.next_version()
+    if version == 0:
         raise ValueError(f"the state in {state_path} has not been started")
-    number = previous + 1
-    batch = line_log.write(number, newest_changes(changes).select(*LINE_KEY, *_STATE))
-    history = of_same_orders(line_log.read_through(number, batch.schema), batch)
-    updated = totals_log.plus_previous(number, _differences(history, number), CATEGORY)
-    totals = totals_log.write(number, updated.where(F.col("total_orders") > 0))
-    return SUPPLIER.store(supplier_figures(totals), gold_path)
-
-
-def _logs(spark: SparkSession, state_path: str) -> tuple[BatchTable, BatchTable]:
-    return BatchTable(spark, f"{state_path}/lines"), BatchTable(spark, f"{state_path}/totals")
-
-
-def _differences(history: DataFrame, number: int) -> DataFrame:
-    """The totals of the lines after batch ``number``, and the negated totals of the lines before it."""
-    state = F.struct(*_STATE)
-    sides = F.create_map(
-        F.lit("before"), F.max(F.when(F.col(BATCH) < number, state)), F.lit("after"), F.max(state)
-    )
-    lines = (
-        history.groupBy(*LINE_KEY)
-        .agg(sides.alias("sides"))
-        .select("order_id", F.explode("sides").alias("side", "state"))
-        .select("order_id", "side", "state.*")
-        .where(~F.col("is_deletion"))
-    )
-    totals = sales_totals(lines, ["side", *CATEGORY])
-    measures = [name for name in totals.columns if name not in ("side", *CATEGORY)]
-    return totals.selectExpr(*CATEGORY, *(f"IF(side = 'before', -{name}, {name}) AS {name}" for name in measures))
+    with Scratch(changes.sparkSession, "refresh") as scratch:
+        batch = scratch.stage(newest_changes(changes).select(*_LINE_STATE))
+        ranges = ranges_of(batch)
+        nearby = line_state.before(version, ranges, batch.schema)
+        before = of_same_orders(nearby, batch)
+        sides = before.withColumn("sign", F.lit(-1)).union(_applied(batch, before).withColumn("sign", F.lit(1)))
+        updated = totals_state.plus_previous(version, _signed_totals(sides), _TOTALS_KEY)
+        is_used = F.greatest("total_orders", *(f"{measure}_lines" for measure in SALES_MEASURES)) > 0
+        totals = totals_state.write(version, updated.where(is_used))
+        line_state.write(version, ranges, _applied(batch, nearby))
+    return _publish(totals, gold_path)
+
+
+def _state(spark: SparkSession, state_path: str) -> tuple[OrderState, SmallState]:
+    return OrderState(spark, f"{state_path}/lines"), SmallState(spark, f"{state_path}/totals")
+
+
+def _applied(batch: DataFrame, lines: DataFrame) -> DataFrame:
+    return first_per_key(lines.union(batch), LINE_KEY, [F.desc("changed_at"), F.desc("change_id")])
+
+
+def _signed_totals(lines: DataFrame) -> DataFrame:
+    """The totals of the live lines by ``_TOTALS_KEY``, negated for those whose ``sign`` is -1."""
+    values = {name: excess_value(amount) for amount, name in _EXCESS_VALUES.items()}
+    totals = sales_totals(lines.where(~F.col("is_deletion")).withColumns(values), ["sign", *CATEGORY], list(values))
+    inexact = [f"{amount}_excess" for amount in SALES_AMOUNTS]
+    sums = [name for name in totals.columns if name not in ("sign", *_TOTALS_KEY, *inexact)]
+    return totals.selectExpr(*_TOTALS_KEY, *(f"IF(sign < 0, -{name}, {name}) AS {name}" for name in sums))
+
+
+def _publish(totals: DataFrame, gold_path: str) -> int:
+    def excess(amount: str) -> Column:
+        value = F.coalesce(_EXCESS_VALUES[amount], F.lit(0.0))
+        return F.sum(value * F.col(f"{amount}_lines")).alias(f"{amount}_excess")
+
+    sums = [F.sum(name).alias(name) for name in totals.columns if name not in _TOTALS_KEY]
+    by_category = totals.groupBy(*CATEGORY).agg(*sums, *map(excess, SALES_AMOUNTS))
+    return SUPPLIER.store(supplier_figures(by_category), gold_path)

@@ -1,23 +1,27 @@
 """Merging inserts, corrections and deletions into the stored silver table.
 
-Inside the table's folder, a hidden ledger lists the version of every change that was applied. It
-keeps an older change that arrives later from overwriting a line or reviving a deleted one. A full
+Inside the table's folder, a hidden ledger holds the version of the newest change applied to each line.
+It keeps an older change that arrives later from overwriting a line or reviving a deleted one. A full
 rebuild of silver overwrites the ledger along with the lines.
+
+A merge opens only the days of its own orders and the ledger's ranges around them. The first merge into a
+table reads all its order ids once, to build the index of those days.
 """
 
 import logging
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.maintenance.changes import is_accepted, newest_changes, version
 from waybill.operators.joins import join_on
 from waybill.schema import LINE_COLUMNS, LINE_KEY
-from waybill.sources import files
 from waybill.sources.day_table import Day, DayTable
+from waybill.sources.order_days import OrderDays
 from waybill.sources.scratch import Scratch
+from waybill.sources.state import OrderState, ranges_of
 
 log = logging.getLogger(__name__)
 
@@ -44,23 +48,19 @@ def merge_changes(changes: DataFrame, silver_path: str) -> MergeReport:
     silver = DayTable(spark, silver_path)
     silver.recover()
     stored = read_merged(silver)
-    ledger_path = f"{silver_path}/_changes/applied"
-
-    least, greatest, rejected = changes.agg(
-        F.min("order_id"), F.max("order_id"), F.count_distinct(F.when(~is_accepted(), F.col("change_id")))
-    ).first()
-    in_reach = F.col("order_id").between(least, greatest)
+    order_days = OrderDays(silver)
+    rejected = changes.where(~is_accepted()).select("change_id").distinct().count()
 
     with Scratch(spark, "merge") as scratch:
-        deciding = scratch.stage(_not_superseded(newest_changes(changes), ledger_path, in_reach))
-        fates = _count_fates(stored.where(in_reach), deciding)
+        deciding = _enter_in_ledger(changes, OrderState(spark, f"{silver_path}/_changes/applied"), scratch)
+        fates = _count_fates(stored.where(silver.on_days(order_days.days_of(stored, deciding))), deciding)
         added = fates["incoming"] - fates["in_place"]
         days = set(added + fates["replaced"] + fates["deleted"])
-        _ledger_entries(deciding).write.mode("append").parquet(ledger_path)
 
         untouched = join_on(stored, deciding.select(*LINE_KEY), LINE_KEY, "left_anti")
         merged = untouched.unionByName(_new_lines(deciding, stored.columns), allowMissingColumns=True)
         silver.replace_days(days, merged.where(silver.on_days(days)))
+    order_days.mark_current()
 
     replaced = fates["replaced"].total()
     report = MergeReport(added.total() - replaced, replaced, fates["deleted"].total(), rejected)
@@ -76,20 +76,19 @@ def read_merged(silver: DayTable) -> DataFrame:
     return stored.withColumn("last_change_id", F.lit(None).cast("long"))
 
 
-def _ledger_entries(changes: DataFrame) -> DataFrame:
-    return changes.select(*LINE_KEY, version().alias("applied"))
-
-
-def _not_superseded(changes: DataFrame, ledger_path: str, in_reach: Column) -> DataFrame:
-    """The changes for which the ledger knows nothing newer.
+def _enter_in_ledger(changes: DataFrame, ledger: OrderState, scratch: Scratch) -> DataFrame:
+    """Each line's newest change, unless the ledger knows a newer one.
 
     One that equals its entry stays: the ledger is written first, so the table may not show it yet.
     """
-    spark = changes.sparkSession
-    if not files.exists(spark, ledger_path):
-        return changes
-    ledger = spark.read.schema(_ledger_entries(changes).schema).parquet(ledger_path).where(in_reach)
-    return join_on(changes, ledger, LINE_KEY, "left_anti", where=F.col("applied") > version())
+    entry = [*LINE_KEY, version().alias("applied")]
+    number, ranges = ledger.next_version(), ranges_of(changes)
+    earlier = ledger.before(number, ranges, changes.select(entry).schema)
+    deciding = scratch.stage(
+        join_on(newest_changes(changes), earlier, LINE_KEY, "left_anti", where=F.col("applied") > version())
+    )
+    ledger.write(number, ranges, join_on(earlier, deciding, LINE_KEY, "left_anti").union(deciding.select(entry)))
+    return deciding
 
 
 def _count_fates(stored: DataFrame, deciding: DataFrame) -> defaultdict[str, Counter[Day]]:

@@ -21,17 +21,6 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
-def order_range(batch: DataFrame) -> Column:
-    """A filter for the span of order ids in ``batch``.
-
-    Order ids rise with time, so applying it to a stored table before joining it with the batch lets
-    the Parquet reader skip most row groups by their statistics.
-    """
-    least, greatest = batch.agg(F.min("order_id"), F.max("order_id")).first()
-    return F.col("order_id").between(least, greatest)
-
-
 def of_same_orders(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored rows of the orders that occur in ``batch``."""
-    orders = batch.select("order_id").distinct()
-    return join_on(stored.where(order_range(batch)), orders, ["order_id"], "left_semi")
+    return join_on(stored, batch.select("order_id").distinct(), ["order_id"], "left_semi")

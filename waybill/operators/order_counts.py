@@ -9,12 +9,12 @@ from waybill.functions.exact import money_sum
 
 
 def orders_in_groups(
-    lines: DataFrame, group: Sequence[str], having: Mapping[str, Column], line_sums: Mapping[str, Column]
+    lines: DataFrame, group: Sequence[str], having: Mapping[str, Column], line_sums: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """One row per group and order: whether any of its lines meets each of ``having``, and their sums."""
     return lines.groupBy(*group, "order_id").agg(
         *(F.bool_or(condition).alias(name) for name, condition in having.items()),
-        *(F.sum(amount).alias(name) for name, amount in line_sums.items()),
+        *(F.sum(amount).alias(name) for name, amount in (line_sums or {}).items()),
     )
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.exact import as_money, exact_sum, money_percent, outsized_sum, rounded_percent, rounded_ratio
+from waybill.functions.exact import Total, rounded_percent, rounded_ratio
 from waybill.functions.lines import delay_days, has_status
 from waybill.operators.order_counts import count_orders
 from waybill.schema import CANCELED, EARLY, LATE, ON_TIME
@@ -38,14 +38,14 @@ DELIVERY_COUNTS = {
 SHIPPING_COUNTS = {"late_orders": LATE, "on_time_orders": ON_TIME, "early_orders": EARLY}
 
 # The silver columns that the category table sums or averages.
-SALES_MEASURES = (
-    "order_item_quantity",
+SALES_AMOUNTS = (
     "sales",
     "order_profit_per_order",
     "order_item_discount_rate",
     "order_item_profit_ratio",
     "product_price",
 )
+SALES_MEASURES = ("order_item_quantity", *SALES_AMOUNTS)
 
 
 def status_conditions(counts: dict[str, str]) -> dict[str, Column]:
@@ -68,11 +68,11 @@ def _mean(measure: str, places: int = 2) -> Column:
 
 
 def _mean_amount(amount: str, places: int = 2) -> Column:
-    return _mean(amount, places) + F.round(F.try_divide(f"{amount}_outsized", f"{amount}_lines"), places)
+    return Total.stored(amount).mean(F.col(f"{amount}_lines"), places)
 
 
 def _total_amount(amount: str) -> Column:
-    return F.when(F.col(f"{amount}_lines") > 0, as_money(F.col(f"{amount}_sum"), F.col(f"{amount}_outsized")))
+    return F.when(F.col(f"{amount}_lines") > 0, Total.stored(amount).money())
 
 
 def _share_of_orders(count: str) -> Column:
@@ -119,23 +119,22 @@ def supplier_performance(silver: DataFrame) -> DataFrame:
     return supplier_figures(sales_totals(silver, CATEGORY))
 
 
-def sales_totals(lines: DataFrame, group: Sequence[str]) -> DataFrame:
+def sales_totals(lines: DataFrame, group: Sequence[str], split_by: Sequence[str] = ()) -> DataFrame:
     """Per group: distinct orders, and each sales measure's unrounded sum and number of values.
 
     Orders are made distinct apart from the measures. In one aggregate with ``count_distinct``, every
-    order would carry all the partial sums through the shuffle.
+    order would carry all the partial sums through the shuffle. ``split_by`` spreads a group's measures
+    over several rows, which add up to its totals.
     """
-    quantity, *amounts = SALES_MEASURES
     orders = lines.select(*group, "order_id").distinct()
-    measures = lines.select(*group, *SALES_MEASURES)
+    measures = lines.select(*group, *split_by, *SALES_MEASURES)
     return (
         orders.unionByName(measures, allowMissingColumns=True)
-        .groupBy(*group)
+        .groupBy(*group, *split_by)
         .agg(
             F.count("order_id").alias("total_orders"),
-            F.sum(quantity).alias(f"{quantity}_sum"),
-            *(exact_sum(amount).alias(f"{amount}_sum") for amount in amounts),
-            *(outsized_sum(amount).alias(f"{amount}_outsized") for amount in amounts),
+            F.sum("order_item_quantity").alias("order_item_quantity_sum"),
+            *(part for amount in SALES_AMOUNTS for part in Total.of(amount).columns(amount)),
             *(F.count(measure).alias(f"{measure}_lines") for measure in SALES_MEASURES),
         )
     )
@@ -143,7 +142,8 @@ def sales_totals(lines: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def supplier_figures(totals: DataFrame) -> DataFrame:
     """The category table from its ``sales_totals``. The margin divides the rounded totals."""
-    figures = totals.select(
+    margin = Total.stored("order_profit_per_order").percent_of(Total.stored("sales"))
+    return totals.select(
         *CATEGORY,
         "total_orders",
         F.when(F.col("order_item_quantity_lines") > 0, F.col("order_item_quantity_sum")).alias("total_units_sold"),
@@ -152,8 +152,8 @@ def supplier_figures(totals: DataFrame) -> DataFrame:
         _mean_amount("order_item_discount_rate", 4).alias("avg_discount_rate"),
         _mean_amount("order_item_profit_ratio", 4).alias("avg_profit_ratio"),
         _mean_amount("product_price").alias("avg_product_price"),
+        F.when(F.col("order_profit_per_order_lines") > 0, margin).alias("profit_margin_pct"),
     )
-    return figures.withColumn("profit_margin_pct", money_percent(F.col("total_profit"), F.col("total_revenue")))
 
 
 @dataclass(frozen=True)
@@ -169,13 +169,12 @@ class GoldTable:
 
     def store(self, rows: DataFrame, gold_path: str) -> int:
         """Overwrite the table with ``rows``, sorted by key with nulls first; return their number."""
-        rows, written = tables.counted(rows.orderBy(*self.key))
-        tables.marking_writer(rows).mode("overwrite").parquet(self.path(gold_path))
-        log.info("%s: %d rows written", self.name, written.get["rows"])
-        return written.get["rows"]
+        written = tables.publish(rows, self.path(gold_path), self.key)
+        log.info("%s: %d rows written", self.name, written)
+        return written
 
     def read(self, spark: SparkSession, gold_path: str) -> DataFrame:
-        return tables.read_table(spark, self.path(gold_path))
+        return tables.read_published(spark, self.path(gold_path))
 
 
 DELIVERY = GoldTable("delivery_performance", REGION, delivery_performance)

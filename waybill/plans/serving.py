@@ -7,7 +7,7 @@ The roll-ups add gold counts, so an order that lies in two gold groups counts tw
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.exact import exact_sum, rounded_percent, rounded_ratio
+from waybill.functions.exact import Total, rounded_percent
 from waybill.operators.ranking import numbered
 from waybill.plans.gold import CATEGORY, MODE_AND_MARKET, REGION
 
@@ -25,7 +25,7 @@ def _summed_rate(count: str) -> Column:
 
 
 def _unweighted_mean(name: str) -> Column:
-    return rounded_ratio(exact_sum(name), F.count(name))
+    return Total.of(name).mean(F.count(name))
 
 
 def deliveries_by_region(delivery: DataFrame) -> DataFrame:

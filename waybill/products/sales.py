@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import month_number, month_start, week_start
-from waybill.functions.exact import cents, money_sum, percent
+from waybill.functions.exact import Total, money_sum, percent
 from waybill.functions.lines import units_sum
 from waybill.operators.joins import join_on
 from waybill.operators.ranking import POSITION, top_per_group, totals_before
@@ -24,8 +24,8 @@ def top_products(silver: DataFrame, count: int = 5) -> DataFrame:
     period = ("market", "order_year")
     product = (*period, "product_card_id")
     lines = silver.where(F.isnotnull("product_card_id")).withColumn("order_year", F.year("order_date"))
-    products = lines.groupBy(*product).agg(money_sum("sales").alias("revenue"))
-    periods = products.groupBy(*period).agg(money_sum("revenue").alias("period_revenue"))
+    products = lines.groupBy(*product).agg(*_revenue())
+    periods = products.groupBy(*period).agg(Total.stored("revenue").map(F.sum).money().alias("period_revenue"))
     winners = top_per_group(products, period, [F.desc("revenue"), F.asc("product_card_id")], count)
     winners = stage(join_on(winners, periods, period), "top-products")
 
@@ -46,6 +46,11 @@ def top_products(silver: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def _revenue() -> list[Column]:
+    """Aggregates: ``revenue`` in whole cents, as a double and as a ``Total`` that can be added up exactly."""
+    return [money_sum("sales").alias("revenue"), *Total.of("sales").rounded().columns("revenue")]
+
+
 def _most_frequent(lines: DataFrame, group: tuple[str, ...], column: str) -> DataFrame:
     """Each group's most frequent value of ``column``, ties to the least, and its ``lines`` with a value."""
     frequencies = lines.where(F.isnotnull(column)).groupBy(*group, column).count()
@@ -57,14 +62,15 @@ def _most_frequent(lines: DataFrame, group: tuple[str, ...], column: str) -> Dat
 def category_growth(silver: DataFrame) -> DataFrame:
     """Monthly revenue and profit per category, with the year to date and the same month a year earlier."""
     months = silver.groupBy(*CATEGORY, month_start("order_date").alias("order_month")).agg(
-        money_sum("sales").alias("revenue"), money_sum("order_profit_per_order").alias("profit")
+        *_revenue(), money_sum("order_profit_per_order").alias("profit")
     )
     year_ago = Window.partitionBy(*CATEGORY).orderBy(month_number("order_month")).rangeBetween(-12, -12)
     year_to_date = Window.partitionBy(*CATEGORY, F.year("order_month")).orderBy("order_month")
     revenue, prior = F.col("revenue"), F.col("prior_year_revenue")
+    so_far = Total.stored("revenue").map(lambda part: F.sum(part).over(year_to_date))
     return (
         months.withColumn("prior_year_revenue", F.max(revenue).over(year_ago))
-        .select(*months.columns, (F.sum(cents(revenue)).over(year_to_date) / 100).alias("revenue_ytd"), prior)
+        .select(*CATEGORY, "order_month", revenue, "profit", so_far.money().alias("revenue_ytd"), prior)
         .withColumn("growth_factor", F.when(prior > 0, revenue / prior))
     )
 
@@ -75,7 +81,7 @@ def abc_classes(silver: DataFrame) -> DataFrame:
     Demand is measured over all weeks of the table; weeks without lines count as zero.
     """
     lines = silver.where(F.isnotnull("product_card_id"))
-    revenues = lines.groupBy("product_card_id").agg(money_sum("sales").alias("revenue"))
+    revenues = lines.groupBy("product_card_id").agg(*_revenue())
     units = F.col("units").cast("decimal(18, 0)")
     demand = (
         lines.groupBy("product_card_id", week_start("order_date"))
@@ -83,22 +89,23 @@ def abc_classes(silver: DataFrame) -> DataFrame:
         .groupBy("product_card_id")
         .agg(F.sum("units").alias("units"), F.sum(units * units).alias("squared_units"))
     )
-    positive_cents = cents(F.greatest("revenue", F.lit(0)))
+    positive = Total.stored("revenue").map(lambda part: F.when(F.col("revenue") > 0, part))
     ranked = totals_before(
         revenues.join(demand, "product_card_id"),
         [F.desc("revenue"), F.asc("product_card_id")],
-        {"products_before": F.lit(1), "cents_before": positive_cents},
+        {"products_before": F.lit(1), "revenue_before": positive.coarse, "excess_before": positive.excess},
     )
-    total = ranked.agg(F.sum(positive_cents)).scalar()
+    total = ranked.agg(F.struct(F.sum(positive.coarse).alias("revenue"), F.sum(positive.excess).alias("excess")))
     weeks = silver.agg(
         F.datediff(week_start(F.max("order_date")), week_start(F.min("order_date"))) / 7 + 1
     ).scalar()
 
     def within(share: int) -> Column:
-        return (F.col("revenue") > 0) & (F.col("cents_before") * 100 < F.col("total") * share)
+        exact, excess = (F.col("total")[part] * share - F.col(f"{part}_before") * 100 for part in ("revenue", "excess"))
+        return (F.col("revenue") > 0) & (exact + excess > 0)
 
     spread = F.sqrt(F.col("weeks") * F.col("squared_units") - units * units)
-    return ranked.withColumns({"total": total, "weeks": weeks.cast("int")}).select(
+    return ranked.withColumns({"total": total.scalar(), "weeks": weeks.cast("int")}).select(
         "product_card_id",
         (F.col("products_before") + 1).cast("int").alias(POSITION),
         "revenue",

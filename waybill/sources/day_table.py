@@ -61,11 +61,11 @@ class DayTable:
         return stored.where(~self.on_days(days)).unionByName(staged, allowMissingColumns=True)
 
     def data_files(self) -> DataFrame:
-        """The day and ``bytes`` of every data file, from the listing alone."""
+        """The day, ``bytes`` and ``path`` of every data file, from the listing alone."""
         with self._listing():
             listed = self.spark.read.format("binaryFile").load(self.path)
         day = F.regexp_extract("path", f"/{self.day_column}=([^/]+)/[^/]+$", 1).try_cast("date")
-        return listed.select(day.alias(self.day_column), F.col("length").alias("bytes"))
+        return listed.select(day.alias(self.day_column), F.col("length").alias("bytes"), "path")
 
     def on_days(self, days: Collection[Day]) -> Column:
         """A partition filter for the given days; never null."""
@@ -84,8 +84,7 @@ class DayTable:
     def create_if_missing(self, schema: StructType) -> None:
         """Make an empty table if the path holds no data. Data without a finished write is refused."""
         if not files.exists(self.spark, self._schema_file) and not files.glob(self.spark, f"{self.path}/[^_.]*"):
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            self.append(self.spark.range(0).select(columns))
+            self.append(tables.no_rows(self.spark, schema))
         tables.require_finished(self.spark, self.path)
 
     def append(self, rows: DataFrame) -> int:

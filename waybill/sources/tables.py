@@ -1,7 +1,10 @@
 """Plain Parquet tables, and the marker that tells a finished write from a broken one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waybill.session import WIDE_ROW_SETTINGS, sql_defaults
 from waybill.sources import files
@@ -55,3 +58,30 @@ def write_split(rows: DataFrame, path: str, by: str) -> None:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     require_finished(spark, path)
     return spark.read.parquet(path)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
+def publish(rows: DataFrame, path: str, order: Sequence[str]) -> int:
+    """Overwrite a small table that others may read at any time; return the number of rows.
+
+    Where there is a table to replace, the rows first go to a standby copy beside it. One of the two is
+    then finished at every moment, also after a stop, and ``read_published`` takes that one.
+    """
+    if is_finished(rows.sparkSession, path):
+        rows = write_table(rows, _standby(path))
+    rows, written = counted(rows.orderBy(*order))
+    marking_writer(rows).mode("overwrite").parquet(path)
+    return written.get["rows"]
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The last finished version of a table that ``publish`` writes."""
+    is_being_replaced = not is_finished(spark, path) and is_finished(spark, _standby(path))
+    return read_table(spark, _standby(path) if is_being_replaced else path)
+
+
+def _standby(path: str) -> str:
+    return f"{path.rstrip('/')}.standby"

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.maintenance.merge import merge_changes
-from waybill.operators.joins import join_on, order_range
+from waybill.operators.joins import join_on
 from waybill.plans.bronze import with_load_metadata, with_order_date
 from waybill.plans.silver import clean, with_standard_names, without_private_fields
 from waybill.schema import LINE_KEY
 from waybill.sources import files
 from waybill.sources.day_table import DayTable
+from waybill.sources.order_days import OrderDays
+from waybill.sources.scratch import Scratch
 from waybill.streaming.runner import start_batches
 
 
@@ -56,15 +58,20 @@ def start_silver_transform(
     """Clean a stream of bronze rows into silver, letting each line through once: as first loaded.
 
     Silver's own keys are the memory of what has passed, so copies are caught however late they come.
+    Only the days on which the batch's orders already have lines are opened for that.
     """
 
     def append(batch: DataFrame, number: int) -> None:
-        lines = clean(batch, first_by=["ingestion_timestamp"])
         silver = DayTable(batch.sparkSession, silver_path)
-        silver.create_if_missing(lines.schema)
-        silver.recover()
-        known = silver.read().where(order_range(batch)).select(*LINE_KEY)
-        silver.append(join_on(lines, known, LINE_KEY, "left_anti"))
+        order_days = OrderDays(silver)
+        with Scratch(silver.spark, "cleaned") as scratch:
+            lines = scratch.stage(clean(batch, first_by=["ingestion_timestamp"]))
+            silver.create_if_missing(lines.schema)
+            silver.recover()
+            stored = silver.read()
+            known = stored.where(silver.on_days(order_days.days_of(stored, lines))).select(*LINE_KEY)
+            silver.append(join_on(lines, known, LINE_KEY, "left_anti"))
+        order_days.mark_current()
 
     kept_fields = with_standard_names(without_private_fields(bronze, also_private))
     return start_batches(kept_fields, append, checkpoint_path, every)

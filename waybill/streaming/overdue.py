@@ -1,11 +1,9 @@
 """Alerts for newly placed lines that are not shipped, canceled or deleted by their promised time.
 
-Placements and closings are logged as rows beside the checkpoint, since a change counts however late
-it comes and one line may have any number of them. Time is the greatest ``changed_at`` seen so far.
-Each batch reviews the lines it mentions and those whose promise ran out while its time passed.
-
-The log holds times as microseconds, because Parquet can skip files by the range of an integer
-column but not by that of Spark's default timestamps.
+Placements and closings are kept as rows beside the checkpoint, since a change counts however late it
+comes and one line may have any number of them. So is a list of the promises that have yet to run out.
+Time is the greatest ``changed_at`` seen so far, in microseconds. Each batch reviews the lines it mentions
+and those whose promise ran out while its time passed.
 """
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,9 +14,9 @@ from waybill.functions.dates import SECONDS_PER_DAY, month_start, utc_day
 from waybill.operators.joins import join_on, of_same_orders
 from waybill.schema import LINE_KEY
 from waybill.sources import files
-from waybill.sources.batch_table import BATCH, BatchTable
 from waybill.sources.day_table import DayTable
 from waybill.sources.scratch import Scratch
+from waybill.sources.state import OrderState, SmallState, ranges_of
 from waybill.streaming.runner import start_batches
 
 ALERT_TIMES = ("placed_at", "due_at", "closed_at")
@@ -40,17 +38,22 @@ def start_overdue_alerts(
 
     def update(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        event_log = BatchTable(spark, f"{checkpoint_path}/events")
-        seen = Observation()
+        events = OrderState(spark, f"{checkpoint_path}/events")
+        pending = SmallState(spark, f"{checkpoint_path}/pending")
+        seen, due_at = Observation(), F.col("due_at")
         batch = batch.observe(seen, F.max("changed_at").alias("latest"))
-        arrived = event_log.write(number, batch.where(F.col("closes") | F.isnotnull("due_at")))
-        before, now = _advance_clock(spark, f"{checkpoint_path}/clock", number, seen.get["latest"])
-
-        events = event_log.read_through(number, batch.schema).drop(BATCH)
-        ran_out = events.where((F.col("due_at") >= before) & (F.col("due_at") < now))
-        history = of_same_orders(events, arrived.union(ran_out))
         with Scratch(spark, "overdue") as scratch:
-            _update_alerts(alert_table(spark, alerts_path), scratch.stage(_promises(history)), now)
+            arrived = scratch.stage(batch.where(F.col("closes") | due_at.isNotNull()))
+            now = _advance_clock(spark, f"{checkpoint_path}/clock", number, seen.get["latest"])
+            promised = pending.with_previous(number, arrived.select("order_id", due_at))
+            pending.write(number, promised.where(due_at >= now).distinct())
+
+            to_review = promised.where(due_at < now).select("order_id").union(arrived.select("order_id"))
+            ranges = ranges_of(to_review)
+            nearby = events.before(number, ranges, arrived.schema).union(arrived)
+            history = scratch.stage(of_same_orders(nearby, to_review))
+            _update_alerts(alert_table(spark, alerts_path), history, scratch.stage(_promises(history)), now)
+            events.write(number, ranges, nearby)
 
     return start_batches(_events(changes), update, checkpoint_path, every)
 
@@ -71,12 +74,12 @@ def _events(changes: DataFrame) -> DataFrame:
     )
 
 
-def _advance_clock(spark: SparkSession, folder: str, number: int, latest: int | None) -> list[Column]:
-    """The time before and after this batch. It is kept per batch, so that a repeat sees the same two."""
-    before = files.read_json(spark, f"{folder}/{number - 1}.json")
+def _advance_clock(spark: SparkSession, folder: str, number: int, latest: int | None) -> Column:
+    """The time after this batch. That of the batch before is kept too, so that a repeat starts from it."""
+    before = files.read_json(spark, f"{folder}/{(number - 1) % 2}.json")
     now = max((micros for micros in (before, latest) if micros is not None), default=None)
-    files.write_json(spark, f"{folder}/{number}.json", now)
-    return [F.lit(micros).cast("long") for micros in (before, now)]
+    files.write_json(spark, f"{folder}/{number % 2}.json", now)
+    return F.lit(now).cast("long")
 
 
 def _promises(history: DataFrame) -> DataFrame:
@@ -96,16 +99,21 @@ def _promises(history: DataFrame) -> DataFrame:
     return join_on(placements, closed, LINE_KEY, "left")
 
 
-def _update_alerts(table: DayTable, reviewed: DataFrame, now: Column) -> None:
-    """Make the stored alerts of the reviewed lines what they should be now."""
+def _update_alerts(table: DayTable, history: DataFrame, reviewed: DataFrame, now: Column) -> None:
+    """Make the stored alerts of the reviewed lines what they should be now.
+
+    Those can lie only in the months in which a placement of their ``history`` fell due.
+    """
+    due_month = month_start(utc_day(F.timestamp_micros("due_at")))
     alerts = (
         reviewed.where(F.coalesce("closed_at", now) > F.col("due_at"))
+        .withColumn(table.day_column, due_month)
         .withColumns({name: F.timestamp_micros(name) for name in ALERT_TIMES})
-        .withColumn(table.day_column, month_start(utc_day(F.col("due_at"))))
     )
     table.create_if_missing(alerts.schema)
     table.recover()
-    stored, keys = table.read(), reviewed.select(*LINE_KEY)
+    months = table.count_by_day(history.withColumn(table.day_column, due_month))
+    stored, keys = table.read().where(table.on_days(months)), reviewed.select(*LINE_KEY)
     old_and_new = join_on(stored, keys, LINE_KEY, "left_semi").unionByName(alerts)
     altered_months = table.count_by_day(old_and_new.groupBy(alerts.columns).count().where("count = 1"))
     updated = join_on(stored, keys, LINE_KEY, "left_anti").unionByName(alerts)

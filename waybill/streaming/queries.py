@@ -21,7 +21,7 @@ from waybill.sources import dataset, files
 from waybill.sources.day_table import DayTable
 from waybill.sources.exports import restore_files, stream_exports
 from waybill.sources.scratch import work_folder
-from waybill.sources.tables import read_table
+from waybill.sources.tables import read_published
 from waybill.streaming import layers, overdue, totals
 from waybill.streaming.runner import stream_table
 
@@ -43,7 +43,7 @@ STATUS_COLUMNS = (
 )
 
 
-def _replay(rows: DataFrame, arrived_at: str, start: Callable[[DataFrame, str], list[StreamingQuery]]) -> None:
+def _replay(rows: DataFrame, arrived_at: str, start: Callable[[DataFrame, str], StreamingQuery]) -> None:
     """Deliver ``rows`` to a job, which ``start`` starts from their stream and a checkpoint path."""
     spark = rows.sparkSession
     folder = work_folder(spark, "replay")
@@ -52,8 +52,7 @@ def _replay(rows: DataFrame, arrived_at: str, start: Callable[[DataFrame, str],
     run_concurrently(spark, lambda number: deliveries[number].write.parquet(f"{landing}/{number}"), range(DELIVERIES))
     for number in range(DELIVERIES):
         files.rename(spark, f"{landing}/{number}", f"{landing}/{number}.arrived")
-        for query in start(stream_table(spark, f"{landing}/*.arrived", rows.schema), f"{folder}/checkpoint"):
-            query.awaitTermination()
+        start(stream_table(spark, f"{landing}/*.arrived", rows.schema), f"{folder}/checkpoint").awaitTermination()
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +78,7 @@ def stream_silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     _replay(
         dataset.bronze_lines(spark, data_dir),
         "ingestion_timestamp",
-        lambda bronze, checkpoint: [layers.start_silver_transform(bronze, silver_path, checkpoint)],
+        lambda bronze, checkpoint: layers.start_silver_transform(bronze, silver_path, checkpoint),
     )
     return DayTable(spark, silver_path).read().select(SILVER_LINES.names).drop("silver_timestamp")
 
@@ -91,7 +90,7 @@ def stream_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     _replay(
         dataset.line_changes(spark, data_dir),
         "received_at",
-        lambda changes, checkpoint: [layers.start_silver_merge(changes, silver.path, checkpoint)],
+        lambda changes, checkpoint: layers.start_silver_merge(changes, silver.path, checkpoint),
     )
     return read_merged(silver).select(*STATUS_COLUMNS)
 
@@ -102,7 +101,7 @@ def stream_gold_shipping_analysis(spark: SparkSession, data_dir: str) -> DataFra
     _replay(
         dataset.silver_lines(spark, data_dir),
         "silver_timestamp",
-        lambda silver, checkpoint: [totals.start_shipping_analysis(silver, gold_path, checkpoint)],
+        lambda silver, checkpoint: totals.start_shipping_analysis(silver, gold_path, checkpoint),
     )
     return SHIPPING.read(spark, gold_path)
 
@@ -117,7 +116,7 @@ def stream_daily_market_sales(spark: SparkSession, data_dir: str) -> DataFrame:
             silver, f"{folder}/totals", f"{folder}/too_late", checkpoint
         ),
     )
-    return read_table(spark, f"{folder}/totals")
+    return read_published(spark, f"{folder}/totals")
 
 
 def stream_overdue_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +125,6 @@ def stream_overdue_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     _replay(
         dataset.line_changes(spark, data_dir),
         "received_at",
-        lambda changes, checkpoint: [overdue.start_overdue_alerts(changes, alerts_path, checkpoint)],
+        lambda changes, checkpoint: overdue.start_overdue_alerts(changes, alerts_path, checkpoint),
     )
     return overdue.alert_table(spark, alerts_path).read().select(*overdue.ALERT_COLUMNS)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from waybill.sources.day_table import DayTable
@@ -28,14 +28,12 @@ def stream_day_table(spark: SparkSession, path: str, max_files: int | None = Non
     return stream_table(spark, path, StructType(columns), max_files)
 
 
-def checkpointed(stream: DataFrame, checkpoint_path: str, every: str | None) -> DataStreamWriter:
-    """A writer that runs at an interval such as ``"10 minutes"``, or else until it has caught up."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_path)
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-
 def start_batches(
     stream: DataFrame, apply_batch: Callable[[DataFrame, int], object], checkpoint_path: str, every: str | None
 ) -> StreamingQuery:
-    """Pass each batch and its number to ``apply_batch``, which must be safe to repeat."""
-    return checkpointed(stream, checkpoint_path, every).foreachBatch(apply_batch).start()
+    """Pass each batch and its number to ``apply_batch``, which must be safe to repeat.
+
+    The query runs at an interval such as ``"10 minutes"``, or else until it has caught up.
+    """
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(apply_batch)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -1,20 +1,21 @@
 """Streams of cleaned lines into aggregate tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill.functions.dates import utc_day
-from waybill.functions.exact import money_sum
+from waybill.functions.exact import Total
 from waybill.functions.lines import units_sum
 from waybill.operators.joins import of_same_orders
 from waybill.operators.order_counts import count_orders, orders_in_groups
 from waybill.plans import gold
-from waybill.session import sql_defaults
-from waybill.sources.batch_table import BATCH, BatchTable
-from waybill.sources.tables import write_table
-from waybill.streaming.runner import checkpointed, start_batches
+from waybill.sources.scratch import Scratch
+from waybill.sources.state import OrderState, SmallState, ranges_of
+from waybill.sources.tables import publish, write_table
+from waybill.streaming.runner import start_batches
 
+DAY_AND_MARKET = ("order_date", "market")
 DAY_CLOSES_AFTER_DAYS = 30
 
 
@@ -23,29 +24,37 @@ def start_shipping_analysis(
 ) -> StreamingQuery:
     """Keep the gold shipping table current, counting an order once even if its lines come months apart.
 
-    Each batch is reduced to orders and logged beside the checkpoint. The totals then grow by its
-    line sums, and by the orders and statuses that the log did not hold before.
+    The statuses that each order has shown are kept beside the checkpoint. The totals grow by a batch's
+    line sums, and by the orders and statuses that were not known before.
     """
     having, terms = gold.status_conditions(gold.SHIPPING_COUNTS), gold.shipping_day_terms()
 
     def update(batch: DataFrame, number: int) -> None:
-        order_log = BatchTable(batch.sparkSession, f"{checkpoint_path}/orders")
-        totals = BatchTable(batch.sparkSession, f"{checkpoint_path}/totals")
-        orders = order_log.write(number, orders_in_groups(batch, gold.MODE_AND_MARKET, having, terms))
-        history = of_same_orders(order_log.read_through(number, orders.schema), orders)
-        updated = totals.plus_previous(number, _increments(history, number), gold.MODE_AND_MARKET)
-        gold.SHIPPING.store(gold.shipping_figures(totals.write(number, updated)), gold_path)
+        order_state = OrderState(batch.sparkSession, f"{checkpoint_path}/orders")
+        totals = SmallState(batch.sparkSession, f"{checkpoint_path}/totals")
+        with Scratch(batch.sparkSession, "orders") as scratch:
+            orders = scratch.stage(orders_in_groups(batch, gold.MODE_AND_MARKET, having, terms))
+            statuses, ranges = orders.drop(*terms), ranges_of(orders)
+            nearby = order_state.before(number, ranges, statuses.schema)
+            increments = _increments(orders, of_same_orders(nearby, orders))
+            updated = totals.write(number, totals.plus_previous(number, increments, gold.MODE_AND_MARKET))
+            order_state.write(number, ranges, orders_in_groups(nearby.union(statuses), gold.MODE_AND_MARKET, _shown()))
+        gold.SHIPPING.store(gold.shipping_figures(updated), gold_path)
 
     needed = ("order_id", "delivery_status", "days_shipping_real", "days_shipping_scheduled")
     return start_batches(silver.select(*gold.MODE_AND_MARKET, *needed), update, checkpoint_path, every)
 
 
-def _increments(history: DataFrame, number: int) -> DataFrame:
-    """What batch ``number`` adds to the totals, given the whole logged history of its orders."""
-    is_earlier = F.col(BATCH) < number
-    counted = {"orders": F.lit(True)} | {name: F.col(name) for name in gold.SHIPPING_COUNTS}
-    counted_earlier = {f"{name}_earlier": condition & is_earlier for name, condition in counted.items()}
-    new_terms = {name: F.when(~is_earlier, F.col(name)) for name in gold.shipping_day_terms()}
+def _shown() -> dict[str, Column]:
+    return {name: F.col(name) for name in gold.SHIPPING_COUNTS}
+
+
+def _increments(orders: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What a batch's ``orders`` add to the totals, given the statuses that they had shown ``earlier``."""
+    history = orders.unionByName(earlier.withColumn("is_earlier", F.lit(True)), allowMissingColumns=True)
+    counted = {"orders": F.lit(True)} | _shown()
+    counted_earlier = {f"{name}_earlier": condition & F.col("is_earlier") for name, condition in counted.items()}
+    new_terms = {name: F.col(name) for name in gold.shipping_day_terms()}
     return count_orders(history, gold.MODE_AND_MARKET, counted | counted_earlier, new_terms).select(
         *gold.MODE_AND_MARKET,
         (F.col("orders") - F.col("orders_earlier")).alias("total_orders"),
@@ -61,29 +70,35 @@ def start_daily_sales(
     checkpoint_path: str,
     every: str | None = None,
     closes_after_days: int = DAY_CLOSES_AFTER_DAYS,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Total sales per order day and market; lines cleaned after their day closed go to a side table.
 
     Lateness is judged by the line's own ``silver_timestamp`` rather than by a watermark, so that it
-    does not depend on where batches happen to end.
+    does not depend on where batches happen to end. The state is one row per day and market, and the
+    side table has a folder for each batch.
     """
     is_too_late = F.datediff(utc_day(F.col("silver_timestamp")), "order_date") > closes_after_days
     accepted = {name: F.when(~is_too_late, F.col(name)) for name in ("order_item_quantity", "sales")}
-    totals = (
-        silver.withColumns(accepted)
-        .groupBy("order_date", "market")
-        .agg(
-            F.count_if(~is_too_late).alias("line_count"),
-            units_sum().alias("units"),
-            money_sum("sales").alias("revenue"),
-            F.count_if(is_too_late).alias("too_late_lines"),
+    figures = ("line_count", "units", Total.stored("sales").money().alias("revenue"), "too_late_lines")
+
+    def update(batch: DataFrame, number: int) -> None:
+        totals = SmallState(batch.sparkSession, f"{checkpoint_path}/totals")
+        increments = (
+            batch.persist()
+            .withColumns(accepted)
+            .groupBy(*DAY_AND_MARKET)
+            .agg(
+                F.count_if(~is_too_late).alias("line_count"),
+                F.count_if(is_too_late).alias("too_late_lines"),
+                units_sum().alias("units"),
+                *Total.of("sales").columns("sales"),
+            )
         )
-    )
-    totals_writer = checkpointed(totals, f"{checkpoint_path}/totals", every).outputMode("complete")
-    side_writer = checkpointed(silver.where(is_too_late), f"{checkpoint_path}/too_late", every)
-    # The state is one row per day and market, however many lines there are.
-    with sql_defaults(silver.sparkSession, {"spark.sql.shuffle.partitions": 8}):
-        return [
-            totals_writer.foreachBatch(lambda rows, _: write_table(rows, totals_path)).start(),
-            side_writer.format("parquet").start(too_late_path),
-        ]
+        try:
+            write_table(batch.where(is_too_late), f"{too_late_path}/batch={number}")
+            updated = totals.write(number, totals.plus_previous(number, increments, DAY_AND_MARKET))
+        finally:
+            batch.unpersist()
+        publish(updated.select(*DAY_AND_MARKET, *figures), totals_path, DAY_AND_MARKET)
+
+    return start_batches(silver, update, checkpoint_path, every)
