@@ -28,7 +28,7 @@ from waybill.llm.text import PART_BYTES, in_parts, parts, struct_of
 from waybill.operators.joins import join_on
 from waybill.sources.scratch import Scratch, stage
 
-MAX_VARIANTS = 64
+MAX_VARIANTS = 512
 SPANS = "array<struct<start: bigint, length: bigint>>"
 
 # So many windows get their anchors at a time, which keeps the arrays in the processor's cache.
@@ -60,12 +60,15 @@ def cut_repeats(
 ) -> DataFrame:
     """``docs`` with the fields that ``cut`` makes of texts and their marks, which ``repeated_symbols`` reads."""
     texts = texts_of(docs).where(F.isnotnull("doc_id"))
+    is_contested = F.col("variants") > 1
     with Scratch(docs.sparkSession, "repeats") as scratch:
         shared = scratch.stage(_shared_stretches(texts, matcher))
         variants = shared.groupBy("anchor").agg(F.count_distinct("fingerprint").alias("variants"))
         earliest = scratch.stage(join_on(_earliest(shared, matcher), variants, ["anchor"]))
-        compared = _first_windows(texts, earliest.where(F.col("variants") > 1), matcher)
-        first = compared.union(earliest.where(F.col("variants") == 1).select(*compared.columns))
+        contents = scratch.stage(_earliest(_with_contents(texts, earliest.where(is_contested), matcher), matcher))
+        first = _first_windows(contents.where(is_contested), matcher)
+        for stretches in (earliest, contents):
+            first = first.union(stretches.where(~is_contested).select(*first.columns))
         marks = (
             shared.select(*first.columns, F.lit(False).alias("is_first"))
             .union(first.withColumn("is_first", F.lit(True)))
@@ -113,18 +116,21 @@ def _earliest(stretches: DataFrame, matcher: Matcher) -> DataFrame:
     return stretches.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
 
 
-def _first_windows(texts: DataFrame, stretches: DataFrame, matcher: Matcher) -> DataFrame:
-    """The runs of windows in ``stretches`` that no equal window precedes."""
+def _with_contents(texts: DataFrame, stretches: DataFrame, matcher: Matcher) -> DataFrame:
+    """The stretches with their symbols as ``content``, or broken up if their anchor has too many variants."""
     wanted = F.collect_list(F.struct("start", "windows", "anchor", "fingerprint", "variants")).alias("wanted")
-    contents = texts.join(stretches.groupBy(*IDENTITY).agg(wanted), list(IDENTITY)).mapInArrow(
+    return texts.join(stretches.groupBy(*IDENTITY).agg(wanted), list(IDENTITY)).mapInArrow(
         partial(_stretch_contents, matcher), f"{_STRETCH}, variants bigint, content binary"
     )
-    return (
-        _earliest(contents, matcher)
-        .repartition("anchor")
-        .sortWithinPartitions("variants", "anchor", *IDENTITY, "start")
-        .mapInArrow(partial(_compare, matcher), _PLACE)
-    )
+
+
+def _first_windows(stretches: DataFrame, matcher: Matcher) -> DataFrame:
+    """The runs of windows in ``stretches`` that no equal window precedes.
+
+    Anchors with about as many variants lie side by side, since the matcher works on them in step.
+    """
+    by_anchor = stretches.repartition("anchor").sortWithinPartitions("variants", "anchor", *IDENTITY, "start")
+    return by_anchor.mapInArrow(partial(_compare, matcher), _PLACE)
 
 
 def _salted_stretches(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,11 +207,6 @@ def _stretch_contents(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> It
 def _compare(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs of first windows in stretches that arrive by anchor, the earliest first."""
     for batch in _whole_anchors(batches):
-        is_settled = pc.is_null(batch["content"])
-        yield batch.select([*IDENTITY, "start", "windows"]).filter(is_settled)
-        batch = batch.filter(pc.invert(is_settled))
-        if not batch.num_rows:
-            continue
         contents = Ragged.of_bytes(batch["content"], matcher.symbol_type)
         groups = Ragged(contents.values, contents.offsets[np.append(changes(batch["anchor"].to_numpy()), True)])
         windows = batch["windows"].to_numpy()
@@ -226,7 +227,8 @@ def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         batch = pa.concat_batches([*rest, batch])
         last = np.flatnonzero(changes(batch["anchor"].to_numpy())).max(initial=0)
-        yield batch[:last]
+        if last:
+            yield batch[:last]
         rest = [batch[last:]]
     yield from rest
 
