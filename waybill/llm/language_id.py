@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from waybill.llm.arrays import Ragged
 from waybill.llm.documents import draw_sample, with_fields
-from waybill.llm.sparse import SparseRows, document_frequencies
+from waybill.llm.sparse import SPARSE_ROW, SparseRows, document_frequencies
 from waybill.llm.text import SPACE, in_parts, letters, struct_of
 
 UNDETERMINED = "und"
@@ -84,7 +84,7 @@ class LanguageModel:
         return struct_of(lang_pred=names.take(chances.argmax(axis=0)), lang_score=chances.max(axis=0))
 
 
-def train_language_model(docs: DataFrame, max_examples: int = 8_000, training: Ftrl = Ftrl()) -> LanguageModel:
+def train_language_model(docs: DataFrame, max_examples: int = 4_000, training: Ftrl = Ftrl()) -> LanguageModel:
     """Learn ``lang`` from ``text``. Rows without a language or a letter are left out; repeated rows count again.
 
     Document frequencies are counted over all rows. The weights are fitted on a sample of at most
@@ -100,12 +100,12 @@ def train_language_model(docs: DataFrame, max_examples: int = 8_000, training: F
 
     shares = {lang: max_examples / 2 * (1 / total + 1 / (len(sizes) * size)) for lang, size in sizes.items()}
     share = F.create_map(*(F.lit(value) for entry in shares.items() for value in entry))[F.col("lang")]
-    counts = in_parts(_listed_counts, "struct<columns: array<int>, values: array<float>>")(_readable_text())
-    columns = {"lang": F.col("lang"), "columns": counts["columns"], "values": counts["values"]}
+    counts = in_parts(lambda texts: _ngram_counts(texts).to_arrow(), SPARSE_ROW)(_readable_text())
+    columns = {"lang": F.col("lang"), "counts": counts}
     sample = draw_sample(labelled, share if shares else 0.0, max_examples, columns).toArrow()
 
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    examples = _tf_idf(SparseRows(Ragged.of_lists(sample["columns"]), Ragged.of_lists(sample["values"]).values), idf)
+    examples = _tf_idf(SparseRows.of_arrow(sample["counts"]), idf)
     is_aside = np.zeros(len(labels), bool)
     for label in range(len(languages)):
         is_aside[np.flatnonzero(labels == label)[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]] = True
@@ -157,11 +157,6 @@ def _ngram_counts(texts: pa.Array) -> SparseRows:
     return SparseRows.counting(np.concatenate(rows), np.concatenate(features), len(texts), FEATURES)
 
 
-def _listed_counts(texts: pa.Array) -> pa.Array:
-    counts = _ngram_counts(texts)
-    return struct_of(columns=counts.columns.to_lists(), values=Ragged(counts.values, counts.columns.offsets).to_lists())
-
-
 def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     """Rows of length 1, with damped counts."""
     values = (1 + np.log(counts.values)) * idf.take(counts.columns.values)

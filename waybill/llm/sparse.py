@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import Ragged, changes, segments
-from waybill.llm.text import parts
+from waybill.llm.text import parts, struct_of
+
+SPARSE_ROW = "struct<columns: array<int>, values: array<float>>"
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,15 @@ class SparseRows:
         offsets = np.searchsorted(cells, np.arange(height + 1, dtype=cells.dtype) << bits)
         return cls(Ragged((cells & (1 << bits) - 1).astype(np.int32), offsets), counts.astype(np.float32))
 
+    @classmethod
+    def of_arrow(cls, rows: pa.ChunkedArray) -> "SparseRows":
+        columns, values = map(Ragged.of_lists, rows.flatten())
+        return cls(columns, values.values)
+
+    def to_arrow(self) -> pa.Array:
+        """The rows as a column of the type ``SPARSE_ROW``."""
+        return struct_of(columns=self.columns.to_lists(), values=Ragged(self.values, self.columns.offsets).to_lists())
+
     def __len__(self) -> int:
         return len(self.columns)
 

@@ -17,36 +17,46 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import Ragged, span_hashes
+from waybill.llm.arrays import GOLDEN, Ragged, span_hashes
 from waybill.llm.documents import draw_sample
-from waybill.llm.sparse import SparseRows, document_frequencies
+from waybill.llm.sparse import SPARSE_ROW, SparseRows, document_frequencies
 from waybill.llm.text import SPACE, in_parts, letters
 from waybill.sources.scratch import Scratch
 
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = range(3, 9)
 
 # A cue needs this log-likelihood ratio against chance, and this estimated share of toxic among its documents.
-MIN_EVIDENCE = 5.0
+MIN_EVIDENCE = 4.0
 MIN_PRECISION = 0.5
 
-_STEPS, _RATE, _L1 = 400, 0.1, 1e-6
+# With this much evidence a cue is half certain.
+_HALF_CERTAIN = 15.0
+
+# Each unit of weight costs as much as missing this share of one confirmed document.
+_L1 = 0.02
+_STEPS, _RATE = 400, 0.1
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Terms, by their 64-bit hashes."""
+    """Terms, by their 64-bit hashes, each with a certainty from 0 to 1."""
 
     terms: pd.Index
+    certainty: np.ndarray
 
     def __len__(self) -> int:
         return len(self.terms)
 
-    def presence(self, texts: pa.Array) -> SparseRows:
-        """1 for each term that a text holds, however long the text is."""
-        terms = _terms(texts)
-        numbers = Ragged(self.terms.get_indexer(terms.values), terms.offsets)
-        known = numbers.where(numbers.values >= 0)
-        return _ones(SparseRows.counting(known.row_numbers(), known.values, len(texts), len(self)).columns)
+    def features(self, texts: pa.Array) -> SparseRows:
+        """A certain term counts 1 in a text of any length. An uncertain one may be there by chance, so it
+        counts by its density: its damped count over the root of the length, which is 1 for once in fifty words.
+        """
+        rows, terms, words = _terms(texts)
+        numbers = self.terms.get_indexer(terms)
+        counts = SparseRows.counting(rows[numbers >= 0], numbers[numbers >= 0], len(texts), len(self))
+        density = (1 + np.log(counts.values)) / np.repeat(np.sqrt((words + 50) / 100), counts.columns.lengths)
+        certainty = self.certainty[counts.columns.values]
+        return SparseRows(counts.columns, (certainty + (1 - certainty) * density).astype(np.float32))
 
 
 @dataclass(frozen=True)
@@ -56,7 +66,7 @@ class ToxicityModel:
     bias: float
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        return pa.array(_sigmoid(self.cues.presence(texts).times(self.weights) + self.bias))
+        return pa.array(_sigmoid(self.cues.features(texts).times(self.weights) + self.bias))
 
 
 def train_toxicity_model(
@@ -76,15 +86,12 @@ def train_toxicity_model(
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         positives = scratch.stage(docs.join(sampled_ids, "doc_id", "left_semi"))
         candidates, in_positives = _commonest_terms(positives, max_terms)
-        in_corpus, total = document_frequencies(docs, _readable_text(), candidates.presence, len(candidates))
-        by_chance = in_corpus * positives.count() / max(total, 1)
-        evidence = in_positives * np.log(in_positives / by_chance) - (in_positives - by_chance)
-        is_cue = (evidence >= MIN_EVIDENCE) & (prior * in_positives / by_chance >= MIN_PRECISION)
-        cues = Vocabulary(candidates.terms[is_cue])
+        in_corpus, total = document_frequencies(docs, _readable_text(), candidates.features, len(candidates))
+        cues = _cues(candidates, in_positives, in_corpus * positives.count() / max(total, 1), prior)
 
-        listed = in_parts(lambda texts: cues.presence(texts).columns.to_lists(), "array<int>")(_readable_text())
+        features = in_parts(lambda texts: cues.features(texts).to_arrow(), SPARSE_ROW)(_readable_text())
         positive, unlabelled = (
-            _ones(Ragged.of_lists(draw_sample(rows, share, max_examples, {"cues": listed}).toArrow()["cues"]))
+            SparseRows.of_arrow(draw_sample(rows, share, max_examples, {"cues": features}).toArrow()["cues"])
             for rows, share in ((positives, 1.0), (docs, max_examples / max(total, 1)))
         )
     return ToxicityModel(cues, *fit_non_negative_pu(positive, unlabelled, prior, len(cues)))
@@ -117,7 +124,7 @@ def fit_non_negative_pu(
             gradient = clean_risk_gradient - prior * caught_gradient
         else:
             gradient = -clean_risk_gradient
-        gradient[:-1] += _L1
+        gradient[:-1] += _L1 * prior / len(positive)
 
         mean += 0.1 * (gradient - mean)
         variance += 0.01 * (gradient**2 - variance)
@@ -136,28 +143,45 @@ def _mean_score(rows: SparseRows, parameters: np.ndarray) -> tuple[float, np.nda
 
 def _commonest_terms(docs: DataFrame, limit: int) -> tuple[Vocabulary, np.ndarray]:
     """The terms that most documents hold, two at least, and how many those are."""
-    terms = in_parts(lambda texts: _terms(texts).to_lists(), "array<bigint>")(_readable_text())
+    terms = in_parts(_term_lists, "array<bigint>")(_readable_text())
     counts = docs.select(F.explode(F.array_distinct(terms)).alias("term")).groupBy("term").count()
     found = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "term").limit(limit).toArrow()
-    return Vocabulary(pd.Index(found["term"].to_numpy())), found["count"].to_numpy()
+    return Vocabulary(pd.Index(found["term"].to_numpy()), np.zeros(len(found))), found["count"].to_numpy()
+
 
+def _cues(candidates: Vocabulary, in_positives: np.ndarray, by_chance: np.ndarray, prior: float) -> Vocabulary:
+    """The candidates that far more confirmed documents hold than a random choice of documents would."""
+    evidence = in_positives * np.log(in_positives / by_chance) - (in_positives - by_chance)
+    precision = np.minimum(prior * in_positives / by_chance, 1)
+    is_cue = (evidence >= MIN_EVIDENCE) & (precision >= max(MIN_PRECISION, prior))
+    return Vocabulary(candidates.terms[is_cue], (precision * evidence / (evidence + _HALF_CERTAIN))[is_cue])
 
-def _terms(texts: pa.Array) -> Ragged:
-    """The hashes of each text's words, and of the stems of those that are longer than the stem."""
+
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and hash of each word and of each stem that is shorter than its word, and each row's word count."""
     characters = letters(texts)
     starts, lengths, offsets = characters.runs(characters.values != SPACE)
-    spans = np.column_stack([lengths, *(np.where(lengths > stem, stem, 0) for stem in STEM_LENGTHS)])
-    words, kinds = np.nonzero(spans)
-    hashes = span_hashes(characters.values, starts[words], spans[words, kinds]).view(np.int64) ^ kinds
-    return Ragged(hashes, np.searchsorted(words, offsets))
+    rows = Ragged(starts, offsets).row_numbers()
+    found = [(rows, span_hashes(characters.values, starts, lengths))]
+    stems = np.zeros(len(starts), np.uint64)
+    for length in range(1, STEM_LENGTHS.stop):
+        longer = np.flatnonzero(lengths > length)
+        starts, lengths, rows = starts[longer], lengths[longer], rows[longer]
+        stems = (stems[longer] + characters.values[starts + length - 1]) * GOLDEN
+        if length in STEM_LENGTHS:
+            found.append((rows, stems))
+    rows, terms = map(np.concatenate, zip(*found))
+    return rows, terms.view(np.int64), np.diff(offsets)
 
 
-def _readable_text() -> Column:
-    return F.make_valid_utf8("text")
+def _term_lists(texts: pa.Array) -> pa.Array:
+    rows, terms, _ = _terms(texts)
+    by_row = np.argsort(rows, kind="stable")
+    return Ragged(terms[by_row], np.searchsorted(rows[by_row], np.arange(len(texts) + 1))).to_lists()
 
 
-def _ones(columns: Ragged) -> SparseRows:
-    return SparseRows(columns, np.ones(len(columns.values), np.float32))
+def _readable_text() -> Column:
+    return F.make_valid_utf8("text")
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
