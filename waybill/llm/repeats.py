@@ -74,7 +74,7 @@ def cut_repeats(
             .union(first.withColumn("is_first", F.lit(True)))
             .repartition(*IDENTITY)
             .groupBy(*IDENTITY)
-            .agg(F.collect_list(F.struct("start", "windows", "is_first")).alias("marks"))
+            .agg(F.collect_set(F.struct("start", "windows", "is_first")).alias("marks"))
         )
         marks = stage(marks, "repeat-marks")
     return attach(docs, marks, lambda found: in_parts(cut, returns)("text", found["marks"]))
@@ -103,17 +103,18 @@ def _shared_stretches(texts: DataFrame, matcher: Matcher) -> DataFrame:
 
     Where a batch holds an anchor several times, that is known already. Only one of those stretches goes to
     meet the anchor's others, and the rest are salted, so a passage in every document overloads no task.
+    Nor does a repeated row, which each batch reads once.
     """
     stretches = texts.mapInArrow(partial(_salted_stretches, matcher), f"{_STRETCH}, is_shared boolean, salt bigint")
     is_shared = F.col("is_shared") | (F.count("*").over(Window.partitionBy("anchor", "salt")) > 1)
-    return stretches.withColumn("is_shared", is_shared).where("is_shared").drop("is_shared", "salt").distinct()
+    return stretches.withColumn("is_shared", is_shared).where("is_shared").drop("is_shared", "salt")
 
 
 def _earliest(stretches: DataFrame, matcher: Matcher) -> DataFrame:
     """The stretches that no equal stretch precedes. Spark cuts each task's own copies before the shuffle."""
     order = [*IDENTITY, "start"] if matcher.within_documents else ["doc_id"]
     rank = F.rank().over(Window.partitionBy("anchor", "fingerprint").orderBy(*order))
-    return stretches.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+    return stretches.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank").distinct()
 
 
 def _with_contents(texts: DataFrame, stretches: DataFrame, matcher: Matcher) -> DataFrame:
@@ -135,6 +136,7 @@ def _first_windows(stretches: DataFrame, matcher: Matcher) -> DataFrame:
 
 def _salted_stretches(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        batch = batch.filter(~batch.select(IDENTITY).to_pandas().duplicated().to_numpy())
         found = [stretches for part in parts(batch["text"]) for stretches in _stretches(matcher, batch[part])]
         if found:
             table = pa.Table.from_batches(found)
