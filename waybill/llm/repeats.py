@@ -103,9 +103,12 @@ def _shared_stretches(texts: DataFrame, matcher: Matcher) -> DataFrame:
 
     Where a batch holds an anchor several times, that is known already. Only one of those stretches goes to
     meet the anchor's others, and the rest are salted, so a passage in every document overloads no task.
-    Nor does a repeated row, which each batch reads once.
+    Nor does a repeated row, which each batch reads once. The rows are sorted so that a task that is run
+    again forms the same batches, and sends every stretch where it did before.
     """
-    stretches = texts.mapInArrow(partial(_salted_stretches, matcher), f"{_STRETCH}, is_shared boolean, salt bigint")
+    stretches = texts.sortWithinPartitions(*IDENTITY).mapInArrow(
+        partial(_salted_stretches, matcher), f"{_STRETCH}, is_shared boolean, salt bigint"
+    )
     is_shared = F.col("is_shared") | (F.count("*").over(Window.partitionBy("anchor", "salt")) > 1)
     return stretches.withColumn("is_shared", is_shared).where("is_shared").drop("is_shared", "salt")
 
