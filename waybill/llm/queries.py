@@ -36,7 +36,7 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, judgements: DataFrame) -> ToxicityModel:
     """A model from the documents judged toxic. Those judged clean only help to estimate the toxic share."""
-    verdicts = judgements.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    verdicts = judgements.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).cast("int").alias("toxic"))
     prior = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
     return train_toxicity_model(docs, judgements.where(F.col("toxic") == 1), prior)
 
