@@ -14,7 +14,7 @@ from tests.llm.corpora import documents, passed_through, tangled_corpus
 from tests.support import frame, rows_of
 from waybill.llm.pieces import DEFAULT_MODEL, PieceModel, TokenizerMismatch, decode_pieces, encode_pieces, tokenize
 
-FRAGMENTS = st.sampled_from([" ", " " * 17, "▁", "\n", "a", "aaaaaaaaaaaa", "the", "ing", "é", "東京", "🦜", "<s>", "=" * 30])
+FRAGMENTS = st.sampled_from([" ", " " * 17, "▁", "\n", "a", "a" * 12, "the", "ing", "é", "東京", "🦜", "<s>", "=" * 30])
 TEXTS = st.text() | st.lists(FRAGMENTS, max_size=30).map("".join)
 
 

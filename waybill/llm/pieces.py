@@ -135,7 +135,8 @@ class PieceModel:
         known = self._character_ids[self._characters.get_indexer(code_points(words).values.astype(np.int64))]
         known = known[np.cumsum(is_lead) - 1]
         is_missing = known == _NO_PIECE
-        return Ragged(np.where(is_missing, self._byte_ids[data.values], known), data.offsets).where(is_lead | is_missing)
+        symbols = np.where(is_missing, self._byte_ids[data.values], known)
+        return Ragged(symbols, data.offsets).where(is_lead | is_missing)
 
     def _merge(self, words: Ragged) -> Ragged:
         merged = Ragged(np.full_like(words.values, _NO_PIECE), words.offsets)

@@ -62,7 +62,8 @@ FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 
 NEAR_DUPLICATE_COMPONENTS = f"""
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id, unnest([words[first : first + 4] FOR first IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([words[first : first + 4] FOR first IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM (SELECT doc_id, {_words(_ascii_lower("text"))} AS words FROM documents) WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

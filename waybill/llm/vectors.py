@@ -36,7 +36,7 @@ def search_in_tiles(
 ) -> DataFrame:
     """Each query's ``k`` best finds of all shards, as ``query_id``, ``rank``, ``vec_id`` and ``score``."""
     queries = stage(queries, "queries")
-    counts = {"shard": math.ceil(index.count() / shard_rows) or 1, "block": math.ceil(queries.count() / block_rows) or 1}
+    counts = {"shard": index.count() // shard_rows + 1, "block": queries.count() // block_rows + 1}
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), counts[own]).cast("int"))
