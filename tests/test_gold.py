@@ -66,7 +66,8 @@ def test_margins_and_means_stay_exact_in_the_trillions(spark):
     lines = [line(number, sales=5e11, order_profit_per_order=60_025_000_000.0) for number in range(4)]
     lines += [line(4, sales=176.01, order_profit_per_order=21.13, product_price=0.01)]
     lines += [line(5, product_price=1_000_000_000_000.01)]
-    figures = rows_of(SUPPLIER.build(silver_frame(spark, *lines)), "total_revenue", "profit_margin_pct", "avg_product_price")
+    table = SUPPLIER.build(silver_frame(spark, *lines))
+    figures = rows_of(table, "total_revenue", "profit_margin_pct", "avg_product_price")
     assert figures == [(2_000_000_000_176.01, 12.0, 500_000_000_000.01)]
 
 

@@ -121,7 +121,8 @@ def test_deleted_absurd_amounts_leave_no_trace_in_the_totals(spark, tmp_path):
     start_categories(silver_frame(spark, *lines), *paths)
     for order_id in (2, 1):
         refresh_categories(change_frame(spark, change(order_id, 1, order_id, is_deletion=True)), *paths)
-        assert rows_of(SUPPLIER.read(spark, paths[1])) == rows_of(SUPPLIER.build(silver_frame(spark, *lines[:order_id])))
+        rebuilt = SUPPLIER.build(silver_frame(spark, *lines[:order_id]))
+        assert rows_of(SUPPLIER.read(spark, paths[1])) == rows_of(rebuilt)
     assert rows_of(SUPPLIER.read(spark, paths[1]), "total_revenue") == [(amounts[0],)]
 
 
@@ -145,7 +146,7 @@ def test_a_merge_opens_only_the_days_and_ranges_of_its_orders(spark, tmp_path):
 
 
 def test_a_merge_finds_lines_that_another_job_has_moved(spark, silver):
-    merge_changes(change_frame(spark), silver.path)
+    assert merge_changes(change_frame(spark, change(1, 1, 1, customer_id=None)), silver.path) == MergeReport(0, 0, 0, 1)
     reload_days(silver_frame(spark, line(1, order_date=NEXT_DAY)), silver.path, DAY, NEXT_DAY)
     assert merge_changes(change_frame(spark, change(1, 1, 1, is_deletion=True)), silver.path) == MergeReport(0, 0, 1, 0)
     assert merged_lines(silver) == Counter([(3, THIRD_DAY, None)])

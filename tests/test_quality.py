@@ -49,7 +49,8 @@ def test_loads_and_checks_read_awkward_records_alike(spark, tmp_path):
 
     streamed = Counter()
     stream = stream_exports(spark, folder).select(*columns)
-    start_batches(stream, lambda batch, _: streamed.update(bag_of(batch)), f"{tmp_path}/stream", None).awaitTermination()
+    query = start_batches(stream, lambda batch, _: streamed.update(bag_of(batch)), f"{tmp_path}/stream", None)
+    query.awaitTermination()
     assert bag_of(read_exports(spark, folder), *columns) == streamed == expected
     assert run_quarantine(read_numbered_lines(spark, folder), f"{tmp_path}/checked") == QuarantineReport(2, 2)
     assert bag_of(read_judged(spark, f"{tmp_path}/checked", ACCEPTED), *columns) < expected

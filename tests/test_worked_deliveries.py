@@ -39,8 +39,9 @@ def test_the_cube_tells_a_null_market_from_all_markets(spark):
 
 def test_percentiles_are_values_at_rounded_up_positions(spark):
     rows = [*((None, days, 3) for days in range(1, 11)), (None, None, 3), ("Air", 2, None), ("Air", 2, None)]
+    silver = silver_table(spark, "shipping_mode days_shipping_real days_shipping_scheduled", *rows)
     assert_rows(
-        shipping_day_percentiles(silver_table(spark, "shipping_mode days_shipping_real days_shipping_scheduled", *rows)),
+        shipping_day_percentiles(silver),
         (None, None, None, 10, 5, 9, 10, 10, 10, 30.0),
         ("Air", None, None, 2, 2, 2, 2, 2, 2, None),
     )
@@ -132,7 +133,7 @@ def test_a_reorder_comes_within_ninety_days_but_not_on_the_same_one(spark):
         (4, 7, day(2), None),
     )
     march = date(2024, 3, 1)
-    assert_rows(reorders_after_delivery(silver), (march, True, 1, 1, 100.0, 90.0), (march, False, 3, 1, 33.333333, 90.0))
+    assert_rows(reorders_after_delivery(silver), (march, True, 1, 1, 100.0, 90.0), (march, False, 3, 1, 100 / 3, 90.0))
 
 
 def test_one_line_without_a_status_keeps_an_order_from_being_perfect(spark):

@@ -79,7 +79,8 @@ def test_discount_bands_include_their_upper_limits(spark):
 
 
 def test_a_tied_day_takes_the_lower_price_and_a_returning_price_starts_a_period(spark):
-    rows = (1, DAY, 9.0), (1, DAY, 5.0), (1, NEXT_DAY, 5.0), (1, NEXT_DAY, None), (1, THIRD_DAY, 9.0), (1, NEXT_WEEK, 5.0)
+    rows = (1, DAY, 9.0), (1, DAY, 5.0), (1, NEXT_DAY, 5.0), (1, NEXT_DAY, None)
+    rows += (1, THIRD_DAY, 9.0), (1, NEXT_WEEK, 5.0)
     assert_rows(
         price_history(silver_table(spark, "product_card_id order_date product_price", *rows, (None, DAY, 1.0))),
         (1, 1, 5.0, DAY, THIRD_DAY, 2, 3),
