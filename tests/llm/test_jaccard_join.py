@@ -42,18 +42,36 @@ def test_matches_brute_force_with_crowds_and_chains(spark):
 
 @pytest.mark.parametrize("boundary", [0, 5, 256])
 def test_no_boundary_loses_a_link(spark, monkeypatch, boundary):
-    monkeypatch.setattr(jaccard_join, "cheapest_boundary", lambda sets, scan_costs: boundary)
+    monkeypatch.setattr(jaccard_join, "cheapest_boundary", lambda *costs: boundary)
     monkeypatch.setattr(jaccard_join, "LONG_LIST", 1000)
     chance = random.Random(3)
-    rows = [(number, " ".join(chance.sample("abcdefghijklmnopqrstuvwx", chance.randint(1, 12)))) for number in range(300)]
+    rows = [(n, " ".join(chance.sample("abcdefghijklmnopqrstuvwx", chance.randint(1, 12)))) for n in range(300)]
     expected = brute_force(rows, Fraction(3, 5), 1)
     assert 100 < len({component for *_, component in expected}) < 270
     assert bag_of(near_duplicate_components(documents(spark, rows), Fraction(3, 5), 1)) == expected
 
 
 def test_the_boundary_is_where_subsets_stop_being_cheaper():
-    assert cheapest_boundary(np.array([0, 0, 10, 10, 10]), np.array([0, 0, 50, 50, 50])) == 3
-    assert cheapest_boundary(np.array([0, 0, 10, 10, 10]), np.array([0, 0, 5, 5, 5])) == 0
+    sets = np.array([0, 0, *[10] * 38])
+    meetings = 9.2 * sets * np.arange(40)
+    assert [cheapest_boundary(sets, meetings, recurrence) for recurrence in (0, 0.5)] == [21, 4]
+
+
+def test_a_crowd_of_near_misses_is_not_expanded_into_pairs(spark, monkeypatch):
+    chance = random.Random(4)
+    original, rows = words(chance, 150), []
+    for doc_id in range(300):
+        places = chance.sample(range(10, 140, 5), 3)
+        rows.append((doc_id, " ".join(f"{doc_id}" if n in places else word for n, word in enumerate(original))))
+    verified, links = [], jaccard_join._links
+
+    def counting_links(pairs, *others):
+        verified.append(pairs.count())
+        return links(pairs, *others)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting_links)
+    assert bag_of(near_duplicate_components(documents(spark, rows))) == brute_force(rows, Fraction(4, 5), 5)
+    assert sum(verified) < 5 * len(rows)
 
 
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):

@@ -4,7 +4,7 @@ With all shingles ordered from rare to common, two different sets that are simil
 shingles of their short *prefixes*. That overlap join is solved by size, as in Deng, Tao and Li, "Overlap Set
 Similarity Joins with Theoretical Guarantees" (2018): small prefixes enumerate their subsets of two and meet
 on those, large ones scan the inverted lists of their shingles, and the boundary is the cheapest by estimate.
-Every candidate pair is then verified on its whole sets.
+A pair is emitted only if bounds on its overlap leave it a chance, and is then verified on its whole sets.
 
 Three steps keep the work in proportion to the corpus, and none of them can lose a link:
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.llm.documents import IDENTITY, texts_of, with_fields
-from waybill.llm.shingles import SUMMARY, set_summaries, shingle_sets
+from waybill.llm.shingles import PARITY_WORDS, SUMMARY, WHOLE_SET, set_summaries, whole_sets
 from waybill.llm.text import in_parts
 from waybill.operators.components import connected_components
 from waybill.operators.dedup import first_per_key, least_per_key
@@ -59,8 +59,8 @@ def near_duplicate_components(docs: DataFrame, threshold: Fraction = THRESHOLD,
         entries = scratch.stage(_prefix_entries(sets, threshold))
 
         clusters = connected_components(_links(_pairs_with_typical(entries), sets, threshold))
-        prefixes = scratch.stage(_open_prefixes(entries, clusters))
-        links = _links(_overlapping_pairs(prefixes, _size_boundary(prefixes)), sets, threshold)
+        prefixes = scratch.stage(_open_prefixes(entries, clusters).join(sets.select("set_id", "parities"), "set_id"))
+        links = _links(_overlapping_pairs(prefixes, _size_boundary(prefixes), threshold), sets, threshold)
 
         originals = members.groupBy("fingerprint").agg(F.min("doc_id").alias("original"))
         copies = join_on(members, originals, ["fingerprint"]).select("doc_id", "original")
@@ -82,10 +82,17 @@ def drop_near_duplicates(docs: DataFrame, threshold: Fraction = THRESHOLD, shing
     return join_on(leaders, followers, ["doc_id"], "left_anti").union(docs.where(F.isnull("doc_id")))
 
 
-def cheapest_boundary(sets: np.ndarray, scan_costs: np.ndarray) -> int:
-    """The greatest prefix length that should enumerate subsets, given the sets and their scan costs by length."""
+def cheapest_boundary(sets: np.ndarray, meetings: np.ndarray, recurrence: float) -> int:
+    """The greatest prefix length that should enumerate subsets rather than scan lists.
+
+    ``sets`` counts the sets by prefix length, and ``meetings`` the list members that they would scan. Either
+    way costs a row per block and a step per member met there. ``recurrence`` is the share of those met in
+    one list who are in a second one too, and so in the block of that subset.
+    """
     lengths = np.arange(len(sets))
-    return int(np.argmin(np.cumsum(sets * lengths * (lengths - 1) / 2 - scan_costs)))
+    scanning = sets * lengths + meetings
+    enumerating = (sets * lengths + recurrence * meetings) * (lengths - 1) / 2
+    return int(np.argmin(np.cumsum(enumerating - scanning)))
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
@@ -117,9 +124,9 @@ def _linkable(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, linkable: DataFrame, shingle_words: int) -> DataFrame:
-    shingles = in_parts(lambda batch: shingle_sets(shingle_words, batch).to_lists(), "array<bigint>")
+    whole_set = in_parts(partial(whole_sets, shingle_words), WHOLE_SET)
     wanted = first_per_key(texts.join(linkable, list(IDENTITY)), ["set_id"], [F.col("doc_id")])
-    return wanted.select("set_id", "doc_id", "size", shingles("text").alias("shingles"))
+    return with_fields(wanted, whole_set("text")).drop("text", "version")
 
 
 def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -155,43 +162,72 @@ def _pairs_with_typical(entries: DataFrame) -> DataFrame:
     return join_on(entries, typical, ["shingle"], where=is_plausible).select("set_id", "other_id").distinct()
 
 
+def _is_listed() -> Column:
+    """Whether an entry can serve its set as the smaller of a pair. Only those are listed, and all scan."""
+    return F.col("max_partner") >= F.col("size")
+
+
+def _sizes_fit() -> Column:
+    return (F.col("other_size") <= F.least("size", "max_partner")) & (F.col("size") <= F.col("other_max_partner"))
+
+
 def _open_prefixes(entries: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Each set's ``prefix``, cut to the lists that hold several clusters, and the cost of scanning those."""
+    """Each set's ``prefix``, cut to the lists in which it may find a new link, and its ``meetings`` there.
+
+    The members of a list's main cluster are its insiders, who need not meet each other.
+    """
     entries = entries.join(clusters.toDF("doc_id", "root"), "doc_id", "left")
     entries = entries.withColumn("cluster", F.coalesce("root", "doc_id"))
-    members = F.col("count").cast("double")
-    open_lists = (
-        entries.groupBy("shingle", "cluster")
-        .count()
-        .groupBy("shingle")
-        .agg(F.count("*").alias("clusters"), (F.sum(members) - F.sum(members**2) / F.sum(members)).alias("strangers"))
-        .where(F.col("clusters") > 1)
+    cells = entries.groupBy("shingle", "cluster").agg(
+        F.count_if(_is_listed()).alias("listed"),
+        F.min(F.when(_is_listed(), F.col("size"))).alias("size"),
+        F.max(F.when(_is_listed(), F.col("max_partner"))).alias("max_partner"),
+    )
+    lists = cells.groupBy("shingle").agg(
+        F.count("*").alias("clusters"),
+        F.sum("listed").alias("listed"),
+        F.max(F.struct("listed", "cluster")).alias("main"),
+        F.min("size").alias("other_size"),
+        F.max("max_partner").alias("other_max_partner"),
     )
+    is_insider = F.col("cluster") == F.col("main.cluster")
+    entry = F.struct("max_partner", "shingle", is_insider.alias("is_insider"))
+    met = F.col("listed") - F.when(is_insider, F.col("main.listed")).otherwise(0)
     return (
-        join_on(entries, open_lists, ["shingle"])
+        join_on(entries, lists.where(F.col("clusters") > 1), ["shingle"], where=_sizes_fit())
+        .where(_is_listed() | (met > 0))
         .groupBy("set_id", "cluster", "size")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("max_partner", "shingle"))).alias("prefix"),
-            F.sum("strangers").alias("scan_cost"),
-        )
+        .agg(F.sort_array(F.collect_list(entry)).alias("prefix"), F.sum(met).alias("meetings"))
         .where(F.array_size("prefix") >= 2)
     )
 
 
 def _size_boundary(prefixes: DataFrame) -> int:
-    sets, scan_costs = np.zeros((2, MAX_BOUNDARY + 1))
+    """Recurrence is measured on the sets that share their rarest entry, as how often they share the next."""
+    sets, meetings = np.zeros((2, MAX_BOUNDARY + 1))
     by_length = prefixes.where(F.array_size("prefix") <= MAX_BOUNDARY).groupBy(F.array_size("prefix"))
-    for length, count, scan_cost in by_length.agg(F.count("*"), F.sum("scan_cost")).collect():
-        sets[length], scan_costs[length] = count, scan_cost
-    return cheapest_boundary(sets, scan_costs)
+    for length, count, met in by_length.agg(F.count("*"), F.sum("meetings")).collect():
+        sets[length], meetings[length] = count, met
+
+    rarest, second = (F.element_at("prefix.shingle", place) for place in (-1, -2))
+    alike = F.col("count").cast("double")
+    [recurrence] = (
+        prefixes.groupBy(rarest.alias("rarest"), second)
+        .count()
+        .groupBy("rarest")
+        .agg(F.sum(alike * (alike - 1)).alias("twice"), (F.sum(alike) * (F.sum(alike) - 1)).alias("once"))
+        .agg(F.try_divide(F.sum("twice"), F.sum("once")))
+        .first()
+    )
+    return cheapest_boundary(sets, meetings, recurrence or 0.0)
 
 
-def _overlapping_pairs(prefixes: DataFrame, boundary: int) -> DataFrame:
-    """The pairs of sets from different clusters whose prefixes share two shingles, the larger set first.
+def _overlapping_pairs(prefixes: DataFrame, boundary: int, threshold: Fraction) -> DataFrame:
+    """The promising pairs of sets from different clusters whose prefixes share two shingles, the larger first.
 
-    Sets meet in blocks. Two small sets meet in the block of a subset, which is proof enough. Each shingle
-    also has a block of its large holders, which all sets scan, and one of its small holders, which only large
-    sets scan. A set first meets each cluster of a block as a whole, and only then those of other clusters.
+    Sets meet in blocks. Two small sets meet in the block of a subset, which stands for both shingles. Each
+    shingle also has a block of its large holders, which all sets scan, and one of its small holders, which
+    only large sets scan. Insiders are listed apart, and scan only the others.
     """
     is_small = F.array_size("prefix") <= boundary
     entries = prefixes.select("*", is_small.alias("is_small"), F.posexplode("prefix").alias("place", "entry"))
@@ -199,27 +235,32 @@ def _overlapping_pairs(prefixes: DataFrame, boundary: int) -> DataFrame:
 
     def in_block(rows: DataFrame, second_part: Column, shared: int) -> DataFrame:
         block = F.xxhash64("entry.shingle", second_part).alias("block")
-        return rows.select(block, "set_id", "cluster", "size", "entry.max_partner", F.lit(shared).alias("shared"))
+        own = ("set_id", "cluster", "size", "entry.max_partner", "parities")
+        return rows.select(block, "entry.is_insider", *own, F.lit(shared).alias("shared"))
 
-    rarer = F.explode(F.slice("prefix", F.col("place") + 2, F.lit(boundary)))
-    subsets = in_block(small.withColumn("rarer", rarer), F.col("rarer.shingle"), 2)
-    probes = subsets.union(in_block(entries, F.lit(False), 1)).union(in_block(large, F.lit(True), 1))
+    rarer = F.explode(F.slice("prefix.shingle", F.col("place") + 2, F.lit(boundary)))
+    subsets = in_block(small.withColumn("rarer", rarer), F.col("rarer"), 2)
+    scanning = subsets.union(in_block(entries, F.lit(False), 1)).union(in_block(large, F.lit(True), 1))
+    sides = F.when(F.col("is_insider"), F.lit([False])).otherwise(F.lit([False, True]))
     listed = (
         subsets.union(in_block(entries, F.col("is_small"), 1))
-        .where(F.col("max_partner") >= F.col("size"))
+        .where(_is_listed())
         .drop("shared")
-        .toDF("block", "other_id", "other_cluster", "other_size", "other_max_partner")
-    )
-    listed_clusters = listed.groupBy("block", "other_cluster").agg(
-        F.min("other_size").alias("other_size"), F.max("other_max_partner").alias("other_max_partner")
+        .toDF("block", "side", "other_id", "other_cluster", "other_size", "other_max_partner", "other_parities")
     )
 
-    sizes_fit = (F.col("other_size") <= F.least("size", "max_partner")) & (F.col("size") <= F.col("other_max_partner"))
-    is_larger = (F.col("size") > F.col("other_size")) | (F.col("set_id") > F.col("other_id"))
-    visits = join_on(probes, listed_clusters, ["block"], where=sizes_fit & (F.col("cluster") != F.col("other_cluster")))
-    visits = visits.drop("other_size", "other_max_partner")
+    both_sizes = F.col("size") + F.col("other_size")
+    differences = sum(F.bit_count(F.expr(f"parities[{n}] ^ other_parities[{n}]")) for n in range(PARITY_WORDS))
+    is_promising = (
+        (F.col("cluster") != F.col("other_cluster"))
+        & _sizes_fit()
+        & ((F.col("size") > F.col("other_size")) | (F.col("set_id") > F.col("other_id")))
+        & _at_least(both_sizes - differences, threshold, both_sizes + differences)
+    )
     return (
-        join_on(visits, listed, ["block", "other_cluster"], where=sizes_fit & is_larger)
+        scanning.withColumn("side", F.explode(sides))
+        .join(listed, ["block", "side"])
+        .where(is_promising)
         .groupBy("set_id", "other_id")
         .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= 2)
@@ -229,6 +270,7 @@ def _overlapping_pairs(prefixes: DataFrame, boundary: int) -> DataFrame:
 
 def _links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ids of the documents behind those ``pairs`` whose whole sets are similar enough."""
+    sets = sets.select("set_id", "doc_id", "size", "shingles")
     others = sets.toDF("other_id", "other_doc_id", "other_size", "other_shingles")
     common = F.array_size(F.array_intersect("shingles", "other_shingles")).cast("long")
     is_similar = _at_least(common, threshold / (1 + threshold), F.col("size") + F.col("other_size"))

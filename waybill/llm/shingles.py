@@ -10,6 +10,10 @@ from waybill.llm.arrays import Ragged, changes, offsets_of, ranges, span_hashes
 from waybill.llm.text import struct_of, word_hashes
 
 SUMMARY = "struct<size: bigint, fingerprint: binary, screened: array<bigint>>"
+WHOLE_SET = "struct<shingles: array<bigint>, parities: array<bigint>>"
+
+# Shingles fall into 64 buckets for each of so many words, and a set keeps one bit per bucket.
+PARITY_WORDS = 16
 
 
 def shingle_sets(words: int, texts: pa.Array) -> Ragged:
@@ -33,3 +37,14 @@ def set_summaries(words: int, share: float, texts: pa.Array) -> pa.Array:
     fingerprints = [hashlib.md5(row, usedforsecurity=False).digest() for row in sets]
     screened = sets.where(sets.values & 0xFFFF < round(share * 0x10000))
     return struct_of(size=sets.lengths, fingerprint=pa.array(fingerprints, pa.binary()), screened=screened.to_lists())
+
+
+def whole_sets(words: int, texts: pa.Array) -> pa.Array:
+    """Each set, and whether it has an odd number of shingles in each bucket.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    sets, buckets = shingle_sets(words, texts), 64 * PARITY_WORDS
+    counts = np.bincount(sets.row_numbers() * buckets + sets.values % buckets, minlength=len(sets) * buckets)
+    parities = Ragged(np.packbits(counts & 1).view(np.int64), np.arange(len(sets) + 1) * PARITY_WORDS)
+    return struct_of(shingles=sets.to_lists(), parities=parities.to_lists())
