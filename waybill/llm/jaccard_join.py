@@ -55,7 +55,8 @@ def near_duplicate_components(docs: DataFrame, threshold: Fraction = THRESHOLD,
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         summaries = scratch.stage(_summaries(texts, threshold, shingle_words))
         members = summaries.where(F.isnotnull("doc_id") & (F.col("size") > 0))
-        sets = scratch.stage(_whole_sets(texts, _linkable(members, threshold), shingle_words))
+        linkable = scratch.stage(_linkable(members, threshold))
+        sets = scratch.stage(_whole_sets(texts, linkable, shingle_words))
         entries = scratch.stage(_prefix_entries(sets, threshold))
 
         clusters = connected_components(_links(_pairs_with_typical(entries), sets, threshold))
