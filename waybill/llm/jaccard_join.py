@@ -80,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: Fraction = THRESHOLD, shing
     components = near_duplicate_components(docs, threshold, shingle_words)
     followers = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     leaders = least_per_key(docs.where(F.isnotnull("doc_id")), ["doc_id"])
-    return join_on(leaders, followers, ["doc_id"], "left_anti").union(docs.where(F.isnull("doc_id")))
+    return docs.where(F.isnull("doc_id")).unionByName(leaders.join(followers, "doc_id", "left_anti"))
 
 
 def cheapest_boundary(sets: np.ndarray, meetings: np.ndarray, recurrence: float) -> int:
