@@ -125,8 +125,9 @@ def _linkable(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, linkable: DataFrame, shingle_words: int) -> DataFrame:
+    """One shuffle of the texts serves both to drop repeated rows and to meet the ``linkable`` sets."""
     whole_set = in_parts(partial(whole_sets, shingle_words), WHOLE_SET)
-    wanted = first_per_key(texts.join(linkable, list(IDENTITY)), ["set_id"], [F.col("doc_id")])
+    wanted = first_per_key(texts, IDENTITY, [F.col("doc_id")]).join(linkable, list(IDENTITY))
     return with_fields(wanted, whole_set("text")).drop("text", "version")
 
 
