@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import documents, passed_through
-from tests.support import bag_of
+from tests.support import bag_of, plan_of
 from waybill.llm.mixing import fit_mixture, mix_sources
 
 SCHEMA = "doc_id long, text string, source string"
@@ -60,10 +60,12 @@ def test_streams_fill_their_budgets_in_whole_epochs(spark):
     assert bag_of(mix_sources(docs, 1.0, 0.9, 3.5, seed=1), "doc_id", "token_offset") != draws
 
 
-def test_token_counts_may_come_from_a_column(spark):
+def test_token_counts_may_come_from_a_column_and_texts_are_shuffled_once(spark, sql_settings):
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     docs = documents(spark, [(1, "a", "web", 30), (2, "b", "books", 10), (3, "c", "lost", None)], f"{SCHEMA}, n int")
     mixed = mix_sources(docs, budget_share=1.5, target_entropy=1.0, token_column="n")
     assert bag_of(mixed, "doc_id", "token_offset") == Counter([(1, 0), (2, 0), (2, 10), (2, 20)])
+    assert plan_of(mixed).count("Exchange hashpartitioning") == 2
 
 
 def test_a_budget_beyond_the_repetition_limit_is_refused(spark):

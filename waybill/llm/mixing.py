@@ -79,7 +79,7 @@ def mix_sources(
     if not 0 < budget_share <= max_epochs:
         raise ValueError("budget_share must be positive and at most max_epochs")
     tokens = F.col(token_column) if token_column else F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    identity = F.struct("doc_id", "source", F.xxhash64("text").alias("version"))
+    identity = F.md5(F.to_json(F.struct("doc_id", "source", F.xxhash64("text").alias("version"))))
     sizes = docs.select(identity, "source", F.greatest(tokens.cast("long"), F.lit(0)))
     with Scratch(docs.sparkSession, "mixing") as scratch:
         sizes = scratch.stage(sizes.toDF("identity", "source", "mix_tokens").distinct())
