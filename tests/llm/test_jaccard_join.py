@@ -1,4 +1,4 @@
-"""Groups of near duplicates, against comparing every pair."""
+"""Pairs and groups of near duplicates, against comparing every pair."""
 
 import random
 from collections import Counter
@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import documents, edited, passed_through, tangled_corpus, words
-from tests.support import bag_of
+from tests.support import assert_rows, bag_of
 from waybill.llm import jaccard_join
-from waybill.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, near_duplicate_components
+from waybill.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, near_duplicate_components, similar_pairs
 
 
 def shingles(text, length):
@@ -30,6 +30,13 @@ def brute_force(rows, threshold, length):
     return Counter((doc_id, len(shingles(text, length)), component.get(doc_id)) for doc_id, text in rows)
 
 
+def brute_force_pairs(rows, threshold, length):
+    representatives = {frozenset(shingles(text, length)): doc_id for doc_id, text in sorted(rows, reverse=True)}
+    for one, other in combinations(representatives, 2):
+        if len(one & other) >= threshold * len(one | other):
+            yield *sorted([representatives[one], representatives[other]]), len(one & other) / len(one | other)
+
+
 def test_matches_brute_force_with_crowds_and_chains(spark):
     chance = random.Random(2)
     original, drifting = words(chance, 90), words(chance, 70)
@@ -51,6 +58,31 @@ def test_no_boundary_loses_a_link(spark, monkeypatch, boundary):
     assert bag_of(near_duplicate_components(documents(spark, rows), Fraction(3, 5), 1)) == expected
 
 
+@pytest.mark.parametrize("boundary", [0, 5, 256])
+def test_every_similar_pair_is_found_at_any_boundary(spark, monkeypatch, boundary):
+    monkeypatch.setattr(jaccard_join, "cheapest_boundary", lambda *costs: boundary)
+    chance = random.Random(5)
+    rows = [(n, " ".join(chance.sample("abcdefghijklmnop", chance.randint(1, 14)))) for n in range(300)]
+    expected = list(brute_force_pairs(rows, Fraction(3, 5), 1))
+    assert len(expected) > 1000
+    assert_rows(similar_pairs(documents(spark, rows), Fraction(3, 5), 1).pairs, *expected)
+
+
+def test_copies_are_paired_through_their_representative(spark):
+    short, long = "a b c d e f g h", "A b c d e f g h i"
+    rows = [(7, short), (8, short.upper()), (3, long), (3, long), (9, "a b c d e f g"), (9, long)]
+    rows += [(10, ""), (11, ""), (12, None), (None, short)]
+    pairs, membership = similar_pairs(documents(spark, rows))
+    assert_rows(pairs, (3, 7, 0.8))
+    assert_rows(membership, (3, 3), (7, 7), (8, 7), (9, 9), (9, 3))
+
+
+@pytest.mark.parametrize("threshold", [0.5, 1.01])
+def test_a_threshold_out_of_range_is_refused(spark, threshold):
+    with pytest.raises(ValueError, match="threshold"):
+        similar_pairs(documents(spark, []), threshold)
+
+
 def test_the_boundary_is_where_subsets_stop_being_cheaper():
     sets = np.array([0, 0, *[10] * 38])
     meetings = 9.2 * sets * np.arange(40)
@@ -83,3 +115,4 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
 
 def test_empty_table_gives_no_rows(spark):
     assert passed_through(drop_near_duplicates(documents(spark, []))) == []
+    assert [table.count() for table in similar_pairs(documents(spark, []))] == [0, 0]

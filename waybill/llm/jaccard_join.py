@@ -1,4 +1,4 @@
-"""Grouping near duplicates by an exact Jaccard join of word shingles.
+"""Pairing and grouping near duplicates by an exact Jaccard join of word shingles.
 
 With all shingles ordered from rare to common, two different sets that are similar enough share at least two
 shingles of their short *prefixes*. That overlap join is solved by size, as in Deng, Tao and Li, "Overlap Set
@@ -10,12 +10,13 @@ Three steps keep the work in proportion to the corpus, and none of them can lose
 
 - Equal sets are joined once.
 - A set with too many shingles that no other set has is left out.
-- The members of a long list are first compared with its most typical one. Sets that are connected by then
-  are never paired again, so a large group of near copies costs a few comparisons per member.
+- Where only groups are wanted, the members of a long list are first compared with its most typical one. Sets
+  that are connected by then are never paired again, so a crowd of near copies costs a few comparisons each.
 """
 
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -38,6 +39,35 @@ LONG_LIST = 8
 MAX_BOUNDARY = 256
 
 
+class SimilarPairs(NamedTuple):
+    """A whole similarity join, in which the least id stands for all documents with the same shingles.
+
+    ``pairs`` has ``doc_id``, a greater ``other_doc_id`` and their ``similarity``, for all such representatives
+    that link. ``membership`` has the ``representative_id`` of each ``doc_id``.
+    """
+
+    pairs: DataFrame
+    membership: DataFrame
+
+
+def similar_pairs(docs: DataFrame, threshold: Fraction = THRESHOLD, shingle_words: int = 5) -> SimilarPairs:
+    """Every link between different shingle sets, with links as ``near_duplicate_components`` defines them.
+
+    Exact copies add no pairs. Near copies that all resemble each other have a pair for every two of them, so
+    prefer the components where only the groups matter.
+
+    Rows without an id or a word are in neither table, and repeated rows count once. An id with several texts
+    has a representative for each, and is paired at its highest similarity. An empty table gives empty ones.
+    """
+    threshold = _checked(threshold)
+    with Scratch(docs.sparkSession, "jaccard") as scratch:
+        summaries, sets, entries = _indexed(docs, threshold, shingle_words, scratch)
+        links = _links_between_clusters(entries.withColumn("cluster", F.col("doc_id")), sets, threshold, scratch)
+        ends = ("doc_id", "other_doc_id")
+        pairs = links.groupBy(F.least(*ends), F.greatest(*ends)).agg(F.max("similarity")).toDF(*ends, "similarity")
+        return SimilarPairs(stage(pairs, "pairs"), stage(_membership(summaries).distinct(), "membership"))
+
+
 def near_duplicate_components(docs: DataFrame, threshold: Fraction = THRESHOLD, shingle_words: int = 5) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id that its links lead to.
 
@@ -48,24 +78,15 @@ def near_duplicate_components(docs: DataFrame, threshold: Fraction = THRESHOLD,
     A null or wordless text links with nothing. Rows with the same id are each returned and share their
     links. Rows without an id take no part, and their component is null. An empty table gives an empty one.
     """
-    threshold = Fraction(str(threshold))
-    if not Fraction(1, 2) < threshold <= 1:
-        raise ValueError("threshold must be over 1/2 and at most 1")
-    texts = texts_of(docs)
+    threshold = _checked(threshold)
     with Scratch(docs.sparkSession, "jaccard") as scratch:
-        summaries = scratch.stage(_summaries(texts, threshold, shingle_words))
-        members = summaries.where(F.isnotnull("doc_id") & (F.col("size") > 0))
-        linkable = scratch.stage(_linkable(members, threshold))
-        sets = scratch.stage(_whole_sets(texts, linkable, shingle_words))
-        entries = scratch.stage(_prefix_entries(sets, threshold))
-
-        clusters = connected_components(_links(_pairs_with_typical(entries), sets, threshold))
-        prefixes = scratch.stage(_open_prefixes(entries, clusters).join(sets.select("set_id", "parities"), "set_id"))
-        links = _links(_overlapping_pairs(prefixes, _size_boundary(prefixes), threshold), sets, threshold)
-
-        originals = members.groupBy("fingerprint").agg(F.min("doc_id").alias("original"))
-        copies = join_on(members, originals, ["fingerprint"]).select("doc_id", "original")
-        roots = connected_components(clusters.union(links).union(copies)).toDF("doc_id", "root")
+        summaries, sets, entries = _indexed(docs, threshold, shingle_words, scratch)
+        first_links = _links(_pairs_with_typical(entries), sets, threshold).drop("similarity")
+        clusters = connected_components(first_links).toDF("doc_id", "root")
+        clustered = entries.join(clusters, "doc_id", "left").withColumn("cluster", F.coalesce("root", "doc_id"))
+        links = _links_between_clusters(clustered, sets, threshold, scratch).drop("similarity")
+
+        roots = connected_components(clusters.union(links).union(_membership(summaries))).toDF("doc_id", "root")
         components = summaries.join(roots, "doc_id", "left").select(
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
         )
@@ -96,6 +117,41 @@ def cheapest_boundary(sets: np.ndarray, meetings: np.ndarray, recurrence: float)
     return int(np.argmin(np.cumsum(enumerating - scanning)))
 
 
+def _checked(threshold: Fraction | float) -> Fraction:
+    exact = Fraction(str(threshold))
+    if not Fraction(1, 2) < exact <= 1:
+        raise ValueError("threshold must be over 1/2 and at most 1")
+    return exact
+
+
+def _indexed(
+    docs: DataFrame, threshold: Fraction, shingle_words: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored summaries of all rows, the distinct sets that may link, and the entries of their prefixes."""
+    texts = texts_of(docs)
+    summaries = scratch.stage(_summaries(texts, threshold, shingle_words))
+    linkable = scratch.stage(_linkable(_members(summaries), threshold))
+    sets = scratch.stage(_whole_sets(texts, linkable, shingle_words))
+    return summaries, sets, scratch.stage(_prefix_entries(sets, threshold))
+
+
+def _links_between_clusters(entries: DataFrame, sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """All links between sets whose ``entries`` name different clusters, by the size-aware join."""
+    prefixes = scratch.stage(_open_prefixes(entries).join(sets.select("set_id", "parities"), "set_id"))
+    return _links(_overlapping_pairs(prefixes, _size_boundary(prefixes), threshold), sets, threshold)
+
+
+def _members(summaries: DataFrame) -> DataFrame:
+    return summaries.where(F.isnotnull("doc_id") & (F.col("size") > 0))
+
+
+def _membership(summaries: DataFrame) -> DataFrame:
+    """For each row that takes part, the least id with the same set."""
+    members = _members(summaries)
+    representatives = members.groupBy("fingerprint").agg(F.min("doc_id").alias("representative_id"))
+    return join_on(members, representatives, ["fingerprint"]).select("doc_id", "representative_id")
+
+
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
 
@@ -173,13 +229,11 @@ def _sizes_fit() -> Column:
     return (F.col("other_size") <= F.least("size", "max_partner")) & (F.col("size") <= F.col("other_max_partner"))
 
 
-def _open_prefixes(entries: DataFrame, clusters: DataFrame) -> DataFrame:
+def _open_prefixes(entries: DataFrame) -> DataFrame:
     """Each set's ``prefix``, cut to the lists in which it may find a new link, and its ``meetings`` there.
 
     The members of a list's main cluster are its insiders, who need not meet each other.
     """
-    entries = entries.join(clusters.toDF("doc_id", "root"), "doc_id", "left")
-    entries = entries.withColumn("cluster", F.coalesce("root", "doc_id"))
     cells = entries.groupBy("shingle", "cluster").agg(
         F.count_if(_is_listed()).alias("listed"),
         F.min(F.when(_is_listed(), F.col("size"))).alias("size"),
@@ -271,10 +325,11 @@ def _overlapping_pairs(prefixes: DataFrame, boundary: int, threshold: Fraction)
 
 
 def _links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ids of the documents behind those ``pairs`` whose whole sets are similar enough."""
+    """The ids of the documents behind those ``pairs`` whose whole sets are similar enough, and how similar."""
     sets = sets.select("set_id", "doc_id", "size", "shingles")
     others = sets.toDF("other_id", "other_doc_id", "other_size", "other_shingles")
     common = F.array_size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    is_similar = _at_least(common, threshold / (1 + threshold), F.col("size") + F.col("other_size"))
+    both_sizes = F.col("size") + F.col("other_size")
+    is_similar = _at_least(common, threshold / (1 + threshold), both_sizes)
     linked = join_on(join_on(pairs, sets, ["set_id"]), others, ["other_id"], where=is_similar)
-    return linked.select("doc_id", "other_doc_id")
+    return linked.select("doc_id", "other_doc_id", (common / (both_sizes - common)).alias("similarity"))
