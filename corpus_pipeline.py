@@ -4,6 +4,11 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns that they were given. The operators' docstrings say what becomes of odd rows.
 """
 
+import argparse
+import posixpath
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,10 @@ from waybill.llm.mixing import mix_sources
 from waybill.llm.pieces import PieceModel, tokenize
 from waybill.llm.queries import documents, labels, toxicity_model
 from waybill.llm.toxicity import toxicity_score
+from waybill.session import build_session
+from waybill.sources import files
 from waybill.sources.scratch import Scratch, stage
+from waybill.sources.tables import SUCCESS_MARKER, marking_writer, read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,6 +79,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stage(last(spark, docs, sf_dir), "tokens")
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, output_path: str) -> str:
+    """Like ``run``, but keep each stage's result under ``output_path``, and return the folder of the last.
+
+    Stages that an earlier call finished there are not run again, so give each corpus a path of its own. Every
+    attempt at a stage writes to a new folder, and what a stopped one left behind is neither read nor removed.
+    """
+    docs = documents(spark, sf_dir)
+    for name, apply in STAGES:
+        finished = files.glob(spark, f"{output_path}/{name}/*/{SUCCESS_MARKER}")
+        folder = posixpath.dirname(min(finished)) if finished else f"{output_path}/{name}/{uuid.uuid4().hex}"
+        if not finished:
+            marking_writer(apply(spark, docs, sf_dir)).parquet(folder)
+        docs = read_table(spark, folder)
+    return folder
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into token ids, and print where they are.")
+    parser.add_argument("folder", help="holds the Parquet tables documents and labels")
+    parser.add_argument("output", help="gets the result of each stage; name it again to resume a stopped run")
+    options = parser.parse_args(arguments)
+    print(run_resumably(build_session("waybill-corpus"), options.folder, options.output))
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """What the operators read, and the whole ``row``, out of reach of the columns that they add."""
     return docs.select("doc_id", "text", "source", F.struct(*map(named, docs.columns)).alias("row"))
@@ -78,3 +110,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _unpacked(docs: DataFrame) -> DataFrame:
     return docs.select("row.*")
+
+
+if __name__ == "__main__":
+    main()

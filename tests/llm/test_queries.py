@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import documents, passed_through
-from tests.support import frame, rows_of
+from tests.support import PlantedFailure, bag_of, frame, rows_of
 from waybill.llm import queries, sql
 from waybill.sources.scratch import stage
 
@@ -93,6 +93,28 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert Counter(rows_of(tokens, "doc_id", "is_lossless")) == Counter((r["doc_id"], True) for r in kept["source_mix"])
 
 
+def test_a_stopped_pipeline_resumes_after_its_last_finished_stage(spark, sample_data, tmp_path, monkeypatch, capsys):
+    def failing(*_):
+        raise PlantedFailure
+
+    folder, stages = sample_data("sf0.001"), corpus_pipeline.STAGES
+    broken = [(name, failing) for name, _ in stages]
+    expected = bag_of(corpus_pipeline.run(spark, folder), "doc_id", "n_tokens")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:3] + broken[3:])
+    with pytest.raises(PlantedFailure):
+        corpus_pipeline.main([folder, str(tmp_path)])
+    leftover = tmp_path / "source_mix" / "0" / "part-0.parquet"
+    leftover.parent.mkdir(parents=True)
+    leftover.write_text("made up for the test: half a file of a stopped write")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:3] + stages[3:])
+    corpus_pipeline.main([folder, str(tmp_path)])
+    tokens = spark.read.parquet(capsys.readouterr().out.strip())
+    assert expected and bag_of(tokens, "doc_id", "n_tokens") == expected
+    assert leftover.exists()
+
+
 def test_pipeline_runs_on_empty_tables(spark, sample_data, tmp_path):
     for name in TABLES:
         schema = pq.read_table(f"{sample_data('sf0.001')}/{name}.parquet").schema
