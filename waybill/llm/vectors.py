@@ -17,8 +17,8 @@ from waybill.operators.dedup import least_per_key
 from waybill.operators.ranking import POSITION, top_per_group
 from waybill.sources.scratch import stage
 
-SHARD_ROWS = 16_384
-BLOCK_ROWS = 2_048
+# A vector is shuffled once per block and a query once per shard, so square tiles move the least for their memory.
+SHARD_ROWS = BLOCK_ROWS = 16_384
 
 # Given a shard in the order of its ids and a block of queries: for each query, rows of the shard and their scores.
 TileSearch = Callable[[pa.Table, pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
